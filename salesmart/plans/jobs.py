@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.plans import audits as A
 from salesmart.plans import reports as R
 from salesmart.plans import staging as S
 from salesmart.plans.facts import ip_lookup
@@ -19,7 +20,7 @@ from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.daytable import DayPartitionedTable
 from salesmart.sources.readers import RawSources
 from salesmart.sources.schemas import AUDIT_COLUMNS, FACT_COLUMNS
-from salesmart.sources.storage import new_run_dir, publish_view
+from salesmart.sources.storage import RunFolder, new_run_dir, publish_view
 
 UTC = dt.timezone.utc
 
@@ -29,9 +30,11 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+def warehouse(spark: SparkSession, source_dir: str, materialize: bool = True) -> Warehouse:
+    """The warehouse over the raw inputs in `source_dir`; shared relations are stored in a new run folder."""
     prepare_session(spark)
-    return Warehouse(spark, RawSources.from_dir(spark, source_dir))
+    store = RunFolder(spark, "warehouse") if materialize else None
+    return Warehouse(spark, RawSources.from_dir(spark, source_dir), materialize=store)
 
 
 def written_fact(spark: SparkSession, wh: Warehouse, name: str = "fact_sales_order_detail") -> DayPartitionedTable:
@@ -253,3 +256,57 @@ def partition_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 FACT_OUTPUT = FACT_COLUMNS
+
+
+# audits -----------------------------------------------------------------------
+
+
+def repeated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.repeated_order_lines(warehouse(spark, source_dir).stg_order_lines)
+
+
+def mixed_currency_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.mixed_currency_orders(warehouse(spark, source_dir).stg_order_lines)
+
+
+def unparsed_price_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.unparsed_price_report(warehouse(spark, source_dir).stg_order_lines)
+
+
+def unresolved_currency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.unresolved_currency_report(warehouse(spark, source_dir).stg_order_lines)
+
+
+def replayed_checkouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.replayed_checkouts(warehouse(spark, source_dir).sources.events)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return A.late_arrival_report(S.stage_order_lines(wh.sources.events, wh.sources.url_currency, keep_export_ts=True))
+
+
+def ip_lookup_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.ip_lookup_quality(warehouse(spark, source_dir).sources.ip_locations)
+
+
+def location_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.location_key_collisions(warehouse(spark, source_dir).dim_location)
+
+
+def customer_interval_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_interval_audit(warehouse(spark, source_dir).dim_customer)
+
+
+def fact_conservation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return A.fact_conservation_audit(wh.stg_order_lines, wh.fact_sales_order_detail, wh.mart_sales_report)
+
+
+def quarantine_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine failing lines to a side table; the passing lines are what the fact build reads."""
+    wh = warehouse(spark, source_dir)
+    good, quarantined = A.quarantine_invalid_lines(wh.stg_order_lines)
+    store = RunFolder(spark, "quarantine")
+    store(good, "valid_order_lines")
+    return store(quarantined, "quarantined_order_lines")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +21,11 @@ from salesmart.sources.readers import RawSources
 class Warehouse:
     """Lazily defined warehouse tables over a set of raw inputs.
 
-    Each attribute is a DataFrame plan; nothing runs until an action.  The
-    tables can be overridden (for example with tables read back after being
-    written) so that later builds start from stored data instead of
-    recomputing their inputs.
+    Each attribute is a DataFrame plan; nothing runs until an action.  With
+    `materialize` set, the relations many others read (the staged lines, the
+    customer history and the fact) are written once and read back, so later
+    builds scan stored data instead of re-deriving it in every branch of
+    their plans.  Tables can also be overridden, for example by stored copies.
     """
 
     def __init__(
@@ -36,6 +38,7 @@ class Warehouse:
         calendar: tuple[dt.date, dt.date] = (D.CALENDAR_START, D.CALENDAR_END),
         bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
         dimension_events: DataFrame | None = None,
+        materialize: Callable[[DataFrame, str], DataFrame] | None = None,
     ):
         self.spark = spark
         self.sources = sources
@@ -45,19 +48,25 @@ class Warehouse:
         self.calendar = calendar
         self.bucket_seconds = bucket_seconds
         self._dimension_events = dimension_events
+        self._materialize = materialize
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return self._materialize(df, name) if self._materialize else df
 
     # staging ------------------------------------------------------------------
 
     @cached_property
     def stg_order_lines(self) -> DataFrame:
-        return S.stage_order_lines(self.sources.events, self.sources.url_currency, self.shop)
+        return self._keep(S.stage_order_lines(self.sources.events, self.sources.url_currency, self.shop), "stg_order_lines")
 
     @cached_property
     def dimension_lines(self) -> DataFrame:
         """Lines the dimensions are built from; all events unless told otherwise."""
         if self._dimension_events is None:
             return self.stg_order_lines
-        return S.stage_order_lines(self._dimension_events, self.sources.url_currency, self.shop)
+        return self._keep(
+            S.stage_order_lines(self._dimension_events, self.sources.url_currency, self.shop), "dimension_lines"
+        )
 
     @cached_property
     def stg_products(self) -> DataFrame:
@@ -83,7 +92,9 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return D.dim_customer(self.dimension_lines, self.run_ts, self.actor, self.bucket_seconds)
+        return self._keep(
+            D.dim_customer(self.dimension_lines, self.run_ts, self.actor, self.bucket_seconds), "dim_customer"
+        )
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -135,7 +146,7 @@ class Warehouse:
 
     @cached_property
     def fact_sales_order_detail(self) -> DataFrame:
-        return self.fact_for(self.stg_order_lines)
+        return self._keep(self.fact_for(self.stg_order_lines), "fact_sales_order_detail")
 
     def mart_for(self, fact: DataFrame) -> DataFrame:
         return build_sales_mart(

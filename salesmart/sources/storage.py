@@ -49,6 +49,27 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
+class RunFolder:
+    """Stores intermediate tables of one job run in a fresh shared folder.
+
+    Writing a relation once and reading it back cuts its lineage: later
+    stages scan compact columnar files instead of recomputing the relation,
+    and a lost executor only costs the tasks of the stage it was running.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.path = new_run_dir(spark, name)
+
+    def table_path(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        path = self.table_path(name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 class SchemaContractError(ValueError):
     """A table does not have the columns and types its contract declares."""
 
