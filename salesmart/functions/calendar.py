@@ -40,7 +40,7 @@ def date_key(d: Column | str) -> Column:
 def parse_mdy(text: Column | str) -> Column:
     """Month/day/year text with one- or two-digit month and day and a four-digit year; else NULL."""
     text = as_column(text)
-    return F.when(text.rlike(MDY_PATTERN), F.try_to_date(text, F.lit("M/d/yyyy")))
+    return F.when(text.rlike(MDY_PATTERN), F.try_to_date(text, "M/d/yyyy"))
 
 
 def calendar_attributes(d: Column | str) -> dict[str, Column]:

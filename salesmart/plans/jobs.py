@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import audits as A
+from salesmart.plans import build as B
+from salesmart.plans import quality_suite as Q
 from salesmart.plans import reports as R
 from salesmart.plans import staging as S
 from salesmart.plans.facts import ip_lookup
@@ -310,3 +312,42 @@ def quarantine_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     store = RunFolder(spark, "quarantine")
     store(good, "valid_order_lines")
     return store(quarantined, "quarantined_order_lines")
+
+
+# whole build and checks -------------------------------------------------------
+
+
+def _built(spark: SparkSession, source_dir: str):
+    wh = warehouse(spark, source_dir)
+    out = new_run_dir(spark, "warehouse-build")
+    counts = B.build_warehouse(wh, out)
+    return B.StoredWarehouse(spark, out), counts
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store every table, run the checks, and report the rows written per table."""
+    return _built(spark, source_dir)[1]
+
+
+def _stored_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    wh = warehouse(spark, source_dir)
+    out = new_run_dir(spark, "warehouse-build")
+    B.build_warehouse(wh, out, run_checks=False)
+    stored = B.StoredWarehouse(spark, out)
+    tables = {name: stored.read(name) for name in Q.WAREHOUSE_TABLES if name not in B.STAGING_VIEWS}
+    tables.update(
+        stg_order_lines=stored.read("stg_order_lines"),
+        stg_products=wh.stg_products,
+        stg_dim_location=wh.stg_dim_location,
+        stg_store=wh.stg_store,
+    )
+    return tables
+
+
+def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 58 warehouse checks: violations and pass flag per check."""
+    return Q.run_quality_suite(_stored_tables(spark, source_dir))
+
+
+def list_quality_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.list_quality_violations(_stored_tables(spark, source_dir))

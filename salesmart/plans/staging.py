@@ -45,6 +45,23 @@ ORDER_LINE_COLUMNS = [
     "currency_code",
 ]
 
+# Staged-line columns the dimensions and the sales fact are built from.
+CORE_LINE_COLUMNS = [
+    "event_id",
+    "cart_index",
+    "order_id",
+    "order_timestamp",
+    "user_id_db",
+    "email_address",
+    "store_id",
+    "ip_address",
+    "current_url",
+    "product_id",
+    "order_qty",
+    "unit_price",
+    "currency_code",
+]
+
 
 def completed_checkouts(events: DataFrame, collection: str = CHECKOUT) -> DataFrame:
     """Events of completed orders; the type must match exactly, case and spaces included."""

@@ -57,16 +57,20 @@ class Warehouse:
 
     @cached_property
     def stg_order_lines(self) -> DataFrame:
-        return self._keep(S.stage_order_lines(self.sources.events, self.sources.url_currency, self.shop), "stg_order_lines")
+        return S.stage_order_lines(self.sources.events, self.sources.url_currency, self.shop)
+
+    @cached_property
+    def core_lines(self) -> DataFrame:
+        """The staged-line columns the dimensions and the fact read, stored once when materializing."""
+        return self._keep(self.stg_order_lines.select(*S.CORE_LINE_COLUMNS), "core_lines")
 
     @cached_property
     def dimension_lines(self) -> DataFrame:
         """Lines the dimensions are built from; all events unless told otherwise."""
         if self._dimension_events is None:
-            return self.stg_order_lines
-        return self._keep(
-            S.stage_order_lines(self._dimension_events, self.sources.url_currency, self.shop), "dimension_lines"
-        )
+            return self.core_lines
+        lines = S.stage_order_lines(self._dimension_events, self.sources.url_currency, self.shop)
+        return self._keep(lines.select(*S.CORE_LINE_COLUMNS), "dimension_lines")
 
     @cached_property
     def stg_products(self) -> DataFrame:
@@ -146,7 +150,7 @@ class Warehouse:
 
     @cached_property
     def fact_sales_order_detail(self) -> DataFrame:
-        return self._keep(self.fact_for(self.stg_order_lines), "fact_sales_order_detail")
+        return self.fact_for(self.core_lines)
 
     def mart_for(self, fact: DataFrame) -> DataFrame:
         return build_sales_mart(

@@ -25,6 +25,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,14 +175,19 @@ class DayPartitionedTable:
         path = f"{self.root}/data/{attempt}"
         order = [self.day_col, *self.cluster_by]
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (
-            df.withColumn(self.day_col, utc_date(self.ts_col))
-            .repartitionByRange(partitions, *order, *self.tiebreak)
-            .sortWithinPartitions(*order)
-            .write.mode("errorifexists")
-            .partitionBy(self.day_col)
-            .parquet(path)
-        )
+        # Range partitioning samples its input before the write reads it again;
+        # keeping the input for the two passes computes it once.
+        rows = df.withColumn(self.day_col, utc_date(self.ts_col)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (
+                rows.repartitionByRange(partitions, *order, *self.tiebreak)
+                .sortWithinPartitions(*order)
+                .write.mode("errorifexists")
+                .partitionBy(self.day_col)
+                .parquet(path)
+            )
+        finally:
+            rows.unpersist()
         stored = self._stored_schema(StructType([f for f in df.schema.fields if f.name != self.day_col]))
         try:
             written = self.spark.read.schema(stored).parquet(path).select(self.day_col).distinct().collect()
