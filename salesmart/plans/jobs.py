@@ -17,6 +17,7 @@ from salesmart.plans import build as B
 from salesmart.plans import quality_suite as Q
 from salesmart.plans import reports as R
 from salesmart.plans import staging as S
+from salesmart.operators.privacy import mask_table
 from salesmart.plans.facts import ip_lookup
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.daytable import DayPartitionedTable
@@ -351,3 +352,13 @@ def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def list_quality_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.list_quality_violations(_stored_tables(spark, source_dir))
+
+
+# privacy ----------------------------------------------------------------------
+
+
+def mask_pii_columns(spark: SparkSession, source_dir: str, grants: frozenset[str] = frozenset()) -> DataFrame:
+    """The sales fact as a reader without the PII grant sees it: the IP address hidden, all else unchanged."""
+    wh = warehouse(spark, source_dir)
+    fact = wh.fact_sales_order_detail.drop(*AUDIT_COLUMNS)
+    return mask_table(fact, "fact_sales_order_detail", grants)

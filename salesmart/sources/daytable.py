@@ -138,6 +138,30 @@ class DayPartitionedTable:
             started = started.join(commits.select("version", "attempt"), ["version", "attempt"], "left_anti")
         return [(r.version, r.attempt) for r in started.collect()]
 
+    def pending(self) -> Snapshot | None:
+        """A fully written but unpublished version that directly follows the published one.
+
+        Its manifest is written only after all of its files, so publishing it
+        finishes the interrupted load exactly as it would have ended.
+        """
+        current = self.snapshot()
+        version = (current.version if current else 0) + 1
+        manifest = self._read_meta("_manifest", MANIFEST)
+        if manifest is None:
+            return None
+        entries = manifest.where(F.col("version") == version)
+        commits = self._read_meta("_commits", COMMITS)
+        if commits is not None:
+            entries = entries.join(commits.select("version", "attempt"), ["version", "attempt"], "left_anti")
+        rows = entries.collect()
+        if not rows:
+            return None
+        attempt = sorted({r.attempt for r in rows})[-1]
+        days = {r.day: r.data_attempt for r in rows if r.attempt == attempt}
+        files = self.spark.read.parquet(f"{self.root}/data/{attempt}")
+        schema = StructType([f for f in files.schema.fields if f.name != self.day_col])
+        return Snapshot(version, attempt, schema, days)
+
     # reading ------------------------------------------------------------------
 
     def _stored_schema(self, schema: StructType) -> StructType:
