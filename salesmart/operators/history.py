@@ -204,3 +204,29 @@ def asof_join(
     )
     out = matched.unionByName(passed.select(*left.columns, m))
     return out.select(*left.columns, *[F.col(m)[p].alias(p) for p in payload])
+
+
+def max_before(df: DataFrame, order: str, value: str, out: str, bucket_micros: int = 60_000_000) -> DataFrame:
+    """Attach the greatest `value` over rows whose `order` instant is strictly earlier (NULL if none).
+
+    Rows are grouped into buckets of the order instant: a window inside each
+    bucket covers earlier rows of the same bucket, and a one-row-per-bucket
+    running maximum covers earlier buckets.  No task holds more than one
+    bucket of rows.
+    """
+    o = F.unix_micros(F.col(order))
+    d = df.withColumns({"__o": o, "__b": F.floor(o / bucket_micros).cast("long")})
+    inside = Window.partitionBy("__b").orderBy("__o").rangeBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("__inside", F.max(value).over(inside))
+    earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        d.groupBy("__b")
+        .agg(F.max(value).alias("__bucket_max"))
+        .withColumn("__carry", F.max("__bucket_max").over(earlier))
+        .select("__b", "__carry")
+    )
+    return (
+        d.join(F.broadcast(carry), "__b", "left")
+        .withColumn(out, F.greatest("__inside", "__carry"))
+        .drop("__o", "__b", "__inside", "__carry")
+    )
