@@ -78,3 +78,13 @@ def lookup_key(
     joined = fact.join(right, fact[fact_col] == right["__lookup"], "left").drop("__lookup")
     value = F.col("__key") if default is None else F.coalesce(F.col("__key"), F.lit(default).cast("long"))
     return joined.withColumn(out, value).drop("__key")
+
+
+def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (such as a grand total) to every row.
+
+    The aggregate has exactly one row, so it is broadcast and joined on a
+    constant; no row is repeated.
+    """
+    one = totals.withColumn("__one", F.lit(1))
+    return df.withColumn("__one", F.lit(1)).join(F.broadcast(one), "__one").drop("__one")

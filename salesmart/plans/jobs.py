@@ -12,8 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.plans import approx as AP
 from salesmart.plans import audits as A
 from salesmart.plans import build as B
+from salesmart.plans import groups as G
+from salesmart.plans import insights as I
 from salesmart.plans import quality_suite as Q
 from salesmart.plans import reports as R
 from salesmart.plans import staging as S
@@ -362,3 +365,57 @@ def mask_pii_columns(spark: SparkSession, source_dir: str, grants: frozenset[str
     wh = warehouse(spark, source_dir)
     fact = wh.fact_sales_order_detail.drop(*AUDIT_COLUMNS)
     return mask_table(fact, "fact_sales_order_detail", grants)
+
+
+# approximate statistics -------------------------------------------------------
+
+
+def approx_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_distinct_orders(warehouse(spark, source_dir).mart_sales_report)
+
+
+def approx_distinct_buyers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return AP.approx_distinct_buyers_by_country(wh.fact_sales_order_detail, wh.dim_customer, wh.dim_location)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_order_value_quantiles(warehouse(spark, source_dir).mart_sales_report)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_top_products(warehouse(spark, source_dir).mart_sales_report)
+
+
+# connected groups -------------------------------------------------------------
+
+
+def link_guest_checkouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return G.link_guest_checkouts(wh.sources.events, RunFolder(spark, "checkout-groups"))
+
+
+def store_domain_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return G.store_domain_groups(wh.stg_store, RunFolder(spark, "store-groups"))
+
+
+# learned views ----------------------------------------------------------------
+
+
+def infer_missing_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.infer_missing_currency(warehouse(spark, source_dir).stg_order_lines)
+
+
+def predict_unlocated_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return I.predict_unlocated_country(wh.fact_sales_order_detail, wh.dim_store, wh.dim_location)
+
+
+def forecast_daily_revenue(spark: SparkSession, source_dir: str, horizon: int = 14) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return I.forecast_daily_revenue(spark, R.revenue_by_day(wh.mart_sales_report), horizon)
+
+
+def detect_quantity_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.detect_quantity_outliers(warehouse(spark, source_dir).fact_sales_order_detail)
