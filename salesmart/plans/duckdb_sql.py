@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, restating what each warehouse query returns.
+"""DuckDB statements restating what each warehouse query returns.
 
 Each constant is one self-contained statement over the raw tables registered
 as views under their own names (`tracking_events`, `product_catalog`,

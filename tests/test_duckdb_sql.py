@@ -1,9 +1,9 @@
-"""Every query with reference SQL returns the same rows as DuckDB running it."""
+"""Every query with a DuckDB restatement returns the same rows as DuckDB running it."""
 
 import pytest
 
 from salesmart.plans import jobs
-from salesmart.plans.reference_sql import BY_QUERY
+from salesmart.plans.duckdb_sql import BY_QUERY
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 AUDIT = {"inserted_date", "inserted_by", "updated_date", "updated_by"}
@@ -17,10 +17,10 @@ def _compare(spark, con, source_dir, name):
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_matches_reference_sql(spark, duck_small, small_dir, name):
+def test_matches_duckdb_sql(spark, duck_small, small_dir, name):
     _compare(spark, duck_small, small_dir, name)
 
 
 @pytest.mark.parametrize("name", ["stage_order_lines", "build_fact_sales", "build_sales_mart", "stage_ip_locations"])
-def test_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_dir, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, duck_odd, odd_dir, name):
     _compare(spark, duck_odd, odd_dir, name)
