@@ -10,9 +10,6 @@ at most the total weight divided by k + 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -67,19 +64,25 @@ def approx_order_value_quantiles(mart: DataFrame, quantiles: tuple[float, ...] =
 SUMMARY = StructType([StructField("product_id", StringType()), StructField("weight", DoubleType())])
 
 
-def compact(weights: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries compaction of exact weights: subtract the (k+1)-th largest, keep what stays positive."""
-    if len(weights) <= k:
-        return weights
-    ordered = weights.sort_values(ascending=False)
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
+def misra_gries_summarizer(k: int):
+    """Per-partition weighted Misra-Gries summary, for `mapInPandas`.
+
+    The function is self-contained (it refers to no module of this package),
+    so it ships to the Python workers by value.  Compaction subtracts the
+    (k+1)-th largest weight and keeps what stays positive.
+    """
+
+    def compact(weights, limit):
+        if len(weights) <= limit:
+            return weights
+        ordered = weights.sort_values(ascending=False)
+        kept = ordered.iloc[:limit] - ordered.iloc[limit]
+        return kept[kept > 0]
 
+    def summarize(batches):
+        import pandas
 
-def _partition_summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
+        totals = None
         for batch in batches:
             part = batch.groupby("product_id")["weight"].sum()
             totals = part if totals is None else totals.add(part, fill_value=0.0)
@@ -87,14 +90,14 @@ def _partition_summaries(k: int):
                 totals = compact(totals, k)
         if totals is not None and len(totals):
             totals = compact(totals, k)
-            yield pd.DataFrame({"product_id": totals.index.astype(str), "weight": totals.to_numpy()})
+            yield pandas.DataFrame({"product_id": totals.index.astype(str), "weight": totals.to_numpy()})
 
     return summarize
 
 
 def heavy_hitters(items: DataFrame, k: int = TOP_COUNTERS) -> DataFrame:
     """Weighted Misra-Gries estimate per product for non-negative weights (product_id, weight)."""
-    summaries = items.mapInPandas(_partition_summaries(k), SUMMARY)
+    summaries = items.mapInPandas(misra_gries_summarizer(k), SUMMARY)
     merged = summaries.groupBy("product_id").agg(F.sum("weight").alias("weight"))
     cut = merged.orderBy(F.col("weight").desc()).limit(k + 1).agg(
         F.when(F.count(F.lit(1)) > k, F.min("weight")).otherwise(F.lit(0.0)).alias("cut")

@@ -21,12 +21,13 @@ from salesmart.plans import quality_suite as Q
 from salesmart.plans import reports as R
 from salesmart.plans import staging as S
 from salesmart.operators.privacy import mask_table
+from salesmart.plans.dimensions import calendar_span
 from salesmart.plans.facts import ip_lookup
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.daytable import DayPartitionedTable
 from salesmart.sources.readers import RawSources
-from salesmart.sources.schemas import AUDIT_COLUMNS, FACT_COLUMNS
-from salesmart.sources.storage import RunFolder, new_run_dir, publish_view
+from salesmart.sources.schemas import AUDIT_COLUMNS, DIM_LOCATION
+from salesmart.sources.storage import RunFolder, check_contract, new_run_dir, publish_view
 
 UTC = dt.timezone.utc
 
@@ -86,6 +87,7 @@ def stage_store_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a table in full to a new run folder and return it read back."""
     path = f"{new_run_dir(spark, name)}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -94,16 +96,10 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar covering the whole years in which sales occur."""
     wh = warehouse(spark, source_dir)
-    wh.calendar = _calendar_of(wh)
+    wh.calendar = calendar_span(wh.core_lines)
     return _written(spark, wh.dim_date, "dim_date")
 
 
-def _calendar_of(wh: Warehouse):
-    from salesmart.plans.dimensions import calendar_span
-
-    return calendar_span(wh.stg_order_lines)
-
-
 def build_dim_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written(spark, warehouse(spark, source_dir).dim_currency, "dim_currency")
 
@@ -117,9 +113,7 @@ def build_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    from salesmart.sources.schemas import DIM_LOCATION
-    from salesmart.sources.storage import check_contract
-
+    """Every distinct scrubbed geography plus the unknown member; the schema contract is checked before the write."""
     return _written(spark, check_contract(warehouse(spark, source_dir).dim_location, DIM_LOCATION), "dim_location")
 
 
@@ -149,10 +143,6 @@ def build_sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written(spark, wh.mart_sales_report, "mart_sales_report")
 
 
-def _fact_without_audit(wh: Warehouse) -> DataFrame:
-    return wh.fact_sales_order_detail.drop(*AUDIT_COLUMNS)
-
-
 # reports ----------------------------------------------------------------------
 
 
@@ -261,9 +251,6 @@ def partition_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.partition_profile(written_fact(spark, wh).read())
 
 
-FACT_OUTPUT = FACT_COLUMNS
-
-
 # audits -----------------------------------------------------------------------
 
 

@@ -190,8 +190,10 @@ def sales_in_period(fact: DataFrame, start: dt.datetime, end: dt.datetime) -> Da
     return fact.where((ts >= F.lit(start)) & (ts < F.lit(end)))
 
 
-def partition_profile(fact: DataFrame) -> DataFrame:
-    return fact.groupBy(utc_date("order_timestamp").alias("order_date")).agg(F.count(F.lit(1)).alias("row_count"))
+def partition_profile(fact: DataFrame, day_col: str = "order_date") -> DataFrame:
+    """Rows per UTC day partition; uses the stored partition column when the table has one."""
+    day = F.col(day_col) if day_col in fact.columns else utc_date("order_timestamp")
+    return fact.groupBy(day.alias("order_date")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def _unknown(c: str):
