@@ -71,7 +71,7 @@ class Snapshot:
 
 def day_filter(col: Column, days: list[dt.date | None]) -> Column:
     """Predicate selecting the given partition days, the NULL day included when listed."""
-    known = [d for d in days if d is not None]
+    known = sorted(d for d in days if d is not None)
     cond = col.isin(known) if known else F.lit(False)
     if any(d is None for d in days):
         cond = cond | col.isNull()

@@ -7,13 +7,7 @@ from salesmart.plans.staging import CORE_LINE_COLUMNS
 
 
 def plan_text(df) -> str:
-    spark = df.sparkSession
-    before = spark.conf.get("spark.sql.maxMetadataStringLength")
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    try:
-        return df._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_staging_has_no_shuffle_and_prunes_the_scan(spark, small_dir):
@@ -37,6 +31,6 @@ def test_period_read_prunes_day_partitions(spark, small_dir):
     end = dt.datetime(2020, 4, 3, tzinfo=dt.timezone.utc)
     df = jobs.read_period(table, start, end)
     plan = plan_text(df)
-    assert "PartitionFilters: [order_date" in plan and " IN (2020-04-01" in plan
+    assert "PartitionFilters: [order_date" in plan and "IN (2020-04-01,2020-04-02)" in plan
     days = {r.order_date for r in df.select("order_date").distinct().collect()}
     assert days <= {dt.date(2020, 4, 1), dt.date(2020, 4, 2)}
