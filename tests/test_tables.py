@@ -104,3 +104,19 @@ def test_location_contract_blocks_wrong_schema(spark):
     wrong = spark.createDataFrame([(1, "x")], "location_key long, country_code string")
     with pytest.raises(SchemaContractError):
         check_contract(wrong, DIM_LOCATION)
+
+
+def test_batch_log_counts_each_batch_once(spark):
+    from salesmart.streaming.batchlog import BatchLog
+
+    log = BatchLog(spark, new_run_dir(spark, "test-batchlog"))
+    schema = spark.createDataFrame([], "v long").schema
+    first, retry, stopped = log.new_attempt(), log.new_attempt(), log.new_attempt()
+    log.write(spark.createDataFrame([(1,)], schema), "out", 0, first)
+    log.write(spark.createDataFrame([(2,)], schema), "out", 0, retry)
+    log.commit(0, retry)
+    log.write(spark.createDataFrame([(3,)], schema), "out", 1, stopped)
+    assert sorted(r.v for r in log.read("out", schema).collect()) == [2]
+    log.commit(1, stopped)
+    assert sorted(r.v for r in log.read("out", schema).collect()) == [2, 3]
+    assert sorted(r.v for r in log.read("out", schema, before=1).collect()) == [2]
