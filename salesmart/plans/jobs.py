@@ -52,6 +52,7 @@ def written_fact(spark: SparkSession, wh: Warehouse, name: str = "fact_sales_ord
 
 
 def without_day(df: DataFrame) -> DataFrame:
+    """The fact without its stored partition column."""
     return df.drop("order_date")
 
 
@@ -64,22 +65,27 @@ def stage_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_line_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cart item price text next to the decimal local price the five locale rules give it."""
     return S.parse_line_prices(warehouse(spark, source_dir).stg_order_lines)
 
 
 def resolve_line_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each line's currency symbol (item, URL lookup, event) and the ISO code the rules give it."""
     return S.resolve_line_currency(warehouse(spark, source_dir).stg_order_lines)
 
 
 def stage_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog rows with a product id, renamed for the product dimension; published as `stg_products`."""
     return publish_view(warehouse(spark, source_dir).stg_products, "stg_products")
 
 
 def stage_ip_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """IP lookup rows with an address, error text nulled out and the geography keyed; published as `stg_dim_location`."""
     return publish_view(warehouse(spark, source_dir).stg_dim_location, "stg_dim_location")
 
 
 def stage_store_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (store id, storefront host) pairs of the checkout lines; published as `stg_store`."""
     return publish_view(warehouse(spark, source_dir).stg_store, "stg_store")
 
 
@@ -101,14 +107,17 @@ def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currencies that occur on sales lines, keyed and named; written in full."""
     return _written(spark, warehouse(spark, source_dir).dim_currency, "dim_currency")
 
 
 def build_dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store ids of the sales lines, keyed, padding kept; written in full."""
     return _written(spark, warehouse(spark, source_dir).dim_store, "dim_store")
 
 
 def build_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyed catalog rows plus the unknown product; written in full."""
     return _written(spark, warehouse(spark, source_dir).dim_product, "dim_product")
 
 
@@ -118,14 +127,17 @@ def build_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 email history per signed-in account plus the unknown customer; written in full."""
     return _written(spark, warehouse(spark, source_dir).dim_customer, "dim_customer")
 
 
 def build_bridge_store_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store keys to the storefront hosts each store served; written in full."""
     return _written(spark, warehouse(spark, source_dir).bridge_store_domain, "bridge_store_domain")
 
 
 def build_fact_exchange_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exchange rates keyed and linked to their date and currency rows; written in full."""
     return _written(spark, warehouse(spark, source_dir).fact_exchange_rate, "fact_exchange_rate")
 
 
@@ -139,6 +151,7 @@ def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flat PII-free reporting table, one row per fact row; written in full."""
     wh = warehouse(spark, source_dir)
     return _written(spark, wh.mart_sales_report, "mart_sales_report")
 
@@ -147,76 +160,94 @@ def build_sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total USD revenue of the mart, with all and priced line counts."""
     return R.total_revenue(warehouse(spark, source_dir).mart_sales_report)
 
 
 def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct orders and lines of the mart."""
     return R.total_orders(warehouse(spark, source_dir).mart_sales_report)
 
 
 def revenue_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD and local revenue, lines and orders per original currency."""
     return R.revenue_by_currency(warehouse(spark, source_dir).mart_sales_report)
 
 
 def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD revenue and orders per customer country located by IP."""
     return R.revenue_by_country(warehouse(spark, source_dir).mart_sales_report)
 
 
 def revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily USD revenue, orders and lines."""
     return R.revenue_by_day(warehouse(spark, source_dir).mart_sales_report)
 
 
 def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD revenue and orders per calendar month."""
     return R.revenue_by_month(warehouse(spark, source_dir).mart_sales_report)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD revenue, units and orders per product category and gender."""
     return R.revenue_by_category(warehouse(spark, source_dir).mart_sales_report)
 
 
 def revenue_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD revenue, orders and selling days per day of the week."""
     return R.revenue_by_weekday(warehouse(spark, source_dir).mart_sales_report)
 
 
 def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD revenue and orders per store."""
     return R.revenue_by_store(warehouse(spark, source_dir).mart_sales_report)
 
 
 def revenue_by_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD revenue and orders per storefront host of the order page."""
     return R.revenue_by_domain(warehouse(spark, source_dir).fact_sales_order_detail)
 
 
 def top_products(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k products with the highest USD revenue, unknown product left out."""
     return R.top_products(warehouse(spark, source_dir).mart_sales_report, k)
 
 
 def average_order_value_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean USD order value, orders and revenue per customer country."""
     return R.average_order_value_by_country(warehouse(spark, source_dir).mart_sales_report)
 
 
 def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime USD revenue, orders, versions and first and last order per signed-in customer."""
     wh = warehouse(spark, source_dir)
     return R.revenue_by_customer(wh.fact_sales_order_detail, wh.dim_customer)
 
 
 def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many signed-in customers ordered more than once."""
     wh = warehouse(spark, source_dir)
     return R.customer_repeat_rate(wh.fact_sales_order_detail, wh.dim_customer)
 
 
 def missing_rate_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Local revenue that cannot be converted, per currency without a rate."""
     return R.missing_rate_exposure(warehouse(spark, source_dir).fact_sales_order_detail)
 
 
 def uncatalogued_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products sold but absent from the catalog, with how often and when."""
     return R.uncatalogued_products(warehouse(spark, source_dir).fact_sales_order_detail)
 
 
 def unlocated_sales_ips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """IP addresses of sales the lookup cannot place, for refreshing the lookup."""
     return R.unlocated_sales_ips(warehouse(spark, source_dir).fact_sales_order_detail)
 
 
 def coverage_report(spark: SparkSession, source_dir: str, outlier_qty: int = 100) -> DataFrame:
+    """Fact rows with missing measures, unknown members, empty geography or outlier quantities."""
     wh = warehouse(spark, source_dir)
     return R.coverage_report(wh.fact_sales_order_detail, ip_lookup(wh.stg_dim_location), outlier_qty)
 
@@ -255,43 +286,53 @@ def partition_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-product pairs found on several checkout lines before the fact merges them."""
     return A.repeated_order_lines(warehouse(spark, source_dir).stg_order_lines)
 
 
 def mixed_currency_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-product pairs whose lines carry different currencies but are summed together."""
     return A.mixed_currency_orders(warehouse(spark, source_dir).stg_order_lines)
 
 
 def unparsed_price_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed, unparsed and missing prices per resolved currency symbol."""
     return A.unparsed_price_report(warehouse(spark, source_dir).stg_order_lines)
 
 
 def unresolved_currency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines without an ISO code, per symbol and storefront host."""
     return A.unresolved_currency_report(warehouse(spark, source_dir).stg_order_lines)
 
 
 def replayed_checkouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose checkout was exported more than once, as exact copies or replays."""
     return A.replayed_checkouts(warehouse(spark, source_dir).sources.events)
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late lines reach the export per order day, to size load lookbacks."""
     wh = warehouse(spark, source_dir)
     return A.late_arrival_report(S.stage_order_lines(wh.sources.events, wh.sources.url_currency, keep_export_ts=True))
 
 
 def ip_lookup_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blank, junk, repeated, conflicting and empty rows of the IP lookup."""
     return A.ip_lookup_quality(warehouse(spark, source_dir).sources.ip_locations)
 
 
 def location_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location keys shared by several geography rows."""
     return A.location_key_collisions(warehouse(spark, source_dir).dim_location)
 
 
 def customer_interval_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlapping, gapped, empty or non-current customer version chains."""
     return A.customer_interval_audit(warehouse(spark, source_dir).dim_customer)
 
 
 def fact_conservation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity, amount and row totals of lines, fact and mart, side by side."""
     wh = warehouse(spark, source_dir)
     return A.fact_conservation_audit(wh.stg_order_lines, wh.fact_sales_order_detail, wh.mart_sales_report)
 
@@ -309,6 +350,7 @@ def quarantine_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _built(spark: SparkSession, source_dir: str):
+    """Build and store the warehouse in a new run folder."""
     wh = warehouse(spark, source_dir)
     out = new_run_dir(spark, "warehouse-build")
     counts = B.build_warehouse(wh, out)
@@ -321,6 +363,7 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Every warehouse table, built, stored and read back, by name."""
     wh = warehouse(spark, source_dir)
     out = new_run_dir(spark, "warehouse-build")
     B.build_warehouse(wh, out, run_checks=False)
@@ -341,6 +384,7 @@ def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def list_quality_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking the hand-written range rules or the single-current-version rule."""
     return Q.list_quality_violations(_stored_tables(spark, source_dir))
 
 
@@ -358,19 +402,23 @@ def mask_pii_columns(spark: SparkSession, source_dir: str, grants: frozenset[str
 
 
 def approx_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct orders, with the exact row count."""
     return AP.approx_distinct_orders(warehouse(spark, source_dir).mart_sales_report)
 
 
 def approx_distinct_buyers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct signed-in buyers per country."""
     wh = warehouse(spark, source_dir)
     return AP.approx_distinct_buyers_by_country(wh.fact_sales_order_detail, wh.dim_customer, wh.dim_location)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of USD order value from a quantile summary."""
     return AP.approx_order_value_quantiles(warehouse(spark, source_dir).mart_sales_report)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products above a revenue share, from mergeable Misra-Gries summaries."""
     return AP.approx_top_products(warehouse(spark, source_dir).mart_sales_report)
 
 
@@ -378,11 +426,13 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def link_guest_checkouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checkout documents grouped by shared account, email or device, transitively."""
     wh = warehouse(spark, source_dir)
     return G.link_guest_checkouts(wh.sources.events, RunFolder(spark, "checkout-groups"))
 
 
 def store_domain_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores grouped through the storefront hosts they share."""
     wh = warehouse(spark, source_dir)
     return G.store_domain_groups(wh.stg_store, RunFolder(spark, "store-groups"))
 
@@ -391,18 +441,22 @@ def store_domain_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def infer_missing_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted ISO code for lines the currency rules leave unresolved."""
     return I.infer_missing_currency(warehouse(spark, source_dir).stg_order_lines)
 
 
 def predict_unlocated_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted country for sales the IP lookup cannot place."""
     wh = warehouse(spark, source_dir)
     return I.predict_unlocated_country(wh.fact_sales_order_detail, wh.dim_store, wh.dim_location)
 
 
 def forecast_daily_revenue(spark: SparkSession, source_dir: str, horizon: int = 14) -> DataFrame:
+    """Daily USD revenue forecast for the days after the data ends."""
     wh = warehouse(spark, source_dir)
     return I.forecast_daily_revenue(spark, R.revenue_by_day(wh.mart_sales_report), horizon)
 
 
 def detect_quantity_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose quantity is far above what is typical for the product and store."""
     return I.detect_quantity_outliers(warehouse(spark, source_dir).fact_sales_order_detail)
