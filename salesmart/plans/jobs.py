@@ -338,11 +338,13 @@ def fact_conservation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantine failing lines to a side table; the passing lines are what the fact build reads."""
+    """Quarantine failing lines to a side table and build the fact from the lines that pass."""
     wh = warehouse(spark, source_dir)
     good, quarantined = A.quarantine_invalid_lines(wh.stg_order_lines)
     store = RunFolder(spark, "quarantine")
-    store(good, "valid_order_lines")
+    valid = store(good, "valid_order_lines")
+    table = DayPartitionedTable(spark, store.table_path("fact_sales_order_detail"))
+    table.overwrite(wh.fact_for(valid))
     return store(quarantined, "quarantined_order_lines")
 
 
@@ -392,8 +394,19 @@ def list_quality_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mask_pii_columns(spark: SparkSession, source_dir: str, grants: frozenset[str] = frozenset()) -> DataFrame:
-    """The sales fact as a reader without the PII grant sees it: the IP address hidden, all else unchanged."""
+    """The sales fact as a reader without the PII grant sees it: the IP address hidden, all else unchanged.
+
+    Masking runs after every join that needs the real address.  The other
+    tagged tables are published under `<table>_for_reader` with the same policy.
+    """
     wh = warehouse(spark, source_dir)
+    readable = {
+        "stg_order_lines": wh.stg_order_lines,
+        "stg_dim_location": wh.stg_dim_location,
+        "dim_customer": wh.dim_customer.drop(*AUDIT_COLUMNS),
+    }
+    for name, df in readable.items():
+        publish_view(mask_table(df, name, grants), f"{name}_for_reader")
     fact = wh.fact_sales_order_detail.drop(*AUDIT_COLUMNS)
     return mask_table(fact, "fact_sales_order_detail", grants)
 

@@ -134,8 +134,12 @@ def test_masking_hides_only_tagged_columns(spark, small_dir, wh):
     masked = jobs.mask_pii_columns(spark, small_dir)
     assert masked.columns == FACT_COLUMNS
     assert masked.where(F.col("ip_address").isNotNull()).isEmpty()
+    for view, col in [("dim_customer_for_reader", "email_address"), ("stg_order_lines_for_reader", "email_address"),
+                      ("stg_order_lines_for_reader", "ip_address"), ("stg_dim_location_for_reader", "ip_address")]:
+        assert spark.table(view).where(F.col(col).isNotNull()).isEmpty()
     granted = jobs.mask_pii_columns(spark, small_dir, grants=frozenset({"pii"}))
     assert not granted.where(F.col("ip_address").isNotNull()).isEmpty()
+    assert not spark.table("dim_customer_for_reader").where(F.col("email_address").isNotNull()).isEmpty()
 
 
 def test_quarantine_splits_lines(wh):
