@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from salesmart.operators.history import asof_join, max_before, scd2_history
 
 T0 = dt.datetime(2020, 4, 1, tzinfo=dt.timezone.utc)
