@@ -54,7 +54,9 @@ def check_single_current(dim: DataFrame, key: str, flag: str = "is_current") ->
     return dim.where(F.col(flag)).groupBy(key).count().where(F.col("count") > 1)
 
 
-def check_range(df: DataFrame, col: str, lo=None, hi=None, lo_inclusive: bool = True, hi_inclusive: bool = True) -> DataFrame:
+def check_range(
+    df: DataFrame, col: str, lo=None, hi=None, lo_inclusive: bool = True, hi_inclusive: bool = True
+) -> DataFrame:
     """Rows whose value is NULL or outside the range."""
     c = F.col(col)
     ok = F.lit(True)
@@ -154,5 +156,8 @@ def summarize(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
 
 def union_violations(named: dict[str, DataFrame], ref: dict[str, Column]) -> DataFrame:
     """One row per offending row of several checks, labelled with the check's name."""
-    parts = [df.select(F.lit(name).alias("test_name"), ref[name].cast("string").alias("row_ref")) for name, df in named.items()]
+    parts = [
+        df.select(F.lit(name).alias("test_name"), ref[name].cast("string").alias("row_ref"))
+        for name, df in named.items()
+    ]
     return reduce(DataFrame.unionByName, parts)

@@ -228,6 +228,14 @@ def customer_interval_audit(dim_customer: DataFrame) -> DataFrame:
     return defects.where(F.col("count") > 0).unionByName(duplicates)
 
 
+def _quantities(df: DataFrame, src: int) -> DataFrame:
+    return df.select(
+        F.lit(src).alias("src"),
+        F.col("order_qty").alias("qty"),
+        F.col("sales_amount").cast("decimal(38,2)").alias("amount"),
+    )
+
+
 def fact_conservation_audit(lines: DataFrame, fact: DataFrame, mart: DataFrame) -> DataFrame:
     """Quantity, local amount and row totals of staged lines, fact and mart, in one aggregation."""
     keyed = _keyed_lines(lines)
@@ -237,8 +245,8 @@ def fact_conservation_audit(lines: DataFrame, fact: DataFrame, mart: DataFrame)
             F.col("order_qty").alias("qty"),
             (F.col("order_qty") * F.col("unit_price")).cast("decimal(38,2)").alias("amount"),
         )
-        .unionByName(fact.select(F.lit(1).alias("src"), F.col("order_qty").alias("qty"), F.col("sales_amount").cast("decimal(38,2)").alias("amount")))
-        .unionByName(mart.select(F.lit(2).alias("src"), F.col("order_qty").alias("qty"), F.col("sales_amount").cast("decimal(38,2)").alias("amount")))
+        .unionByName(_quantities(fact, 1))
+        .unionByName(_quantities(mart, 2))
     )
 
     def of(src: int, c):

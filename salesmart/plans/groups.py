@@ -26,7 +26,9 @@ def link_guest_checkouts(events: DataFrame, store: Store) -> DataFrame:
     links = reduce(
         DataFrame.unionByName,
         [
-            checkouts.where(~is_blank("user_id_db")).select("node", F.concat(F.lit("account:"), "user_id_db").alias("value")),
+            checkouts.where(~is_blank("user_id_db")).select(
+                "node", F.concat(F.lit("account:"), "user_id_db").alias("value")
+            ),
             checkouts.where(email != "").select("node", F.concat(F.lit("email:"), email).alias("value")),
             checkouts.where(F.col("device_id").isNotNull() & (F.col("device_id") != "")).select(
                 "node", F.concat(F.lit("device:"), "device_id").alias("value")
