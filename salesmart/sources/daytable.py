@@ -257,6 +257,18 @@ class DayPartitionedTable:
         """Publish `df` as the whole new version."""
         return self.publish(self.prepare(df, None))
 
+    def compact(self) -> Snapshot:
+        """Rewrite the published rows into one attempt folder as a new version.
+
+        Each incremental load adds an attempt folder that later reads scan
+        separately; compacting after many loads brings reads back to a single
+        scan.  Earlier versions and their files are left in place.
+        """
+        snap = self.snapshot()
+        if snap is None:
+            raise FileNotFoundError(f"no published version under {self.root}")
+        return self.overwrite(self.read(snapshot=snap).drop(self.day_col))
+
     def replace_days(self, df: DataFrame, days: list[dt.date | None]) -> Snapshot:
         """Publish a version in which the given days hold exactly the rows of `df`."""
         return self.publish(self.prepare(df, days))

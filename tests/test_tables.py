@@ -54,6 +54,16 @@ def test_upsert_rewrites_touched_days_and_moves_keys(spark, table):
     assert v2.days[None] == v1.days[None]
 
 
+def test_compaction_keeps_rows_in_one_folder(spark, table):
+    table.overwrite(spark.createDataFrame([(1, ts(1), 1, 1, 10), (2, ts(2), 1, 1, 20)], SCHEMA))
+    upsert_into(table, spark.createDataFrame([(2, ts(2), 1, 1, 21), (3, ts(3), 1, 1, 30)], SCHEMA))
+    before = rows_of(table)
+    assert len(set(table.snapshot().days.values())) == 2
+    table.compact()
+    assert rows_of(table) == before
+    assert len(set(table.snapshot().days.values())) == 1
+
+
 def test_unpublished_version_is_invisible_until_published(spark, table):
     table.overwrite(spark.createDataFrame([(1, ts(1), 1, 1, 10)], SCHEMA))
     pending = upsert_into(table, spark.createDataFrame([(1, ts(1), 1, 1, 11)], SCHEMA), publish=False)
