@@ -96,6 +96,8 @@ class DayPartitionedTable:
         self.day_col = day_col
         self.cluster_by = cluster_by
         self.tiebreak = tiebreak
+        # The version this object last read or published; tables have one writer.
+        self._known: Snapshot | None = None
 
     # metadata -----------------------------------------------------------------
 
@@ -105,8 +107,14 @@ class DayPartitionedTable:
         except AnalysisException:
             return None
 
-    def snapshot(self) -> Snapshot | None:
-        """The newest published version, or None when nothing was published."""
+    def snapshot(self, refresh: bool = False) -> Snapshot | None:
+        """The newest published version, or None when nothing was published.
+
+        The version is remembered after it is first read or after this object
+        publishes one; `refresh` reads the commit log again.
+        """
+        if self._known is not None and not refresh:
+            return self._known
         commits = self._read_meta("_commits", COMMITS)
         if commits is None:
             return None
@@ -122,7 +130,8 @@ class DayPartitionedTable:
             ).select("day", "data_attempt")
             days = {r.day: r.data_attempt for r in entries.collect()}
         schema = StructType.fromJson(json.loads(row.schema_json))
-        return Snapshot(row.version, row.attempt, schema, days)
+        self._known = Snapshot(row.version, row.attempt, schema, days)
+        return self._known
 
     def exists(self) -> bool:
         return self.snapshot() is not None
@@ -251,6 +260,7 @@ class DayPartitionedTable:
         self.spark.createDataFrame(commit, COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
+        self._known = pending
         return pending
 
     def overwrite(self, df: DataFrame) -> Snapshot:

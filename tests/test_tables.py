@@ -67,11 +67,12 @@ def test_compaction_keeps_rows_in_one_folder(spark, table):
 def test_unpublished_version_is_invisible_until_published(spark, table):
     table.overwrite(spark.createDataFrame([(1, ts(1), 1, 1, 10)], SCHEMA))
     pending = upsert_into(table, spark.createDataFrame([(1, ts(1), 1, 1, 11)], SCHEMA), publish=False)
-    assert rows_of(table) == [(1, 10, dt.date(2020, 4, 1))]
+    reader = DayPartitionedTable(spark, table.root)
+    assert rows_of(reader) == [(1, 10, dt.date(2020, 4, 1))]
     found = table.pending()
     assert found is not None and found.attempt == pending.attempt
     table.publish(found)
-    assert rows_of(table) == [(1, 11, dt.date(2020, 4, 1))]
+    assert rows_of(DayPartitionedTable(spark, table.root)) == [(1, 11, dt.date(2020, 4, 1))]
     assert table.pending() is None
 
 
