@@ -60,6 +60,7 @@ class RunFolder:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.path = new_run_dir(spark, name)
+        self.written: set[str] = set()
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -67,8 +68,21 @@ class RunFolder:
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
         path = self.table_path(name)
         df.write.mode("errorifexists").parquet(path)
+        self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def release(self, *names: str) -> None:
+        """Delete tables this run has written and no longer reads; without names, all of them.
+
+        Results are lazy: release a table only after everything built on it
+        has been stored or read.
+        """
+        for name in names or sorted(self.written):
+            if name in self.written:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(self.table_path(name))
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                self.written.discard(name)
+
 
 class SchemaContractError(ValueError):
     """A table does not have the columns and types its contract declares."""
