@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    decontamination, licences, near_duplicates, packing, personal_data, quality, sharding, toxicity, warc,
+    decontamination, licences, near_duplicates, packing, personal_data, quality, repeats, sharding, toxicity, warc,
 )
 from salesmart.sources.storage import RunFolder
 
@@ -107,3 +107,9 @@ def scan_licences(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they hold."""
     return decontamination.find_leaks(documents(spark, source_dir), read(spark, source_dir, "benchmark")).withColumnRenamed("id", "doc_id")
+
+
+def remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of each document that repeat earlier text, and a digest of the rest."""
+    cleaned = repeats.remove_repeats(documents(spark, source_dir), RunFolder(spark, "repeats"))
+    return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
