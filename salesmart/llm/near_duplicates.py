@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,53 +107,54 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 SIGNATURE_SCHEMA = "id bigint, n_shingles bigint, set_key binary, bands array<bigint>"
 BLOCK_MEMBERS = 256
-_COLUMNS = 1 << 14
-
-
-def block_links(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
-    """Pairs (row in left, row in right) whose sets reach the similarity, by exact intersection sizes."""
-    sizes = [np.array([len(s) for s in side], np.int64) for side in (left, right)]
-    values, codes = np.unique(np.concatenate(left + right), return_inverse=True)
-    rows = np.repeat(np.arange(len(left) + len(right)), np.concatenate(sizes))
-    order = np.argsort(codes, kind="stable")
-    codes, rows = codes[order], rows[order]
-    shared = np.zeros((len(left), len(right)), np.float32)
-    for first in range(0, len(values), _COLUMNS):
-        a, b = np.searchsorted(codes, [first, first + _COLUMNS])
-        part = np.zeros((len(left) + len(right), min(_COLUMNS, len(values) - first)), np.float32)
-        part[rows[a:b], codes[a:b] - first] = 1
-        shared += part[: len(left)] @ part[len(left) :].T
-    union = sizes[0][:, None] + sizes[1][None, :] - shared
-    return np.argwhere(100 * shared >= percent * union)
+_NO_ID = (1 << 63) - 1
+
+
+def reaches(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether 100 * intersection >= percent * union, for sorted sets."""
+    if len(left) > len(right):
+        left, right = right, left
+    if 100 * len(left) < percent * len(right):
+        return False
+    place = np.minimum(np.searchsorted(right, left), len(right) - 1)
+    shared = int(np.count_nonzero(right[place] == left))
+    return 100 * shared >= percent * (len(left) + len(right) - shared)
 
 
 def _link_blocks(percent: int):
     def links(table: pa.Table) -> pa.Table:
-        """Spanning links between members of two blocks that are not yet in one group."""
-        sides = [table.filter(pc.equal(table["side"], k)) for k in (0, 1)]
-        if not all(s.num_rows for s in sides):
-            sides = [table, table]
-        keys = [s["set_key"].to_pylist() for s in sides]
-        sets = [[np.asarray(x.values, np.int64) for x in s["shingles"]] for s in sides]
-        parent = {}
-
-        def root(x):
-            while parent.setdefault(x, x) != x:
+        """Links that join the members of two blocks of a bucket, or of one block, to each other.
+
+        A pair is compared in the first bucket that it shares, and only while
+        no other link joins it.
+        """
+        band = table["band"][0].as_py()
+        keys, joined = table["set_key"].to_pylist(), table["joined"].to_pylist()
+        sides = table["side"].to_numpy()
+        sets = [np.sort(x.values.to_numpy()) for x in table["shingles"]]
+        bands = np.array([x.values.to_numpy() for x in table["bands"]])
+        first, second = np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)
+        parent = list(range(len(keys)))
+
+        def root(x: int) -> int:
+            while parent[x] != x:
                 parent[x] = x = parent[parent[x]]
             return x
 
-        for side, names in zip(sides, keys):
-            for key, group in zip(names, side["component"].to_pylist()):
-                parent[root(key)] = root(group)
+        centre = [k for k, linked in enumerate(joined) if linked]
+        for k in centre:
+            parent[k] = centre[0]
         found = []
-        for i, j in block_links(*sets, percent):
-            a, b = root(keys[0][i]), root(keys[1][j])
-            if a != b:
-                parent[a] = b
-                found.append((keys[0][i], keys[1][j]))
-        return pa.table(
-            {"a": pa.array([x for x, _ in found], pa.binary()), "b": pa.array([y for _, y in found], pa.binary())}
-        )
+        for i in first:
+            others = second if len(second) else first[first > i]
+            others = others[~(bands[others, :band] == bands[i, :band]).any(axis=1)]
+            for j in others:
+                a, b = root(i), root(j)
+                if a != b and reaches(sets[i], sets[j], percent):
+                    parent[a] = b
+                    found.append((int(i), int(j)))
+        nodes = table["node"].combine_chunks()
+        return pa.table({side: nodes.take(pa.array([f[k] for f in found], pa.int64())) for k, side in enumerate("ab")})
 
     return links
 
@@ -173,84 +173,88 @@ def similar_classes(docs: DataFrame, store: RunFolder, percent: int = 80) -> Dat
     """
     read = docs.select(F.col("id").cast("bigint").alias("id"), "text")
     signatures = store(read.mapInArrow(_signatures, SIGNATURE_SCHEMA), "signatures")
+    least_id = F.coalesce(F.min("id"), F.lit(_NO_ID)).alias("id")
+    # Nodes order by id first, so the least node of a group holds the group's id.
     classes = store(
-        signatures.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands")),
+        signatures.where("n_shingles > 0").groupBy("set_key").agg(least_id, F.first("bands").alias("bands"))
+        .select("set_key", F.struct("id", "set_key").alias("node"), "bands"),
         "classes",
     )
-    member = classes.select("set_key", "id", F.explode("bands").alias("bucket"))
+    member = classes.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = store(
         member.groupBy("bucket").agg(
-            F.count("*").alias("members"), F.min(F.struct("id", "set_key")).alias("centre"),
-            F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).alias("who"),
+            F.count("*").alias("members"), F.min("node").alias("centre"), F.min("band").alias("band"),
+            F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who"),
         ).where("members > 1"),
         "buckets",
     )
     candidates = store(
-        member.join(buckets, "bucket").select(F.col("set_key").alias("a"), F.col("centre.set_key").alias("b"))
-        .where("a != b").distinct(),
+        member.join(buckets.select("bucket", "centre"), "bucket").where("node != centre")
+        .select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(),
         "candidates",
     )
-    wanted = candidates.select(F.col("a").alias("set_key")).union(candidates.select("b")).distinct()
-    ids = store(wanted.join(classes.select("set_key", "id"), "set_key"), "wanted")
-    texts = read.join(ids.select("id").distinct(), read.id.eqNullSafe(ids.id), "left_semi")
+    wanted = store(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node.*"), "wanted")
+    ids = wanted.select(F.when(F.col("id") != _NO_ID, F.col("id")).alias("wanted_id"))
     sets = store(
-        texts.mapInArrow(_sets, "set_key binary, shingles array<bigint>")
-        .join(ids.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]),
+        read.join(ids, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi")
+        .mapInArrow(_sets, "set_key binary, shingles array<bigint>")
+        .join(wanted.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]),
         "sets",
     )
     shared = F.size(F.array_intersect("x", "y"))
     links = store(
-        candidates.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
+        candidates.join(sets.select(F.col("set_key").alias("a_key"), F.col("shingles").alias("x")), F.col("a.set_key") == F.col("a_key"))
+        .join(sets.select(F.col("set_key").alias("b_key"), F.col("shingles").alias("y")), F.col("b.set_key") == F.col("b_key"))
         .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"),
         "links",
     )
-    groups = connected_components(links, store, "groups")
-    rest = _compare_rest(member, buckets, groups, sets, store, percent)
-    if not rest.isEmpty():
-        joined = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest), store, "joined")
-        groups = joined
-    named = classes.select("set_key", "id").join(groups.withColumnRenamed("node", "set_key"), "set_key")
-    least = store(named.groupBy("component").agg(F.min("id").alias("component_id")), "least")
-    linked = store(named.join(least, "component").select("set_key", "component_id"), "linked")
+    rest = _compare_rest(classes, buckets, links, sets, store, percent)
+    groups = connected_components(links.union(rest), store, "groups")
     # Copies share one key, so both sides are stored tables whose large partitions Spark can split.
-    firsts = classes.select("set_key", F.col("id").alias("first_id")).join(linked, "set_key", "left")
-    firsts = store(firsts.select("set_key", F.coalesce("component_id", "first_id").alias("component_id")), "firsts")
-    result = signatures.select("id", "n_shingles", "set_key").join(firsts, "set_key", "left").select(
-        "id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")
+    named = store(
+        classes.select("set_key", "node").join(groups, "node", "left")
+        .select("set_key", F.coalesce("component.id", "node.id").alias("least")),
+        "named",
+    )
+    result = store(
+        signatures.select("id", "n_shingles", "set_key").join(named, "set_key", "left").select(
+            "id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("id")).when(F.col("least") != _NO_ID, F.col("least")).alias("component_id")
+        ),
+        "result",
     )
-    result = store(result, "result")
     store.release(*(store.written - {"result"}))
     return result
 
 
 def _compare_rest(
-    member: DataFrame, buckets: DataFrame, groups: DataFrame, sets: DataFrame, store: RunFolder, percent: int
+    classes: DataFrame, buckets: DataFrame, links: DataFrame, sets: DataFrame, store: RunFolder, percent: int
 ) -> DataFrame:
-    """Links inside buckets that still hold several groups after the comparison with their centres.
+    """Links inside buckets that have members which are not linked to the centre.
 
     A bucket's members are compared in pairs of blocks, each pair in a task of
-    its own; a task returns no more links than it has members.
+    its own; a task returns fewer links than it has members.
     """
-    # The same documents usually meet in several bands; one such bucket is enough.
-    once = buckets.where("members > 2").groupBy("members", "who").agg(F.min("bucket").alias("bucket"))
-    inside = member.join(once, "bucket").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "bucket", "members", "set_key", F.coalesce("component", "set_key").alias("component")
+    # The same documents usually meet in several bands; the first such bucket is enough.
+    once = buckets.where("members > 2").groupBy("members", "who").agg(F.min(F.struct("band", "bucket", "centre")).alias("x")).select("members", "x.*")
+    member = classes.select("node", "bands", F.explode("bands").alias("bucket"))
+    direct = links.select(F.col("a").alias("node"), F.col("b").alias("centre"), F.lit(True).alias("linked"))
+    inside = store(
+        member.join(once, "bucket").join(direct, ["node", "centre"], "left")
+        .withColumn("joined", F.coalesce("linked", F.col("node") == F.col("centre"))),
+        "inside",
     )
-    inside = store(inside, "inside")
-    open_buckets = inside.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    open_buckets = store(open_buckets.where("x != y").select("bucket"), "open")
+    undecided = inside.where("not joined").select("bucket").distinct()
     blocks = F.ceil(F.col("members") / BLOCK_MEMBERS)
-    mine = F.pmod(F.xxhash64("set_key"), blocks)
     placed = (
-        inside.join(open_buckets, "bucket", "left_semi")
-        .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        inside.join(undecided, "bucket", "left_semi")
+        .withColumn("mine", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
-            "bucket", "set_key", "component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),
-            F.when(F.col("mine") > F.col("other"), 1).otherwise(0).alias("side"),
+            "bucket", "band", "node", "node.set_key", "bands", "joined", F.least("mine", "other").alias("low"),
+            F.greatest("mine", "other").alias("high"), F.when(F.col("mine") > F.col("other"), 1).otherwise(0).alias("side"),
         )
     )
+    node = dict(classes.dtypes)["node"]
     return store(
-        placed.join(sets, "set_key").groupBy("bucket", "low", "high").applyInArrow(_link_blocks(percent), "a binary, b binary"),
+        placed.join(sets, "set_key").groupBy("bucket", "low", "high").applyInArrow(_link_blocks(percent), f"a {node}, b {node}"),
         "rest",
     )
