@@ -91,10 +91,41 @@ def repeated_strings(parts: list[bytes], order: np.ndarray) -> Iterator[tuple[in
         stretches.setdefault(parts[part][offset : int(starts[b] - begins[part]) + REPEAT_BYTES], []).append((int(part), offset))
     if not stretches:
         return
-    place = lambda x: (*order[x[0], :2].tolist(), int(order[x[0], 2]) + x[1])
-    earliest = [min(map(place, found)) for found in stretches.values()]
-    text = b"".join(stretches)
-    lengths = np.array([len(s) for s in stretches])
+    places = order.tolist()
+    own = lambda part, offset: (places[part][0], places[part][1], places[part][2] + offset)
+    earliest = {text: min(own(*f) for f in found) for text, found in stretches.items()}
+    firsts = _first_places(earliest)
+    for text, found in stretches.items():
+        last = len(text) - REPEAT_BYTES
+        for part, offset in found:
+            here = own(part, offset)
+            if text not in firsts:
+                if here != earliest[text]:
+                    yield part, offset, offset + last
+                continue
+            kept = firsts[text]
+            again = (kept[:, :2] != here[:2]).any(axis=1) | (kept[:, 2] != here[2] + np.arange(len(kept)))
+            change = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]]).astype(np.int8)))
+            for a, b in zip(change[::2], change[1::2]):
+                yield part, offset + int(a), offset + int(b) - 1
+
+
+def _first_places(earliest: dict[bytes, tuple[int, int, int]]) -> dict[bytes, np.ndarray]:
+    """Where each 100-byte string of the stretches first starts, for stretches that share strings with others.
+
+    `earliest` holds the first place of each stretch as a whole.
+    """
+    all_lengths = np.array([len(s) for s in earliest])
+    data = np.frombuffer(b"".join(earliest), np.uint8)
+    counts = all_lengths - REPEAT_BYTES + 1
+    owner = np.repeat(np.arange(len(counts)), counts)
+    starts = np.arange(counts.sum()) + np.repeat(np.cumsum(all_lengths) - all_lengths - np.cumsum(counts) + counts, counts)
+    _, inverse, seen = np.unique(stretch_hashes(hash_prefixes(data), starts, starts + REPEAT_BYTES), return_inverse=True, return_counts=True)
+    mixed = np.bincount(owner[seen[inverse] > 1], minlength=len(counts)) > 0
+    texts = [s for s, shared in zip(earliest, mixed) if shared]
+    if not texts:
+        return {}
+    text, lengths = b"".join(texts), all_lengths[mixed]
     heads = np.cumsum(lengths) - lengths
     array = np.array(suffix_array(text), np.int64)
     stretch = np.searchsorted(heads, array, side="right") - 1
@@ -103,21 +134,13 @@ def repeated_strings(parts: list[bytes], order: np.ndarray) -> Iterator[tuple[in
     array, stretch, offsets = array[whole], stretch[whole], offsets[whole]
     equal = stretch_hashes(hash_prefixes(np.frombuffer(text, np.uint8)), array, array + REPEAT_BYTES)
     group = np.append(0, np.cumsum(equal[1:] != equal[:-1]))
-    where = np.array(earliest, np.int64)[stretch]
+    where = np.array([earliest[t] for t in texts], np.int64)[stretch]
     where[:, 2] += offsets
     by_place = np.lexsort((where[:, 2], where[:, 1], where[:, 0], group))
-    first = np.zeros((group[-1] + 1, 3), np.int64)
-    first[group[by_place][::-1]] = where[by_place][::-1]
+    heads_of_groups = by_place[np.flatnonzero(np.append(True, np.diff(group[by_place]) > 0))]
     firsts = np.zeros((len(text), 3), np.int64)
-    firsts[array] = first[group]
-    for found, head, length in zip(stretches.values(), heads, lengths):
-        kept = firsts[head : head + length - REPEAT_BYTES + 1]
-        for part, offset in found:
-            own = order[part] + [0, 0, offset]
-            again = (kept[:, :2] != own[:2]).any(axis=1) | (kept[:, 2] != own[2] + np.arange(len(kept)))
-            change = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]]).astype(np.int8)))
-            for a, b in zip(change[::2], change[1::2]):
-                yield part, offset + int(a), offset + int(b) - 1
+    firsts[array] = where[heads_of_groups][group]
+    return {t: firsts[h : h + len(t) - REPEAT_BYTES + 1] for t, h in zip(texts, heads)}
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
