@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import (
@@ -12,6 +10,7 @@ from salesmart.functions.calendar import (
     UNKNOWN_START_SECONDS,
     calendar_attributes,
     parse_mdy,
+    utc_date,
 )
 from salesmart.functions.keys import instant_text, surrogate_key
 from salesmart.functions.money import UNDEFINED, currency_name
@@ -26,38 +25,24 @@ from salesmart.operators.dimensional import (
 from salesmart.operators.history import DEFAULT_BUCKET_SECONDS, scd2_history
 from salesmart.plans.staging import GEOGRAPHY
 
-# The calendar the warehouse reports on.
-CALENDAR_START = dt.date(2020, 1, 1)
-CALENDAR_END = dt.date(2020, 12, 31)
-
 UNKNOWN = "UNKNOWN"
 
 
-def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per day from start to end, both included."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("day")
-    )
-
+def date_spine(lines: DataFrame) -> DataFrame:
+    """Every day of the UTC years in which `lines` have a sale.
 
-def calendar_span(lines: DataFrame) -> tuple[dt.date, dt.date]:
-    """Whole calendar years covering the sales; a tiny aggregate over one column."""
-    row = lines.agg(F.min("order_timestamp").alias("lo"), F.max("order_timestamp").alias("hi")).collect()[0]
-    if row.lo is None:
-        return CALENDAR_START, CALENDAR_END
-    return dt.date(row.lo.year, 1, 1), dt.date(row.hi.year, 12, 31)
+    Years without a sale are left out, so one corrupt timestamp adds a year
+    and not all the years up to it.
+    """
+    years = lines.select(F.year(utc_date("order_timestamp")).alias("year")).where("year IS NOT NULL").distinct()
+    days = F.sequence(F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31)))
+    return years.select(F.explode(days).alias("day"))
 
 
-def dim_date(
-    spark: SparkSession,
-    start: dt.date = CALENDAR_START,
-    end: dt.date = CALENDAR_END,
-    run_ts: Column | None = None,
-    actor: str = DEFAULT_ACTOR,
-) -> DataFrame:
-    """Calendar dimension: one row per day with its integer key and calendar attributes."""
+def dim_date(lines: DataFrame, run_ts: Column | None = None, actor: str = DEFAULT_ACTOR) -> DataFrame:
+    """Calendar dimension: one row per day of the years with sales, with its integer key and calendar attributes."""
     attrs = calendar_attributes(F.col("day"))
-    days = date_spine(spark, start, end).select(*[c.alias(n) for n, c in attrs.items()])
+    days = date_spine(lines).select(*[c.alias(n) for n, c in attrs.items()])
     return add_audit_columns(days, run_ts, actor)
 
 

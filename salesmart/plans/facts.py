@@ -54,12 +54,16 @@ def collapse_to_grain(lines: DataFrame) -> DataFrame:
     return valid.groupBy("order_id", "product_id").agg(
         F.min("order_timestamp").alias("order_timestamp"),
         F.sum("order_qty").alias("order_qty"),
-        F.avg("unit_price").cast("double").alias("unit_price"),
+        F.try_divide(F.sum("unit_price").cast("double"), F.count("unit_price")).alias("unit_price"),
         F.sum(F.col("order_qty") * F.col("unit_price")).cast(AMOUNT_TYPE).alias("sales_amount"),
         *carried,
     )
 
 
+FACT_KEY = ("fact_pk", "order_id", "product_id")
+"""Identifies a fact row; the hash alone could be shared by two orders."""
+
+
 def ip_lookup(stg_dim_location: DataFrame) -> DataFrame:
     """One lookup row per IP address; when the lookup answers twice, the least row is used."""
     return one_per_key(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import url_host
@@ -103,9 +103,11 @@ def forecast_daily_revenue(spark: SparkSession, daily: DataFrame, horizon: int =
         return spark.createDataFrame([], "forecast_date date, forecast_revenue_usd double, lower_usd double, upper_usd double")
     features = ["one", "t", *WEEKDAYS]
     design = _design(series, bounds.first)
+    design = design.withColumn("weight", F.lit(1.0))
     fitted, sigma = _fit(design, features, bounds.n)
-    design = design.where(F.abs(F.col("y") - fitted) <= 3 * sigma)
-    fitted, sigma = _fit(design, features, design.count())
+    # Days far off the first fit count less the farther off they are; none is left out.
+    far = F.greatest(F.abs(F.col("y") - fitted) / max(2 * sigma, 1e-9), F.lit(1.0))
+    fitted, sigma = _fit(design.withColumn("weight", 1 / far), features, bounds.n)
     future = spark.range(1, horizon + 1).select(F.date_add(F.lit(bounds.last), F.col("id").cast("int")).alias("day"))
     forecast = _design(future, bounds.first).withColumn("forecast_revenue_usd", fitted)
     return forecast.select(
@@ -117,19 +119,22 @@ def forecast_daily_revenue(spark: SparkSession, daily: DataFrame, horizon: int =
 
 
 def _fit(design: DataFrame, features: list[str], n: int):
-    beta = least_squares(design, features, "y")
+    root = F.sqrt("weight")
+    weighted = design.select(*((F.col(c) * root).alias(c) for c in [*features, "y"]))
+    beta = least_squares(weighted, features, "y")
     fitted = sum((F.lit(float(b)) * F.col(f) for b, f in zip(beta, features)), F.lit(0.0))
-    sse = design.agg(F.sum((F.col("y") - fitted) ** 2).alias("sse")).collect()[0].sse or 0.0
+    sse = design.agg(F.sum(F.col("weight") * (F.col("y") - fitted) ** 2).alias("sse")).collect()[0].sse or 0.0
     return fitted, math.sqrt(sse / max(n - len(features), 1))
 
 
-def detect_quantity_outliers(fact: DataFrame, threshold: float = 6.0, min_rows: int = 5) -> DataFrame:
+def detect_quantity_outliers(fact: DataFrame, threshold: float = 6.0, half_rows: int = 5) -> DataFrame:
     """Fact rows whose quantity is far above what is typical for the product in that store.
 
     Typical is the median and spread the scaled median absolute deviation
-    (at least one unit), per (product, store) when the pair has enough rows,
-    else per product, else over all rows.  A row is flagged when its robust
-    score exceeds the threshold.
+    (at least one unit).  Those of the product in the store, of the product and
+    of all rows are blended: the more rows a baseline rests on, the more it
+    counts, with half the weight at `half_rows`.  A row is flagged when its
+    robust score exceeds the threshold.
     """
     rows = fact.where(F.col("order_qty").isNotNull()).select("fact_pk", "order_id", "product_id", "store_key", "order_qty")
 
@@ -151,10 +156,15 @@ def detect_quantity_outliers(fact: DataFrame, threshold: float = 6.0, min_rows:
     )
     scored = rows.join(pair, ["product_id", "store_key"], "left").join(product, ["product_id"], "left")
     scored = attach_totals(scored, overall)
-    use_pair = F.col("n_pair") >= min_rows
-    use_product = F.col("n_product") >= min_rows
-    typical = F.when(use_pair, F.col("med_pair")).when(use_product, F.col("med_product")).otherwise(F.col("med_all"))
-    mad = F.when(use_pair, F.col("mad_pair")).when(use_product, F.col("mad_product")).otherwise(F.col("mad_all"))
+
+    def blended(measure: str) -> Column:
+        value = F.col(f"{measure}_all")
+        for level in ("product", "pair"):
+            weight = F.coalesce(F.col(f"n_{level}") / (F.col(f"n_{level}") + half_rows), F.lit(0.0))
+            value = weight * F.coalesce(F.col(f"{measure}_{level}"), F.lit(0)) + (1 - weight) * value
+        return value
+
+    typical, mad = blended("med"), blended("mad")
     scale = F.greatest(F.lit(1.0), F.lit(1.4826) * mad)
     scored = scored.withColumns({"typical_qty": typical.cast("double"), "scale": scale})
     scored = scored.withColumn("score", (F.col("order_qty") - F.col("typical_qty")) / F.col("scale"))

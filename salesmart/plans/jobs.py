@@ -21,7 +21,6 @@ from salesmart.plans import quality_suite as Q
 from salesmart.plans import reports as R
 from salesmart.plans import staging as S
 from salesmart.operators.privacy import mask_table
-from salesmart.plans.dimensions import calendar_span
 from salesmart.plans.facts import ip_lookup
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.daytable import DayPartitionedTable
@@ -101,9 +100,7 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar covering the whole years in which sales occur."""
-    wh = warehouse(spark, source_dir)
-    wh.calendar = calendar_span(wh.core_lines)
-    return _written(spark, wh.dim_date, "dim_date")
+    return _written(spark, warehouse(spark, source_dir).dim_date, "dim_date")
 
 
 def build_dim_currency(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 from functools import cached_property
 
@@ -22,8 +21,8 @@ class Warehouse:
     """Lazily defined warehouse tables over a set of raw inputs.
 
     Each attribute is a DataFrame plan; nothing runs until an action.  With
-    `materialize` set, the relations many others read (the staged lines, the
-    customer history and the fact) are written once and read back, so later
+    `materialize` set, the relations many others read (the staged lines and
+    the customer history) are written once and read back, so later
     builds scan stored data instead of re-deriving it in every branch of
     their plans.  Tables can also be overridden, for example by stored copies.
     """
@@ -35,7 +34,6 @@ class Warehouse:
         run_ts: Column | None = None,
         actor: str = DEFAULT_ACTOR,
         shop: str = DEFAULT_SHOP,
-        calendar: tuple[dt.date, dt.date] = (D.CALENDAR_START, D.CALENDAR_END),
         bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
         dimension_events: DataFrame | None = None,
         materialize: Callable[[DataFrame, str], DataFrame] | None = None,
@@ -45,7 +43,6 @@ class Warehouse:
         self.run_ts = run_ts
         self.actor = actor
         self.shop = shop
-        self.calendar = calendar
         self.bucket_seconds = bucket_seconds
         self._dimension_events = dimension_events
         self._materialize = materialize
@@ -88,7 +85,7 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return D.dim_date(self.spark, *self.calendar, run_ts=self.run_ts, actor=self.actor)
+        return D.dim_date(self.core_lines, self.run_ts, self.actor)
 
     @cached_property
     def dim_currency(self) -> DataFrame:
