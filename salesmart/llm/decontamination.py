@@ -108,6 +108,9 @@ class LatentIndex:
         hashes = words.hashes()
         weights = self.weights[weight_buckets(hashes)]
         known = self.filter[(hashes >> np.uint64(42)).astype(np.int64)]
+        column = np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.vocabulary, hashes[known]), len(self.vocabulary) - 1)
+        column[known] = np.where(self.vocabulary[at] == hashes[known], at, -1)
         counts = np.maximum((words.counts - PASSAGE_WORDS + STEP_WORDS - 1) // STEP_WORDS + 1, 1) * (words.counts > 0)
         rows = np.repeat(np.arange(len(counts)), counts)
         start = words.first[rows] + STEP_WORDS * (np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts))
@@ -119,16 +122,16 @@ class LatentIndex:
         found: dict[tuple[int, int], tuple[float, float]] = {}
         for at in range(0, len(near), 512):
             chosen = near[at : at + 512]
-            vectors, norms = np.zeros((len(chosen), self.basis.shape[1]), np.float32), np.ones(len(chosen), np.float32)
-            for k, passage in enumerate(chosen):
-                a, b = start[passage], end[passage]
-                terms, where = np.unique(hashes[a:b], return_inverse=True)
-                values = np.bincount(where, weights=weights[a:b]).astype(np.float32)
-                column = np.minimum(np.searchsorted(self.vocabulary, terms), len(self.vocabulary) - 1)
-                hit = self.vocabulary[column] == terms
-                vectors[k] = values[hit] @ self.basis[column[hit]]
-                norms[k] = max(float(np.linalg.norm(values)), 1e-9)
-            cosines = vectors @ self.vectors.T / norms[:, None]
+            lengths = end[chosen] - start[chosen]
+            members = np.repeat(start[chosen] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            owners = np.repeat(np.arange(len(chosen)), lengths)[column[members] >= 0]
+            members = members[column[members] >= 0]
+            vectors = np.zeros((len(chosen), self.basis.shape[1]), np.float32)
+            if len(members):
+                heads = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
+                vectors[owners[heads]] = np.add.reduceat(weights[members, None] * self.basis[column[members]], heads, axis=0)
+            norms = np.sqrt(energy[end[chosen]] - energy[start[chosen]])
+            cosines = vectors @ self.vectors.T / np.maximum(norms, 1e-9)[:, None]
             for k, part in np.argwhere(cosines >= LEAST_COSINE):
                 row, item = int(rows[chosen[k]]), int(self.items[part])
                 whole = self.texts[item]
@@ -156,7 +159,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kind = dict(docs.dtypes)["id"]
     schema = f"id {kind}, item_id bigint, cosine double, ordered double"
     seen, total = document_frequencies(docs)
-    weights = np.log((total + 1) / (seen + 1)).astype(np.float32) + np.float32(0.01)
+    # Squared, so that common words, which any two texts share, do not make passages look alike.
+    weights = np.log((total + 1) / (seen + 1)).astype(np.float32) ** 2 + np.float32(0.01)
     rows = benchmark.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.col("item_id").cast("bigint"), "text").toLocalIterator()
     result = docs.sparkSession.createDataFrame([], schema)
     while items := [tuple(r) for r in islice(rows, ITEMS_AT_ONCE)]:
