@@ -11,18 +11,23 @@ ones to a power of two, which is none.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from salesmart.llm.words import text_blocks, text_bytes
+
 SEQUENCE_TOKENS = 1024
 OPEN_SEQUENCES = 32
 END_ID = 0
-CACHED_PIECES = 300_000
+CACHED_PIECES = 1_000_000
+"""Stretches whose ids a worker remembers, about 200 bytes each."""
+BLOCK_BYTES = 1 << 22
+"""Text encoded at once; the more, the fewer stretches are looked up again."""
 _PART_SHIFT = 40
 
 PIECE_SCHEMA = (
@@ -30,14 +35,39 @@ PIECE_SCHEMA = (
 )
 
 
-class PieceEncoder:
-    """Token ids of texts, remembering the ids of the stretches between spaces.
+_WIDE_SPACES = [c for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
+_WIDE_SPACE_ENDS = np.array(sorted({int.from_bytes(c.encode()[-2:], "big") for c in _WIDE_SPACES}), np.uint16)
+
+_CLASS = np.zeros(256, np.uint8)
+"""Letters, digits and signs of ASCII; 0 for all else and for the apostrophe, which goes with the letters after it."""
+for _c in map(chr, range(33, 127)):
+    _CLASS[ord(_c)] = 0 if _c == "'" else 1 if _c.isalpha() else 2 if _c.isdigit() else 3
+
 
-    The tokenizer never joins a visible character with white space after it,
-    so a text may be cut there and the parts encoded alone.
+def stretch_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where UTF-8 bytes may be cut for encoding.
+
+    That is at each row, between a visible character and white space, and
+    between letters, digits and signs.
     """
+    kind, cuts = _CLASS[data], np.zeros(len(data), bool)
+    space = (data == 32) | (data == 9) | (data == 10) | (data == 13)
+    cuts[1:] = space[1:] & (data[:-1] > 32)
+    at = np.flatnonzero(cuts)
+    at = at[data[at - 1] >= 0x80]
+    cuts[at[np.isin(data[at - 2].astype(np.uint16) << 8 | data[at - 1], _WIDE_SPACE_ENDS)]] = False
+    cuts[1:] |= (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
+    cuts[bounds[bounds < len(data)]] = True
+    return np.flatnonzero(cuts)
+
 
-    _cuts = re.compile(r"(?<=\S)(?=[ \t\r\n])")
+class PieceEncoder:
+    """Token ids of text columns, remembering the ids of single words.
+
+    Byte-level vocabularies never join letters, digits and signs with each
+    other, nor any of them with white space after it, so a text may be cut
+    there and the parts encoded alone.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -45,20 +75,42 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def __call__(self, text: str) -> np.ndarray:
-        """Ids as little-endian unsigned 32-bit integers."""
-        parts = self._cuts.split(text) if text else []
+    def _ids(self, parts: list[bytes]) -> list[bytes]:
         known = self.known
-        new = [p for p in dict.fromkeys(parts) if p not in known]
-        if new:
-            if len(known) + len(new) > CACHED_PIECES:
-                known.clear()
-                new = list(dict.fromkeys(parts))
-            for part, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[part] = np.array(encoding.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([known[p] for p in parts]), "<u4")
+        new = [p for p in parts if p not in known]
+        if len(known) + len(new) > CACHED_PIECES:
+            known.clear()
+            new = parts
+        for part, encoding in zip(new, self.tokenizer.encode_batch([p.decode() for p in new], add_special_tokens=False)):
+            known[part] = np.array(encoding.ids, "<u4").tobytes()
+        return [known[p] for p in parts]
+
+    def __call__(self, text: pa.Array) -> list[np.ndarray]:
+        """Ids of each row as little-endian unsigned 32-bit integers, with the end id; null counts as empty."""
+        data, bounds = text_bytes(text)
+        starts = stretch_starts(data, bounds)
+        offsets = np.append(starts, len(data)).astype(np.int64)
+        parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        distinct = parts.dictionary_encode()
+        part = distinct.indices.to_numpy()
+        found = self._ids(distinct.dictionary.to_pylist())
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.array([len(f) // 4 for f in found], np.int64)
+        heads = np.cumsum(sizes) - sizes
+        counts = sizes[part]
+        ends = np.append(0, np.cumsum(counts))
+        ids = ids[np.repeat(heads[part] - ends[:-1], counts) + np.arange(ends[-1])]
+        edges = ends[np.searchsorted(starts, bounds)]
+        end = np.array([END_ID], "<u4")
+        return [np.concatenate([ids[a:b], end]) for a, b in zip(edges[:-1], edges[1:])]
+
+
+@cache
+def shared_encoder(path: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker, which so share what it remembers."""
+    return PieceEncoder(path)
 
 
 class SequencePacker:
@@ -134,7 +186,7 @@ def pack_documents(
     """Cut every document into pieces and lay them out in sequences of `size` tokens, a power of two.
 
     `docs` has the columns `id` (bigint) and `text`; `tokenizer` is the path of
-    a vocabulary file that every worker can read.  A document is its token ids
+    a byte-level vocabulary file that every worker can read.  A document is its token ids
     and an end id.  Returns per piece the document's `id`, `start` (its ids
     before the piece), `length`, `ids` (little-endian unsigned 32-bit),
     `doc_tokens`, `sequence_id` and `offset` in the sequence.
@@ -144,9 +196,8 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = PieceEncoder(tokenizer), SequencePacker(size, open_sequences)
+        encode, packer = shared_encoder(tokenizer), SequencePacker(size, open_sequences)
         base = TaskContext.get().partitionId() << _PART_SHIFT
-        end = np.array([END_ID], "<u4")
 
         def rows(pieces: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -163,9 +214,8 @@ def pack_documents(
             )
 
         ready: list[tuple] = []
-        for batch in batches:
-            for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                ids = np.concatenate([encode(text.as_py() or ""), end])
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
+            for doc_id, ids in zip(block.column("id").to_pylist(), encode(block.column("text"))):
                 ready += packer.add((doc_id, ids), len(ids))
                 if len(ready) >= 1000:
                     yield rows(ready)

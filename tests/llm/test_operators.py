@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import os
 import random
 import re
 
@@ -91,6 +92,16 @@ def test_repeats(spark, docs, texts, nothing):
     assert repeats.remove_repeats(nothing, RunFolder(spark, "test")).isEmpty()
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer vocabularies")
+def test_texts_encoded_in_stretches_equal_whole_texts(texts):
+    encode = packing.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    odd = ["a\u00a0 b", "a\u3000 \t b", "don't  stop\r\n\r\n now ", "é \u2003 é", "“so” \x0b x\x1c y", " ", "\n\na", "1\u0085 2", "it's (we'll) a.b's 3rd x-1,2 'tis", "<|endoftext|>"]
+    column = [t for _, t in texts] + odd
+    for text, ids in zip(column, encode(pa.array(column)), strict=True):
+        assert ids.tolist() == [*encode.tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+    assert encode(pa.array([None, ""], pa.string()))[1].tolist() == [packing.END_ID]
+
+
 def test_sequences_hold_every_token_once():
     packer, rng, pieces = packing.SequencePacker(64, 4), random.Random(5), []
     lengths = [rng.choice([1, 3, 20, 63, 64, 65, 300]) for _ in range(200)]
