@@ -1,19 +1,20 @@
 """Documents that hold passages of a benchmark, also in paraphrase.
 
 Passages are compared in a latent space.  A randomised singular value
-decomposition of the benchmark's TF-IDF passages gives its directions; word
-weights come from the whole corpus.  Document passages whose cosine with a
-benchmark passage is high are candidates.  A candidate counts if enough of the
-item's words follow in the same order in the document, its answer included.
+decomposition of the benchmark's TF-IDF passages gives its directions, as many
+as it takes to keep a good part of every passage; word weights come from the
+whole corpus.  Document passages whose cosine with a benchmark passage is high
+are candidates.  A candidate counts if enough of the item's words follow in the
+same order in the document, its answer included.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,10 @@ PASSAGE_WORDS = 48
 STEP_WORDS = 16
 WEIGHT_BUCKETS_LOG2 = 16
 RANK = 256
-ITEMS_AT_ONCE = 2000
+"""Directions that a decomposition starts with."""
+LEAST_KEPT = 0.5
+"""Length of a benchmark passage, of 1, that the directions must keep; otherwise there are more of them."""
+PASSAGES_AT_ONCE = 1000
 LEAST_COSINE = 0.25
 LEAST_ORDERED = 0.7
 ANSWER_WORDS = 6
@@ -75,10 +79,44 @@ def passages(first: int, last: int) -> list[tuple[int, int]]:
     return [(s, min(s + PASSAGE_WORDS, last)) for s in starts]
 
 
+def item_blocks(rows: Iterable[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:
+    """Items in blocks of about `PASSAGES_AT_ONCE` passages; an item is never divided."""
+    block, size = [], 0
+    for item_id, text in rows:
+        n = len(passages(0, len(text.split())))
+        if block and size + n > PASSAGES_AT_ONCE:
+            yield block
+            block, size = [], 0
+        block.append((item_id, text))
+        size += n
+    if block:
+        yield block
+
+
+def leading_directions(matrix: RDD, shape: tuple[int, int], rank: int, seed: int) -> np.ndarray:
+    """Orthonormal columns that span the leading right singular vectors of a distributed sparse matrix.
+
+    A row of `matrix` is its used columns, each once, and their values.
+    """
+    basis = np.random.default_rng(seed).normal(size=(shape[1], rank)).astype(np.float32)
+    for _ in range(2):
+        shared = matrix.context.broadcast(basis)
+
+        def product(rows: Iterator[tuple[np.ndarray, np.ndarray]], shared=shared) -> Iterator[np.ndarray]:
+            total = np.zeros(shared.value.shape, np.float32)
+            for columns, values in rows:
+                total[columns] += np.outer(values, values @ shared.value[columns])
+            yield total
+
+        basis = np.linalg.qr(matrix.mapPartitions(product).treeReduce(np.add))[0].astype(np.float32)
+        shared.unpersist()
+    return basis
+
+
 class LatentIndex:
-    """Benchmark passages as unit vectors in the space of their leading singular directions."""
+    """Benchmark passages in the space of their leading singular directions."""
 
-    def __init__(self, items: list[tuple[int, str]], weights: np.ndarray, seed: int = 5):
+    def __init__(self, context: SparkContext, items: list[tuple[int, str]], weights: np.ndarray, seed: int = 5):
         self.weights = weights
         words = split_words(pa.array([t for _, t in items], pa.large_string()))
         hashes = words.hashes()
@@ -87,18 +125,24 @@ class LatentIndex:
         self.vocabulary = np.unique(hashes)
         parts = [(k, a, b) for k, (s, e) in enumerate(zip(words.first[:-1], words.first[1:])) if e > s for a, b in passages(s, e)]
         self.items = np.array([k for k, *_ in parts], np.int64)
-        matrix = np.zeros((len(parts), len(self.vocabulary)), np.float32)
-        columns = np.searchsorted(self.vocabulary, hashes)
-        for row, (_, a, b) in enumerate(parts):
-            np.add.at(matrix[row], columns[a:b], weights[weight_buckets(hashes[a:b])])
-        matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-        rank = min(RANK, *matrix.shape)
-        sketch = np.random.default_rng(seed).normal(size=(matrix.shape[1], rank)).astype(np.float32)
-        for _ in range(2):
-            sketch = matrix.T @ np.linalg.qr(matrix @ sketch)[0]
-        self.basis = np.linalg.qr(sketch)[0].astype(np.float32)
-        vectors = matrix @ self.basis
-        self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        rows = []
+        for _, a, b in parts:
+            used, times = np.unique(hashes[a:b], return_counts=True)
+            values = times * weights[weight_buckets(used)]
+            rows.append((np.searchsorted(self.vocabulary, used), (values / np.linalg.norm(values)).astype(np.float32)))
+        matrix = context.parallelize(rows, min(context.defaultParallelism, len(rows) // RANK + 1)).cache()
+        shape = len(rows), len(self.vocabulary)
+        rank = min(RANK, *shape)
+        while True:
+            self.basis = leading_directions(matrix, shape, rank, seed)
+            vectors = np.array([values @ self.basis[columns] for columns, values in rows])
+            kept = np.linalg.norm(vectors, axis=1, keepdims=True)
+            if rank == min(shape) or kept.min() >= LEAST_KEPT:
+                break
+            rank = min(2 * rank, *shape)
+        matrix.unpersist()
+        # By the square, so that a copy of a passage has cosine 1 whatever part of it the directions keep.
+        self.vectors = vectors / np.maximum(kept, 1e-3) ** 2
         self.filter = np.zeros(1 << 22, bool)
         self.filter[(self.vocabulary >> np.uint64(42)).astype(np.int64)] = True
 
@@ -120,8 +164,9 @@ class LatentIndex:
         # Words that the benchmark lacks add nothing to a cosine, so most passages need no projection.
         near = np.flatnonzero(shared[end] - shared[start] >= 0.8 * LEAST_COSINE**2 * (energy[end] - energy[start]))
         found: dict[tuple[int, int], tuple[float, float]] = {}
-        for at in range(0, len(near), 512):
-            chosen = near[at : at + 512]
+        at_once = max(1, 512 * RANK // self.basis.shape[1])
+        for at in range(0, len(near), at_once):
+            chosen = near[at : at + at_once]
             lengths = end[chosen] - start[chosen]
             members = np.repeat(start[chosen] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
             owners = np.repeat(np.arange(len(chosen)), lengths)[column[members] >= 0]
@@ -131,7 +176,7 @@ class LatentIndex:
                 heads = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
                 vectors[owners[heads]] = np.add.reduceat(weights[members, None] * self.basis[column[members]], heads, axis=0)
             norms = np.sqrt(energy[end[chosen]] - energy[start[chosen]])
-            cosines = vectors @ self.vectors.T / np.maximum(norms, 1e-9)[:, None]
+            cosines = np.minimum(vectors @ self.vectors.T / np.maximum(norms, 1e-9)[:, None], 1)
             for k, part in np.argwhere(cosines >= LEAST_COSINE):
                 row, item = int(rows[chosen[k]]), int(self.items[part])
                 whole = self.texts[item]
@@ -163,8 +208,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     weights = np.log((total + 1) / (seen + 1)).astype(np.float32) ** 2 + np.float32(0.01)
     rows = benchmark.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.col("item_id").cast("bigint"), "text").toLocalIterator()
     result = docs.sparkSession.createDataFrame([], schema)
-    while items := [tuple(r) for r in islice(rows, ITEMS_AT_ONCE)]:
-        index = docs.sparkSession.sparkContext.broadcast(LatentIndex(items, weights))
+    context = docs.sparkSession.sparkContext
+    for items in item_blocks(map(tuple, rows)):
+        index = context.broadcast(LatentIndex(context, items, weights))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, "text"):

@@ -204,3 +204,12 @@ def test_leaks_in_paraphrase(spark, docs):
     found = decontamination.find_leaks(spark.createDataFrame(rows, "id bigint, text string"), benchmark)
     assert {(r.id, r.item_id) for r in found.collect()} == {(1, 3), (4, 7)}
     assert decontamination.find_leaks(docs.limit(0), benchmark).isEmpty()
+
+
+def test_short_items_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(12)
+    items = [(k, " ".join(words(rng, 16, "abcdefghijklmnopqrst"))) for k in range(2500)]
+    rows = [(k, " ".join(words(rng, 50) + [items[k][1]] + words(rng, 50))) for k in range(0, 2500, 50)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "id bigint, text string"), benchmark)
+    assert {(r.id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in rows}
