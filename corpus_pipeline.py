@@ -17,8 +17,12 @@ from salesmart.sources.storage import RunFolder
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """`docs` with `id`, a number of each row, so that rows which share a doc_id or have none stay apart."""
-    return docs.withColumn("id", F.monotonically_increasing_id())
+    """`docs` with `id`, a number of each row, so that rows which share a doc_id or have none stay apart.
+
+    The rows are stored with their numbers: these depend on how Spark splits
+    the input, so jobs that each made them anew could disagree.
+    """
+    return RunFolder(docs.sparkSession, "pipeline-rows")(docs.withColumn("id", F.monotonically_increasing_id()), "numbered")
 
 
 def drop_rejected(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -199,7 +199,8 @@ def remove_repeats(docs: DataFrame, store: RunFolder) -> DataFrame:
     ids follow each other in the order they are read, rows without one come
     first.
     """
-    rows = docs.select(F.col("id").cast("bigint").alias("id"), "text").withColumn("row", F.monotonically_increasing_id())
+    # Stored, because the numbers depend on how Spark splits the input and several jobs refer to them.
+    rows = store(docs.select(F.col("id").cast("bigint").alias("id"), "text").withColumn("row", F.monotonically_increasing_id()), "rows")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesmart.llm import decontamination, licences, near_duplicates, packing, personal_data, quality, repeats, sharding, toxicity, warc
 from salesmart.llm.suffix_groups import suffix_array
 from salesmart.sources.storage import RunFolder
@@ -213,3 +214,39 @@ def test_short_items_of_a_large_benchmark_are_found(spark):
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     found = decontamination.find_leaks(spark.createDataFrame(rows, "id bigint, text string"), benchmark)
     assert {(r.id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in rows}
+
+
+@pytest.fixture
+def resplit(spark, tmp_path):
+    """Rows in several files, and a function after which Spark splits files in another way."""
+    rng = random.Random(13)
+    passage = " ".join(words(rng, 60))
+    rows = [(k, " ".join(words(rng, 20)) + (passage if k % 5 == 0 else "")) for k in range(80)]
+    spark.createDataFrame(rows, "id bigint, text string").repartitionByRange(8, "id").write.parquet(f"{tmp_path}/docs")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield spark.read.parquet(f"{tmp_path}/docs"), lambda: spark.conf.set(size, "1k")
+    spark.conf.set(size, before)
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_row_numbers_outlast_another_split(resplit):
+    docs, split = resplit
+    rows = corpus_pipeline.numbered(docs.withColumnRenamed("id", "doc_id"))
+    before = {tuple(r) for r in rows.select("id", "doc_id").collect()}
+    split()
+    assert {tuple(r) for r in rows.select("id", "doc_id").collect()} == before
+
+
+def test_repeats_are_cut_from_their_own_rows_after_another_split(spark, resplit):
+    docs, split = resplit
+
+    class Splitting(RunFolder):
+        def __call__(self, df, name):
+            stored = super().__call__(df, name)
+            split()
+            return stored
+
+    found = repeats.remove_repeats(docs, Splitting(spark, "test")).where("n_removed > 0").collect()
+    assert {r.id for r in found} == set(range(5, 80, 5))
