@@ -1,10 +1,10 @@
 """Removal of personal data and of the words that give it away.
 
 Addresses and numbers are found by their form.  Other words can reveal a person
-just as well, so the corpus is asked how strongly each word near an address or
-number points to it: the information that the word gives about the entity,
-relative to all information there is.  Words above one threshold are
-generalised, words above a higher one removed.
+just as well, so the corpus is asked how strongly each word of a text with an
+address or number points to it: the information that the word gives about the
+entity, relative to all information there is.  Words above one threshold are
+generalised, words above a higher one removed, in whatever text they stand.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ GENERALISE_FROM = 0.7
 REMOVE_FROM = 0.9
 CONTEXT_CHARS = 60
 LEAST_CONTEXTS = 3
-"""Different surroundings in which a word must stand near an entity to count as evidence."""
+"""Different surroundings of an entity with which a word must occur to count as evidence."""
 
 TERM = r"\p{L}{4,}"
 SPAN = "struct<start:int,kind_no:int,end:int,kind:string,value:string>"
@@ -61,7 +61,7 @@ KINDS = (
 )
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """Every match of a pattern as (start, end, value), in characters from 0, the end exclusive."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     steps = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda f, b: F.struct(f.alias("f"), F.char_length(b).alias("b")))
@@ -95,54 +95,80 @@ def find_entities(text: Column) -> Column:
     return F.when(signs, spans).otherwise(F.expr(f"cast(array() as array<{SPAN}>)"))
 
 
-def _context_terms(found: DataFrame) -> DataFrame:
-    """Words near each entity: `text_key`, `entity`, `term`, `start`, `end` and `around`, a key of the surroundings."""
-    near = (
-        found.where(F.size("near") > 0).dropDuplicates(["text_key"])
-        .select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
-    )
+def _context_terms(near: DataFrame) -> DataFrame:
+    """Words next to each entity: `text_key`, `entity`, `around` and `term`."""
     sides = near.select(
-        "text_key", "entity", F.xxhash64("left", "right").alias("around"),
+        "text_key", "entity", "around",
         F.explode(F.array(
-            F.struct(F.col("left").alias("text"), F.col("left_start").alias("at"), (F.col("left_start") > 0).alias("cut_head"), F.lit(False).alias("cut_tail")),
-            F.struct(F.col("right").alias("text"), F.col("right_start").alias("at"), F.lit(False).alias("cut_head"), (F.char_length("right") == CONTEXT_CHARS).alias("cut_tail")),
+            F.struct(F.col("left").alias("text"), (F.col("left_start") > 0).alias("cut_head"), F.lit(False).alias("cut_tail")),
+            F.struct(F.col("right").alias("text"), F.lit(False).alias("cut_head"), (F.char_length("right") == CONTEXT_CHARS).alias("cut_tail")),
         )).alias("side"),
     )
     words = sides.select("text_key", "entity", "around", "side", F.explode(located(F.col("side.text"), TERM)).alias("w"))
     whole = ~(F.col("side.cut_head") & (F.col("w.start") == 0)) & ~(
         F.col("side.cut_tail") & (F.col("w.end") == F.char_length("side.text"))
     )
-    return words.where(whole).select(
-        "text_key", "entity", "around", F.lower("w.value").alias("term"),
-        (F.col("side.at") + F.col("w.start")).alias("start"), (F.col("side.at") + F.col("w.end")).alias("end"),
-    )
+    return words.where(whole).select("text_key", "entity", "around", F.lower("w.value").alias("term"))
+
 
+def _terms(text: Column) -> Column:
+    """Different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
-def _disclosing(texts: DataFrame, found: DataFrame, terms: DataFrame, store: RunFolder) -> DataFrame | None:
-    """Terms that reveal an entity: `entity`, `term` and `disclosure`, 1 if the term occurs with nothing else."""
+
+def _disclosing(texts: DataFrame, found: DataFrame, store: RunFolder) -> DataFrame | None:
+    """Terms that reveal an entity: `term` and `disclosure`, 1 if the term occurs with nothing else.
+
+    `texts` has every different text once, so copies of a text count as one.
+    """
+    near = found.where(F.size("near") > 0).select("text_key", F.explode("near").alias("n")).select("text_key", "n.*").distinct()
+    near = store(near.withColumn("around", F.xxhash64("left", "right")), "near")
+    often = near.groupBy("entity").agg(F.countDistinct("around").alias("n")).where(F.col("n") >= LEAST_CONTEXTS).select("entity")
+    near_often = store(near.join(often, "entity"), "near_often")
+    # One surrounding for each text, else an entity that a single text repeats would claim all its words.
+    entities = near_often.groupBy("text_key", "entity").agg(F.min("around").alias("around"))
+    inside = (
+        entities.groupBy("text_key").agg(F.collect_list(F.struct("entity", "around")).alias("e")).join(texts, "text_key")
+        .select("text_key", F.explode("e").alias("e"), _terms(F.col("text")).alias("terms"))
+        .select("text_key", "e.entity", "e.around", F.explode("terms").alias("term"))
+    )
     pairs = store(
-        terms.groupBy("entity", "term").agg(F.countDistinct("around").alias("contexts"), F.countDistinct("text_key").alias("both"))
+        inside.union(_context_terms(near_often)).groupBy("entity", "term")
+        .agg(F.countDistinct("around").alias("contexts"), F.countDistinct("text_key").alias("both"))
         .where(F.col("contexts") >= LEAST_CONTEXTS),
         "pairs",
     )
     if pairs.isEmpty():
         return None
-    wanted = pairs.select("term").distinct()
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    with_term = words.groupBy("term").agg(F.count("*").alias("with_term")).join(wanted, "term")
-    entities = found.where(F.size("near") > 0).select("text_key", F.explode("near.entity").alias("entity"))
-    with_entity = entities.groupBy("entity").agg(F.countDistinct("text_key").alias("with_entity"))
+    with_term = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    with_entity = entities.groupBy("entity").agg(F.count("*").alias("with_entity"))
     total = texts.count()
     gained = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
     whole = F.log2(F.lit(total) / F.col("with_entity"))
     return store(
-        pairs.join(with_term, "term").join(with_entity, "entity")
-        .select("entity", "term", F.when(whole > 0, F.least(gained / whole, F.lit(1.0))).otherwise(0.0).alias("disclosure"))
-        .where(F.col("disclosure") >= GENERALISE_FROM),
+        pairs.join(with_entity, "entity").join(with_term, "term")
+        .select("term", F.when(whole > 0, F.least(gained / whole, F.lit(1.0))).otherwise(0.0).alias("disclosure"))
+        .where(F.col("disclosure") >= GENERALISE_FROM).groupBy("term").agg(F.max("disclosure").alias("disclosure")),
         "disclosing",
     )
 
 
+def _marked(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Every place of a disclosing term in every text: `text_key` and `words`, an array of spans."""
+    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
+    hits = (
+        texts.select("text_key", F.explode(spellings).alias("spelling")).withColumn("term", F.lower("spelling")).join(revealing, "term")
+        .groupBy("text_key").agg(F.collect_list(F.struct("spelling", "disclosure")).alias("hits"))
+    )
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("hits.spelling", "|"), F.lit(r")(?!\p{L})"))
+    secret = F.map_from_entries(F.transform("hits", lambda h: F.struct(h["spelling"], h["disclosure"] >= REMOVE_FROM)))
+    places = hits.join(texts, "text_key").select("text_key", secret.alias("secret"), located(F.col("text"), pattern).alias("places"))
+    return places.select("text_key", F.transform("places", lambda w: F.struct(
+        w["start"].alias("start"), F.lit(len(KINDS)).alias("kind_no"), w["end"].alias("end"),
+        F.when(F.col("secret")[w["value"]], "secret").otherwise("term").alias("kind"), F.lower(w["value"]).alias("value"),
+    )).cast(f"array<{SPAN}>").alias("words"))
+
+
 def find_personal_data(docs: DataFrame, store: RunFolder) -> DataFrame:
     """Spans of personal data and of disclosing words in every document.
 
@@ -160,18 +186,11 @@ def find_personal_data(docs: DataFrame, store: RunFolder) -> DataFrame:
         s["end"].alias("right_start"), F.substring("text", s["end"] + 1, F.lit(CONTEXT_CHARS)).alias("right"),
     ))
     found = store(read.select("id", F.sha2("text", 256).alias("text_key"), "base", near.alias("near")), "found")
-    terms = _context_terms(found)
-    revealing = _disclosing(docs.select(text.alias("text")), found, terms, store)
+    texts = store(docs.select(F.sha2(text, 256).alias("text_key"), text.alias("text")).distinct(), "texts")
+    revealing = _disclosing(texts, found, store)
     if revealing is None:
         return found.select("id", "text_key", "base", F.col("base").alias("spans"))
-    marked = store(
-        terms.join(revealing, ["entity", "term"]).groupBy("text_key", "start", "end", "term").agg(F.max("disclosure").alias("disclosure"))
-        .groupBy("text_key").agg(F.collect_list(F.struct(
-            "start", F.lit(len(KINDS)).alias("kind_no"), "end",
-            F.when(F.col("disclosure") >= REMOVE_FROM, "secret").otherwise("term").alias("kind"), F.col("term").alias("value"),
-        ).cast(SPAN)).alias("words")),
-        "marked",
-    )
+    marked = store(_marked(texts, revealing), "marked")
     free = F.filter(F.coalesce("words", F.expr(f"cast(array() as array<{SPAN}>)")), lambda w: ~F.exists(
         F.col("base"), lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
     return found.join(marked, "text_key", "left").select("id", "text_key", "base", F.array_sort(F.concat("base", free)).alias("spans"))

@@ -250,3 +250,15 @@ def test_repeats_are_cut_from_their_own_rows_after_another_split(spark, resplit)
 
     found = repeats.remove_repeats(docs, Splitting(spark, "test")).where("n_removed > 0").collect()
     assert {r.id for r in found} == set(range(5, 80, 5))
+
+
+def test_words_that_give_an_address_away_go_from_every_text(spark):
+    rng = random.Random(14)
+    far = lambda: " ".join(words(rng, 40))
+    rows = [(k, f"Rumpelstein {far()} wrote from rs@castle.org {far()}") for k in range(5)]
+    rows += [(5 + k, rows[0][1]) for k in range(200)]
+    rows += [(300, f"{far()} wrote RUMPELSTEIN {far()} Rumpelstein")] + [(301 + k, f"someone wrote {far()}") for k in range(2000)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "id bigint, text string"), RunFolder(spark, "test"))
+    spans = {r.id: [(s.start, s.end) for s in r.spans if s.value == "rumpelstein"] for r in found.collect()}
+    for k, text in rows:
+        assert spans[k] == [m.span() for m in re.finditer("rumpelstein", text, re.I)]
