@@ -35,10 +35,41 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+
+{0}Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+{1}Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+_BSD_NAMES = """
+{2}Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd(title: str, text: str) -> list[str]:
+    """The text with numbered and with plain conditions, each with and without its title."""
+    return [head + text.format(*marks) for head in ("", title + "\n\n") for marks in (("1. ", "2. ", "3. "), ("", "", ""))]
+
+
 KNOWN = {
     "MIT": [_MIT, "MIT License\n\n" + _MIT, "Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"],
     "ISC": [_ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER, "SPDX-License-Identifier: ISC"],
     "0BSD": [_ISC_GRANT + _ISC_DISCLAIMER, "SPDX-License-Identifier: 0BSD"],
+    "BSD-2-Clause": [*_bsd("BSD 2-Clause License", _BSD_GRANT + _BSD_DISCLAIMER), "SPDX-License-Identifier: BSD-2-Clause"],
+    "BSD-3-Clause": [*_bsd("BSD 3-Clause License", _BSD_GRANT + _BSD_NAMES + _BSD_DISCLAIMER), "SPDX-License-Identifier: BSD-3-Clause"],
+    "MPL-2.0": ["SPDX-License-Identifier: MPL-2.0"],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Released under the Apache License, Version 2.0.",
@@ -52,3 +83,24 @@ KNOWN = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0.", "SPDX-License-Identifier: CC-BY-4.0"],
 }
+
+DIGESTS = {
+    "Apache-2.0": [
+        "75acde0fb516a7ba4597dfc23680cf78281f7fae7f3b74a78e06ef83c1c375c6",
+        "f9138026e58bdb767e6c6e974637ff9aacbaedf2695e30fef144e5d7d84448ff",
+        "6fb8411669deea22294b6190fad00b8e39899d0b7b6c5cf97a3b15b47e129c38",
+        "1503ed7ce6c2188ed269646562607a76b5c74bff588f36b20862ee3af525f3ea",
+    ],
+    "GPL-3.0": [
+        "a8cd54d6683aa630f0b8d05d56184ad91dc486756da2df61c94d3e4e8d5ecb68",
+        "ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636",
+        "092a7f3b82e6c22949b46388bca99e725b6e756f1c2b1e3f575447fbd44b6191",
+        "7d478223d8fcde6480339b8bbaadacf6b93d7007d04a13fbd30f71a80fd981a0",
+        "d9de3adc6f88fd297c319c8e5efae6a00c1606770b4d22bd8fdc95a7071b5251",
+        "c5dfddbc99d5359297177162fc4dba244c813c2b1d105bae18b52b8c9eca813e",
+    ],
+    "MPL-2.0": [
+        "f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a",
+    ],
+}
+"""SHA-256 of the canonical form of long licence texts: with and without their appendix, as published and on one line."""

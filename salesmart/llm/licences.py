@@ -10,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.licence_texts import KNOWN, SPELLINGS
+from salesmart.llm.licence_texts import DIGESTS, KNOWN, SPELLINGS
 
-COPYRIGHT_LINE = r"(?im)^[\x20\t/*#;-]*(copyright|\(c\)|©|all rights reserved).*$"
+COPYRIGHT_LINE = (
+    r"(?im)(?:^[\x20\t/*#;-]*|(?<=licen[cs]e)[\x20\t]+)"
+    r"(?:copyright(?!\s+(?:holders?|owners?|notices?|statements?|licen[cs]es?|laws?|permissions?|treaty|on|or|and)\b)"
+    r"|\(c\)(?!\s+(?:you|under)\b)|©|all rights reserved)"
+    r".*?(?=permission is hereby granted|permission to use|redistribution and use|$)"
+)
+"""Whose copyright it is, up to the end of the line or the grant; not sentences of a licence that a line break cuts there."""
+SIGNS = r"(?i)licen[cs]e|permission|redistribution"
+"""One of these stands in every known text."""
 
 
 def canonical(text: Column) -> Column:
@@ -27,7 +35,8 @@ def canonical(text: Column) -> Column:
 def known_digests(docs: DataFrame) -> DataFrame:
     """`licence` and `digest` of the known texts: a fixed list, so it may be sent to every task."""
     known = docs.sparkSession.createDataFrame([(name, text) for name, texts in KNOWN.items() for text in texts], "licence string, text string")
-    return known.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
+    digests = docs.sparkSession.createDataFrame([(name, d) for name, found in DIGESTS.items() for d in found], "licence string, digest string")
+    return known.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).union(digests).distinct()
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -38,11 +47,9 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     -1.  Null, empty and unlicensed documents give no rows; repeated rows are
     reported each.
     """
-    longest = 2 * max(len(text) for texts in KNOWN.values() for text in texts if "\n" not in text)
     whole = F.struct(F.lit(-1).alias("line"), F.col("text").alias("part"))
     lines = F.transform(F.split("text", "\n", -1), lambda part, line: F.struct(line.alias("line"), part.alias("part")))
-    # A longer line cannot be a notice, whatever its punctuation and spacing.
-    short = F.filter(lines, lambda x: F.length(F.trim(x["part"])).between(3, longest))
-    parts = docs.select("id", F.inline(F.concat(F.array(whole), short))).where(F.col("part").isNotNull())
+    signed = F.filter(F.concat(F.array(whole), lines), lambda x: x["part"].rlike(SIGNS))
+    parts = docs.where(F.col("text").rlike(SIGNS)).select("id", F.inline(signed))
     found = parts.withColumn("digest", F.sha2(canonical(F.col("part")), 256)).join(F.broadcast(known_digests(docs)), "digest")
     return found.select("id", "licence", F.when(F.col("line") < 0, "text").otherwise("line").alias("scope"), "line")

@@ -262,3 +262,22 @@ def test_words_that_give_an_address_away_go_from_every_text(spark):
     spans = {r.id: [(s.start, s.end) for s in r.spans if s.value == "rumpelstein"] for r in found.collect()}
     for k, text in rows:
         assert spans[k] == [m.span() for m in re.finditer("rumpelstein", text, re.I)]
+
+
+def test_whole_licences_on_one_line_and_long_ones(spark):
+    notice = "Copyright (c) 2020 Somebody"
+    one_line = {name: " ".join(licences.KNOWN[name][0].split()) for name in ("MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause")}
+    rows = [(name, f"Some text\n{notice} {text}\nmore") for name, text in one_line.items()]
+    found = licences.scan_licences(spark.createDataFrame(rows, "id string, text string")).collect()
+    assert sorted((r.id, r.licence, r.line) for r in found) == sorted((name, name, 1) for name in one_line)
+
+
+@pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="needs the system's licence texts")
+def test_long_licence_texts(spark):
+    rows = []
+    for name, file in (("Apache-2.0", "Apache-2.0"), ("GPL-3.0", "GPL-3"), ("MPL-2.0", "MPL-2.0")):
+        with open(f"/usr/share/common-licenses/{file}") as f:
+            text = f.read()
+        rows += [(name, text), (name, "Some text\n" + " ".join(text.split()))]
+    found = licences.scan_licences(spark.createDataFrame(rows, "id string, text string")).collect()
+    assert sorted((r.id, r.licence, r.scope) for r in found) == sorted((name, name, s) for name in dict(rows) for s in ("line", "text"))
