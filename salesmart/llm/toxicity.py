@@ -1,15 +1,16 @@
 """Toxicity of texts from the spelling of their words.
 
-A word is the bag of the character n-grams in its first letters, which carry
-its meaning more than its ending does.  Their vectors are averaged and go
-through a linear softmax with the classes clean and toxic; vectors and softmax
-are trained together.  Unseen forms and misspellings share n-grams with known
-ones and so share their vectors.  A text is clean only if all its words are,
-so its score does not fade with its length.
+A word is the bag of all its character n-grams.  Their vectors are averaged over
+a few neighbouring words and go through a linear softmax with the classes clean
+and toxic; vectors and softmax are trained together.  Unseen forms, compounds
+and misspellings share n-grams with known words and so share their vectors.
+These windows cover the whole text, and the most toxic one decides, so a score
+does not fade with the length of the text.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,21 +22,23 @@ from pyspark.sql import functions as F
 from salesmart.llm.words import lower_ascii, split_words, text_blocks
 
 GRAM_SIZES = (3, 5, 7)
-STEM_BYTES = 8
+WINDOW_WORDS = 3
 BUCKETS_LOG2 = 17
 DIMENSIONS = 4
-START_SLOPE = 12.0
 START_BIAS = 15.0
+START_SPREAD = 6.0
+"""Distance of the classes' mean logits in the first guess."""
 MAX_ROWS_PER_CLASS = 2000
 """Labelled rows of either class that a model is fitted on, at most."""
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def gram_ranges(text: pa.Array) -> tuple[object, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
     """Words of a text column, and for each n-gram size the bucket at every byte with the range of each word.
 
-    A word's n-grams lie in its first bytes and include the space on either side of it.
+    A word's n-grams include the space on either side of it.
     """
     empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
     padded = pc.binary_join_element_wise(pc.fill_null(text.cast(pa.large_string()), ""), empty, space)
@@ -50,11 +53,20 @@ def gram_ranges(text: pa.Array) -> tuple[object, Iterator[tuple[np.ndarray, np.n
                 hashes = hashes[:-1] * _STEP + data[done:]
                 done += 1
             buckets = ((hashes ^ (hashes >> np.uint64(29))) * _STEP >> np.uint64(64 - BUCKETS_LOG2)).astype(np.int64)
-            yield buckets, words.start, np.maximum(np.minimum(words.end + 2, words.start + STEM_BYTES) + 1 - size, words.start)
+            yield buckets, words.start, np.maximum(words.end + 3 - size, words.start)
 
     return words, sizes()
 
 
+def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last word (exclusive) of every window of rows whose words start at `first`, and each row's first window."""
+    lengths = np.diff(first)
+    counts = np.where(lengths > 0, np.maximum(lengths - WINDOW_WORDS + 1, 1), 0)
+    heads = np.cumsum(counts) - counts
+    start = np.arange(counts.sum()) + np.repeat(first[:-1] - heads, counts)
+    return start, np.minimum(start + WINDOW_WORDS, np.repeat(first[1:], counts)), heads
+
+
 class WordModel:
     """Average of n-gram vectors and a linear softmax over two classes."""
 
@@ -64,8 +76,11 @@ class WordModel:
         self.weights = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
         self.bias = np.array([START_BIAS / 2, -START_BIAS / 2], np.float32)
 
-    def fit(self, texts: list[list[str]], toxic: np.ndarray, epochs: int = 5, batch: int = 64, rate: float = 0.02) -> None:
-        """Train on documents given as their distinct words, in steps scaled by past gradients."""
+    def fit(self, texts: list[list[str]], toxic: np.ndarray, epochs: int = 15, batch: int = 64, rate: float = 0.02) -> None:
+        """Train on documents given as their words in order, in steps scaled by past gradients.
+
+        A document teaches through its most toxic window.
+        """
         words = sorted({w for t in texts for w in t})
         if not words or not toxic.any() or toxic.all():
             return
@@ -87,24 +102,20 @@ class WordModel:
         past = [np.full(x.shape, 1e-2, np.float32) for x in (self.vectors, self.weights, self.bias)]
         for _ in range(epochs):
             shuffled = rng.permutation([k for k, d in enumerate(docs) if len(d)])
+            worst = self._worst_windows(grams, starts, counts, docs)[0]
             for at in range(0, len(shuffled), batch):
                 chosen = shuffled[at : at + batch]
-                lengths = np.array([len(docs[k]) for k in chosen])
-                used, where = np.unique(np.concatenate([docs[k] for k in chosen]), return_inverse=True)
+                used = np.concatenate([worst[k] for k in chosen])
                 n = counts[used]
                 own = grams[np.repeat(starts[used] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-                hidden = np.add.reduceat(self.vectors[own], np.cumsum(n) - n, axis=0) / n[:, None]
+                sizes = np.array([counts[worst[k]].sum() for k in chosen])
+                hidden = np.add.reduceat(self.vectors[own], np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
                 logits = hidden @ self.weights + self.bias
                 chance = 1 / (1 + np.exp(np.clip(logits[:, 0] - logits[:, 1], -30, 30)))
-                clean = np.add.reduceat(np.log1p(-np.minimum(chance, 1 - 1e-6))[where], np.cumsum(lengths) - lengths)
-                # Derivative of the log loss by each word's logit, over all documents that hold the word.
-                whole = -np.expm1(np.minimum(clean, -1e-6))
-                pull = np.where(toxic[chosen], -np.minimum((1 - whole) / whole, 50), 1) * balance[chosen]
-                slope = np.bincount(where, weights=np.repeat(pull, lengths), minlength=len(used)) * chance
+                slope = (chance - toxic[chosen]) * balance[chosen]
                 slopes = np.stack([-slope, slope], axis=1).astype(np.float32)
-                to_hidden = slopes @ self.weights.T / n[:, None]
+                spread = np.repeat(slopes @ self.weights.T / sizes[:, None], sizes, axis=0)
                 buckets, inverse = np.unique(own, return_inverse=True)
-                spread = np.repeat(to_hidden, n, axis=0)
                 change = np.stack(
                     [np.bincount(inverse, weights=spread[:, d], minlength=len(buckets)) for d in range(DIMENSIONS)], axis=1
                 ).astype(np.float32)
@@ -114,17 +125,39 @@ class WordModel:
                     total += step**2
                     value -= 0.2 * rate * step / np.sqrt(total)
 
+    def _worst_windows(self, grams, starts, counts, docs) -> tuple[list[np.ndarray], np.ndarray]:
+        """Words of the most toxic window of each document, and its logit without the bias."""
+        table = (self.vectors @ (self.weights[:, 1] - self.weights[:, 0])).astype(np.float64)
+        sums = np.add.reduceat(table[grams], starts)
+        found, logits = [], np.full(len(docs), -np.inf)
+        for k, words in enumerate(docs):
+            first, last, _ = windows(np.array([0, len(words)]))
+            total, count = (np.concatenate([[0], np.cumsum(x[words])]) for x in (sums, counts))
+            means = (total[last] - total[first]) / (count[last] - count[first])
+            best = int(np.argmax(means)) if len(means) else 0
+            found.append(words[best : best + WINDOW_WORDS])
+            logits[k] = means[best] if len(means) else -np.inf
+        return found, logits
+
     def _start(self, grams, starts, counts, docs, toxic) -> None:
         """First guess: lay the vectors along one direction by how much likelier their n-gram is in toxic texts."""
         seen = np.zeros((2, 1 << BUCKETS_LOG2))
         for words, label in zip(docs, toxic):
+            words = np.unique(words)
             n = counts[words]
             own = grams[np.repeat(starts[words] - np.cumsum(n) + n, n) + np.arange(n.sum())]
             seen[int(label), np.unique(own)] += 1
         shares = (seen + 1) / (np.array([[(~toxic).sum()], [toxic.sum()]]) + 2)
         self.vectors[:, 0] += np.where(seen.sum(axis=0) > 0, np.log(shares[1] / shares[0]), 0)
-        self.weights[0] = -START_SLOPE / 2, START_SLOPE / 2
-        self.bias[:] = START_BIAS / 2, -START_BIAS / 2
+        self.weights[0] = -0.5, 0.5
+        logits = self._worst_windows(grams, starts, counts, docs)[1]
+        filled = np.isfinite(logits)
+        if not (filled & toxic).any() or not (filled & ~toxic).any():
+            return
+        low, high = np.median(logits[filled & ~toxic]), np.median(logits[filled & toxic])
+        scale = START_SPREAD / max(high - low, 0.1)
+        self.weights *= scale
+        self.bias[:] = scale * (low + high) / 4, -scale * (low + high) / 4
 
     def scorer(self):
         """A function from a text column to the score of each row.
@@ -141,9 +174,13 @@ class WordModel:
                 sums = np.concatenate([[0.0], np.cumsum(table[buckets])])
                 total += sums[np.minimum(last, len(buckets))] - sums[np.minimum(first, len(buckets))]
                 count += last - first
-            chance = 1 / (1 + np.exp(np.clip(-(total / np.maximum(count, 1) + bias), -500, 500)))
-            clean = np.concatenate([[0.0], np.cumsum(np.log1p(-np.minimum(chance, 1 - 1e-12)))])
-            return np.clip(-np.expm1(clean[words.first[1:]] - clean[words.first[:-1]]), 0, 1)
+            first, last, heads = windows(words.first)
+            total, count = (np.concatenate([[0.0], np.cumsum(x)]) for x in (total, count))
+            logits = (total[last] - total[first]) / np.maximum(count[last] - count[first], 1) + bias
+            result, filled = np.zeros(len(text)), words.counts > 0
+            if filled.any():
+                result[filled] = 1 / (1 + np.exp(np.clip(-np.maximum.reduceat(logits, heads[filled]), -500, 500)))
+            return result
 
         return score
 
@@ -151,18 +188,19 @@ class WordModel:
 def fit_toxicity(labelled: DataFrame, most: int = MAX_ROWS_PER_CLASS) -> WordModel:
     """Fit a model on `id`, `text` and `toxic` (0 or 1), with at most `most` rows of either class.
 
-    The rows are those with the least hashes of their ids.  Only their distinct
-    words reach the driver.  Rows without text or label are left out; without
+    The rows are those with the least hashes of their ids; their texts go to the
+    driver.  Rows without text or label are left out; without
     rows of both classes the model keeps its first guess, which is clean.
     """
-    words = F.array_distinct(F.split(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), " "))
-    rows = []
+    texts, toxic, same = [], [], {}
     for label in (0, 1):
         part = labelled.where((F.col("toxic") == label) & F.col("text").isNotNull()).orderBy(F.xxhash64("id"), "id").limit(most)
-        rows += part.select(words.alias("words"), F.col("toxic")).collect()
+        for text in part.select("text").toArrow().column("text"):
+            # Equal words share one object, which keeps the memory near that of the distinct words.
+            texts.append([same.setdefault(w, w) for w in WORD.findall(text.as_py())])
+            toxic.append(label == 1)
     model = WordModel()
-    texts = [[w for w in r["words"] if w] for r in rows]
-    model.fit(texts, np.array([r["toxic"] == 1 for r in rows], bool))
+    model.fit(texts, np.array(toxic, bool))
     return model
 
 

@@ -281,3 +281,14 @@ def test_long_licence_texts(spark):
         rows += [(name, text), (name, "Some text\n" + " ".join(text.split()))]
     found = licences.scan_licences(spark.createDataFrame(rows, "id string, text string")).collect()
     assert sorted((r.id, r.licence, r.scope) for r in found) == sorted((name, name, s) for name in dict(rows) for s in ("line", "text"))
+
+
+def test_toxicity_reads_whole_words_and_long_texts():
+    rng = random.Random(15)
+    texts = [words(rng, 30) + (["grobnak"] if k % 3 == 0 else []) for k in range(300)]
+    model = toxicity.WordModel()
+    model.fit(texts, np.arange(300) % 3 == 0)
+    score = model.scorer()
+    long = words(rng, 5000)
+    assert (score(pa.array(["all fine " + w for w in ("abcdefgh-grobnak", "abcdefgh/grobnak")])) > 0.3).all()
+    assert score(pa.array([" ".join(long)]))[0] < 0.3 < score(pa.array([" ".join(long[:2500] + ["grobnak"] + long[2500:])]))[0]
