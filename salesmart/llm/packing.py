@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 1024
 OPEN_SEQUENCES = 32
 END_ID = 0
 CACHED_PIECES = 1_000_000
-"""Stretches whose ids a worker remembers, about 200 bytes each."""
+"""Stretches whose ids a task remembers, about 200 bytes each."""
 BLOCK_BYTES = 1 << 22
 """Text encoded at once; the more, the fewer stretches are looked up again."""
 _PART_SHIFT = 40
@@ -109,7 +109,7 @@ class PieceEncoder:
 
 @cache
 def shared_encoder(path: str) -> PieceEncoder:
-    """One encoder for all tasks of a worker, which so share what it remembers."""
+    """One encoder for all tasks of a worker, so that it reads the vocabulary once."""
     return PieceEncoder(path)
 
 
@@ -220,6 +220,8 @@ def pack_documents(
                 if len(ready) >= 1000:
                     yield rows(ready)
                     ready = []
+        # The worker outlives the task: what it keeps is missing to the tasks after it.
+        encode.known.clear()
         yield rows(ready + packer.finish())
 
     return docs.select(docs["id"].cast("bigint").alias("id"), "text").mapInArrow(pack, PIECE_SCHEMA)
