@@ -42,7 +42,7 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     part = F.crc32(F.col("id").cast("string")) % 4
     docs = documents(spark, source_dir)
     labels = read(spark, source_dir, "labels").select(F.col("doc_id").alias("id"), "toxic")
-    model = toxicity.fit_toxicity(docs.join(labels.where(part != 2), "id"))
+    model = toxicity.fit_toxicity(docs, labels.where(part != 2))
     return toxicity.score_toxicity(docs, model).select(
         F.col("id").alias("doc_id"), F.coalesce(part == 2, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),

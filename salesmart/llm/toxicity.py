@@ -30,6 +30,8 @@ START_SPREAD = 6.0
 """Distance of the classes' mean logits in the first guess."""
 MAX_ROWS_PER_CLASS = 2000
 """Labelled rows of either class that a model is fitted on, at most."""
+MAX_TRAINING_CHARS = 50_000
+"""Longest text that a model is fitted on; with the rows above, this bounds what the driver holds."""
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -185,22 +187,27 @@ class WordModel:
         return score
 
 
-def fit_toxicity(labelled: DataFrame, most: int = MAX_ROWS_PER_CLASS) -> WordModel:
-    """Fit a model on `id`, `text` and `toxic` (0 or 1), with at most `most` rows of either class.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_ROWS_PER_CLASS, longest: int = MAX_TRAINING_CHARS) -> WordModel:
+    """Fit a model on the texts of `docs` (`id`, `text`) that `labels` (`id`, `toxic`: 0 or 1) marks.
 
-    The rows are those with the least hashes of their ids; their texts go to the
-    driver.  Rows without text or label are left out; without
-    rows of both classes the model keeps its first guess, which is clean.
+    Of either class, the `most` labelled ids with the least hashes are chosen
+    from the labels alone; only their texts are looked up and go to the driver.
+    Chosen rows without text, or with more than `longest` characters, teach
+    nothing; without texts of both classes the model keeps its first guess,
+    which is clean.
     """
-    texts, toxic, same = [], [], {}
-    for label in (0, 1):
-        part = labelled.where((F.col("toxic") == label) & F.col("text").isNotNull()).orderBy(F.xxhash64("id"), "id").limit(most)
-        for text in part.select("text").toArrow().column("text"):
-            # Equal words share one object, which keeps the memory near that of the distinct words.
-            texts.append([same.setdefault(w, w) for w in WORD.findall(text.as_py())])
-            toxic.append(label == 1)
+    classes = [
+        labels.where((F.col("toxic") == label) & F.col("id").isNotNull()).select("id", "toxic").orderBy(F.xxhash64("id"), "id").limit(most)
+        for label in (0, 1)
+    ]
+    chosen = F.broadcast(classes[0].unionByName(classes[1]))
+    sample = docs.where(F.char_length("text") <= longest).join(chosen, "id").orderBy("toxic", F.xxhash64("id"), "id")
+    found = sample.select("text", "toxic").toArrow()
+    # Equal words share one object, which keeps the memory near that of the distinct words.
+    same: dict[str, str] = {}
+    texts = [[same.setdefault(w, w) for w in WORD.findall(text.as_py())] for text in found.column("text")]
     model = WordModel()
-    model.fit(texts, np.array(toxic, bool))
+    model.fit(texts, found.column("toxic").to_numpy().astype(bool))
     return model
 
 

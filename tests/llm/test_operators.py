@@ -292,3 +292,15 @@ def test_toxicity_reads_whole_words_and_long_texts():
     long = words(rng, 5000)
     assert (score(pa.array(["all fine " + w for w in ("abcdefgh-grobnak", "abcdefgh/grobnak")])) > 0.3).all()
     assert score(pa.array([" ".join(long)]))[0] < 0.3 < score(pa.array([" ".join(long[:2500] + ["grobnak"] + long[2500:])]))[0]
+
+
+def test_toxicity_learns_from_the_labelled_texts_only(spark):
+    rng = random.Random(16)
+    rows = [(k, " ".join(words(rng, 30) + (["grobnak"] if k % 3 == 0 else []))) for k in range(300)]
+    docs = spark.createDataFrame([*rows, (None, "x"), (900, None), (901, "y " * 60_000)], "id bigint, text string")
+    labels = spark.createDataFrame([*((k, int(k % 3 == 0)) for k in range(0, 300, 2)), (900, 1), (901, 1), (None, 1), (7, None)], "id bigint, toxic int")
+    scores = {r.id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    assert all((scores[k] > 0.3) == (k % 3 == 0) for k in range(300)) and scores[900] == 0
+    untaught = toxicity.fit_toxicity(docs, labels.limit(0))
+    assert toxicity.score_toxicity(docs, untaught).where("score > 0.3").isEmpty()
+    assert toxicity.score_toxicity(docs.limit(0), untaught).isEmpty()
