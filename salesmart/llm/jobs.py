@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    decontamination, licences, near_duplicates, packing, personal_data, quality, repeats, sharding, toxicity, warc,
+    decontamination, licences, near_duplicates, packing, personal_data, quality, repeats, sharding, toxicity, vector_codes, warc,
 )
 from salesmart.sources.storage import RunFolder
 
@@ -113,3 +114,17 @@ def remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes of each document that repeat earlier text, and a digest of the rest."""
     cleaned = repeats.remove_repeats(documents(spark, source_dir), RunFolder(spark, "repeats"))
     return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encode_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-byte code of each embedding with its error, the error of all embeddings with its label, and a digest of the codebooks."""
+    store = RunFolder(spark, "vector-codes")
+    vectors = read(spark, source_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    coded, books = vector_codes.encode_vectors(vectors, store)
+    coded = store(coded, "codes")
+    # Stored, so that Spark can split a label that most embeddings have.
+    by_label = store(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "labels")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
