@@ -18,6 +18,8 @@ from salesmart.sources.storage import RunFolder
 MOST_SHARE = 0.1
 """Words in a larger share of the documents are too common; an inverse document frequency of 2.3."""
 LEAST_DOCUMENTS = 2
+MOST_BROADCAST = 4_000_000
+"""Words of a lexicon that every task can hold, about 100 MB; larger ones are joined by a shuffle."""
 SUBSETS = 32
 """Lexicon subsets of each size."""
 ENOUGH = 8
@@ -52,10 +54,11 @@ def fingerprints(docs: DataFrame, words: DataFrame) -> DataFrame:
     any words by none; both equal only their like.  Rows that agree in id and
     words give one row.
     """
-    every = docs.select("id", F.xxhash64(F.array_sort("terms")).alias("whole"), "terms")
-    known = every.select("id", "whole", F.explode("terms").alias("term")).join(words, "term")
-    rows = known.select("id", "whole", "term").unionByName(every.select("id", "whole", F.lit(None).cast("bigint").alias("term")))
-    held = rows.groupBy("id", "whole").agg(F.array_sort(F.collect_set("term")).alias("held"))
+    if words.count() <= MOST_BROADCAST:
+        words = F.broadcast(words)
+    each = docs.select("id", F.xxhash64(F.array_sort("terms")).alias("whole"), F.explode_outer("terms").alias("term"))
+    marked = each.join(words.withColumn("known", F.lit(True)), "term", "left")
+    held = marked.groupBy("id", "whole").agg(F.array_sort(F.collect_set(F.when(F.col("known"), F.col("term")))).alias("held"))
     return held.select("id", subset_hashes(F.col("held"), F.col("whole")).alias("fingerprint"))
 
 

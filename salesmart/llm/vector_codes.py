@@ -140,7 +140,7 @@ def encode_vectors(
             for block, x, code, distance in read(batches):
                 places = update(x, code, distance, now)
                 for part in range(parts):
-                    at = code[:, part] + part * size
+                    at = code[:, part].astype(np.int64) + part * size
                     np.add.at(total, at, np.column_stack([places[:, part], np.ones(len(x), np.int64)]))
                 n, kind = len(x), [block.column(c).type for c in ("id", "label")]
                 yield pa.RecordBatch.from_arrays(

@@ -23,15 +23,17 @@ def lloyd(x, parts, entries, rounds):
                 books[p][k] = cut[code[:, p] == k, p].sum(axis=0) // (code[:, p] == k).sum()
 
 
-@pytest.mark.parametrize("step", [1 / 1024, 1 / 4, 5e3], ids=["fine", "many ties", "large numbers"])
-def test_codes_equal_full_scans(spark, step):
+@pytest.mark.parametrize(
+    "step, entries", [(1 / 1024, 16), (1 / 4, 16), (5e3, 16), (1 / 1024, 256)], ids=["fine", "many ties", "large numbers", "largest codebook"]
+)
+def test_codes_equal_full_scans(spark, step, entries):
     rng = np.random.default_rng(1)
     x = np.floor(rng.normal(0, 3, (400, 8))) * step
     rows = [(k, v.tolist(), k % 3 or None, "clash") for k, v in enumerate(x)]
     odd = [(-1, None, 1, ""), (-2, [1.0, None] * 4, 1, ""), (-3, [float("nan")] * 8, 1, ""), (-4, [float("-inf")] * 8, 1, "")]
     docs = spark.createDataFrame(rows + odd, SCHEMA).repartition(5)
-    coded, books = vector_codes.encode_vectors(docs, RunFolder(spark, "test"), entries=16)
-    code, error, expected = lloyd(np.floor(x * 1024).astype(np.int64), 4, 16, vector_codes.ROUNDS)
+    coded, books = vector_codes.encode_vectors(docs, RunFolder(spark, "test"), entries=entries)
+    code, error, expected = lloyd(np.floor(x * 1024).astype(np.int64), 4, entries, vector_codes.ROUNDS)
     assert {r.id: (tuple(r.code), r.error, r.label) for r in coded.collect()} == {
         k: (tuple(code[k]), error[k], k % 3 or None) for k in range(400)
     }
