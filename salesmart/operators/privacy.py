@@ -8,9 +8,11 @@ that needs the real values (the IP lookup joins on the address).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.text import utrim
+
 PII = "pii"
 
 # Tagged columns per warehouse table.
@@ -38,3 +40,21 @@ def drop_pii(df: DataFrame, policy: dict[str, str]) -> DataFrame:
 
 def mask_table(df: DataFrame, table: str, grants: frozenset[str] | set[str] = frozenset()) -> DataFrame:
     return mask_columns(df, PII_POLICY.get(table, {}), grants)
+
+
+def account_digest(account: Column | str) -> Column:
+    """What is remembered of an erased account; white space around the id does not count, and a blank id has none."""
+    trimmed = utrim(account)
+    return F.when(trimmed != "", F.sha2(trimmed.cast("binary"), 256))
+
+
+def hide_accounts(lines: DataFrame, erased: DataFrame) -> DataFrame:
+    """NULL the account id, email and IP address of staged lines by erased accounts.
+
+    `erased` holds distinct values of `account_digest`.  The added column
+    `erased` marks the lines, those marked earlier included.
+    """
+    before = F.col("erased") if "erased" in lines.columns else F.lit(False)
+    marked = lines.join(erased.select("account_digest"), account_digest("user_id_db") == F.col("account_digest"), "left")
+    marked = marked.withColumn("erased", before | F.col("account_digest").isNotNull()).drop("account_digest")
+    return marked.withColumns({c: F.when(~F.col("erased"), F.col(c)) for c in ("user_id_db", "email_address", "ip_address")})

@@ -291,3 +291,24 @@ def quarantine_invalid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "event_id", "cart_index", "order_id", "product_id", F.explode("failed_rules").alias("reason")
     )
     return good, quarantined
+
+
+def fact_load_drift(stored: DataFrame, full: DataFrame) -> DataFrame:
+    """Rows of the fact on which a stored table and a full build disagree.
+
+    `drift` tells whether the stored side misses the row, has it in excess or
+    holds other values.
+    """
+    key, compared = ["order_id", "product_id"], ["order_timestamp", "order_qty", "sales_amount"]
+    side = lambda fact, name: fact.select(*key, F.struct(*compared).alias(name))
+    both = side(stored, "stored").join(side(full, "full"), key, "full")
+    drift = F.when(F.col("stored").isNull(), "missing").when(F.col("full").isNull(), "extra").when(~F.col("stored").eqNullSafe(F.col("full")), "changed")
+    return both.withColumn("drift", drift).where("drift is not null").select(
+        *key,
+        utc_date(F.when(F.col("full").isNull(), F.col("stored.order_timestamp")).otherwise(F.col("full.order_timestamp"))).alias("order_date"),
+        "drift",
+        F.col("stored.order_qty").alias("stored_qty"),
+        F.col("full.order_qty").alias("full_qty"),
+        F.col("stored.sales_amount").alias("stored_amount"),
+        F.col("full.sales_amount").alias("full_amount"),
+    )

@@ -1,15 +1,28 @@
-"""The full warehouse build: stage, write dimensions, facts and mart, then check."""
+"""The full warehouse build: stage, write dimensions, facts and mart, then check.
+
+A build into a folder that holds a warehouse refreshes it: everything but the
+fact is replaced, and the fact is merged by key.  Readers see the tables of the
+last finished build until the new ones are complete.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.dimensional import UNKNOWN_KEY
+from salesmart.operators.incremental import upsert_into
+from salesmart.operators.privacy import account_digest, hide_accounts
+from salesmart.plans.facts import FACT_KEY
+from salesmart.plans.loads import GRAIN, refresh_fact
 from salesmart.plans.quality_suite import run_quality_suite
 from salesmart.plans.warehouse import Warehouse
-from salesmart.sources.daytable import DayPartitionedTable
+from salesmart.sources.daytable import DayPartitionedTable, Snapshot
 from salesmart.sources.schemas import DIM_LOCATION
 from salesmart.sources.storage import check_contract, publish_view
 
@@ -31,30 +44,63 @@ STAGING_VIEWS = {
 }
 
 
+FACT = "fact_sales_order_detail"
+
+
 class StoredWarehouse:
-    """Paths of a warehouse written under one folder."""
+    """Tables of a warehouse written under one folder.
+
+    The fact is a versioned table.  Every other table lies in the folder of the
+    run that wrote it, and `_tables` names the folders that belong to a version
+    of the fact.  Publishing that version therefore switches readers to all new
+    tables at once; a run stopped before leaves the old ones in place.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        self._run = uuid.uuid4().hex[:16]
+        self._written: list[str] = []
 
     def fact_table(self) -> DayPartitionedTable:
-        return DayPartitionedTable(self.spark, self.path("fact_sales_order_detail"))
+        return DayPartitionedTable(self.spark, f"{self.root}/{FACT}")
+
+    def folders(self) -> dict[str, str]:
+        """The run folder of every published table but the fact."""
+        published = self.fact_table().published()
+        if published is None:
+            return {}
+        tables = self.spark.read.parquet(f"{self.root}/_tables").join(published, "attempt")
+        return {r.table: r.run for r in tables.groupBy("table").agg(F.max_by("run", "version").alias("run")).collect()}
 
     def read(self, table: str) -> DataFrame:
-        if table == "fact_sales_order_detail":
+        """A published table."""
+        if table == FACT:
             return self.fact_table().read().drop("order_date")
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(f"{self.root}/{self.folders()[table]}/{table}")
 
     def write(self, df: DataFrame, table: str) -> DataFrame:
-        df.write.mode("errorifexists").parquet(self.path(table))
-        return self.read(table)
-
-
-def build_warehouse(wh: Warehouse, out_dir: str, run_checks: bool = True) -> DataFrame:
+        """Store a new state of a table, which readers see after `publish`."""
+        path = f"{self.root}/{self._run}/{table}"
+        df.write.mode("errorifexists").parquet(path)
+        self._written.append(table)
+        return self.spark.read.parquet(path)
+
+    def publish(self, fact: Snapshot) -> None:
+        """Switch readers to the prepared version of the fact and to all tables this run has written."""
+        rows = [(fact.attempt, name, self._run) for name in self._written]
+        tables = self.spark.createDataFrame(rows, "attempt string, table string, run string")
+        tables.coalesce(1).write.mode("append").parquet(f"{self.root}/_tables")
+        self.fact_table().publish(fact)
+
+    def respect_erasures(self, wh: Warehouse) -> Warehouse:
+        """Keep the personal data of erased accounts out of what `wh` builds or loads."""
+        return wh.use(erased=self.read("erased_accounts")) if "erased_accounts" in self.folders() else wh
+
+
+def build_warehouse(
+    wh: Warehouse, out_dir: str, run_checks: bool = True, lookback: dt.timedelta = dt.timedelta(0)
+) -> DataFrame:
     """Build every table from the raw inputs into `out_dir` and return rows written per table.
 
     Staging relations are published as views; the staged lines, read by five
@@ -64,9 +110,13 @@ def build_warehouse(wh: Warehouse, out_dir: str, run_checks: bool = True) -> Dat
     contract is checked before it is written.  The fact is stored partitioned
     by UTC day and clustered by currency and product within each day.  The
     quality suite runs over the stored tables and its results are stored too.
+
+    Over a warehouse stored earlier, the fact is refreshed as `refresh_fact`
+    does with `lookback`; all else is replaced.
     """
     spark = wh.spark
     store = StoredWarehouse(spark, out_dir)
+    store.respect_erasures(wh)
     lines = store.write(wh.stg_order_lines, "stg_order_lines")
     wh.use(stg_order_lines=lines, core_lines=lines, dimension_lines=lines)
     for name in STAGING_VIEWS:
@@ -82,10 +132,9 @@ def build_warehouse(wh: Warehouse, out_dir: str, run_checks: bool = True) -> Dat
 
     stored["fact_exchange_rate"] = store.write(wh.fact_exchange_rate, "fact_exchange_rate")
     fact_table = store.fact_table()
-    fact_table.overwrite(wh.fact_sales_order_detail)
-    stored["fact_sales_order_detail"] = store.read("fact_sales_order_detail")
-    wh.use(fact_sales_order_detail=stored["fact_sales_order_detail"])
-    stored["mart_sales_report"] = store.write(wh.mart_sales_report, "mart_sales_report")
+    version = refresh_fact(wh, fact_table, lookback=lookback, publish=False)
+    stored[FACT] = fact_table.read(snapshot=version).drop("order_date")
+    stored["mart_sales_report"] = store.write(wh.mart_for(stored[FACT]), "mart_sales_report")
 
     checked = {
         **stored,
@@ -94,12 +143,48 @@ def build_warehouse(wh: Warehouse, out_dir: str, run_checks: bool = True) -> Dat
         "stg_store": wh.stg_store,
     }
     if run_checks:
-        run_quality_suite(checked).write.mode("errorifexists").parquet(store.path("quality_results"))
+        store.write(run_quality_suite(checked), "quality_results")
+    store.publish(version)
 
     order = ["stg_order_lines", "stg_products", "stg_dim_location", "stg_store", *DIMENSION_ORDER,
-             "fact_exchange_rate", "fact_sales_order_detail", "mart_sales_report"]
+             "fact_exchange_rate", FACT, "mart_sales_report"]
     counts = [
         checked[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in order
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def erase_customers(store: StoredWarehouse, accounts: Iterable[str]) -> None:
+    """Erase the personal data of some accounts from a stored warehouse; their sales stay in every total.
+
+    Staged lines of the accounts lose account id, email and IP address, the
+    customer dimension loses their versions, and fact rows with such a line get
+    the unknown customer and no IP address.  Only the days of these rows are
+    rewritten.  Digests of the accounts are stored, so that later builds, and
+    loads of a warehouse given to `respect_erasures`, keep the data out.  These
+    cannot locate the sales any more and count them under the unknown location.
+
+    Readers switch to the erased tables at once.  Files of earlier versions
+    still hold the data until the folder's retention removes them.
+    """
+    spark = store.spark
+    wanted = spark.createDataFrame([(a,) for a in accounts], "account string")
+    wanted = wanted.select(account_digest("account").alias("account_digest")).where("account_digest is not null")
+    earlier = [store.read("erased_accounts")] if "erased_accounts" in store.folders() else []
+    erased = store.write(reduce(DataFrame.unionByName, earlier, wanted).distinct().coalesce(1), "erased_accounts")
+
+    lines = store.write(hide_accounts(store.read("stg_order_lines"), erased), "stg_order_lines")
+    customers = store.read("dim_customer")
+    store.write(customers.join(erased, account_digest("customer_id") == erased["account_digest"], "left_anti"), "dim_customer")
+
+    table = store.fact_table()
+    shown = (F.col("customer_key") != UNKNOWN_KEY) | F.col("ip_address").isNotNull()
+    rows = table.read().drop(table.day_col).where(shown).join(erased_orders(lines), GRAIN, "left_semi")
+    hidden = rows.withColumns({"customer_key": F.lit(UNKNOWN_KEY).cast("bigint"), "ip_address": F.lit(None).cast("string")})
+    store.publish(upsert_into(table, hidden.select(table.snapshot().schema.fieldNames()), FACT_KEY, publish=False))
+
+
+def erased_orders(lines: DataFrame) -> DataFrame:
+    """Order and product of every fact row that an erased account has a line in."""
+    return lines.where("erased").select(*GRAIN).distinct()

@@ -47,17 +47,25 @@ def collapse_to_grain(lines: DataFrame) -> DataFrame:
     sum of quantity times price over lines having both.  Carried attributes are
     the earliest non-NULL value by (timestamp, event, cart position), so the
     choice is reproducible.  Partial aggregation runs before the shuffle.
+
+    With a column `erased`, one line of an erased account hides the customer
+    and the IP address of the whole row.
     """
     valid = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
     line_order = F.struct("order_timestamp", "event_id", "cart_index")
     carried = [F.min_by(c, F.when(F.col(c).isNotNull(), line_order)).alias(c) for c in CARRIED]
-    return valid.groupBy("order_id", "product_id").agg(
+    hides = "erased" in lines.columns
+    fact = valid.groupBy("order_id", "product_id").agg(
         F.min("order_timestamp").alias("order_timestamp"),
         F.sum("order_qty").alias("order_qty"),
         F.try_divide(F.sum("unit_price").cast("double"), F.count("unit_price")).alias("unit_price"),
         F.sum(F.col("order_qty") * F.col("unit_price")).cast(AMOUNT_TYPE).alias("sales_amount"),
         *carried,
+        *([F.bool_or("erased").alias("erased")] if hides else []),
     )
+    if hides:
+        fact = fact.withColumns({c: F.when(~F.col("erased"), F.col(c)) for c in ("user_id_db", "ip_address")}).drop("erased")
+    return fact
 
 
 FACT_KEY = ("fact_pk", "order_id", "product_id")

@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import approx as AP
 from salesmart.plans import audits as A
+from salesmart.plans import baskets as K
 from salesmart.plans import build as B
 from salesmart.plans import groups as G
 from salesmart.plans import insights as I
@@ -206,6 +208,33 @@ def revenue_by_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.revenue_by_domain(warehouse(spark, source_dir).fact_sales_order_detail)
 
 
+def revenue_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD revenue and orders per UTC hour of the order time."""
+    return R.revenue_by_hour_of_day(warehouse(spark, source_dir).mart_sales_report)
+
+
+def refund_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunds apart from sales, per currency and store."""
+    wh = warehouse(spark, source_dir)
+    return R.refund_report(wh.stg_order_lines, wh.sources.exchange_rates)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs that share orders, with their lift."""
+    return K.products_bought_together(warehouse(spark, source_dir).stg_order_lines, RunFolder(spark, "baskets"))
+
+
+def cart_conversion_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shoppers per product who put it in the cart, and who then ordered it."""
+    return K.cart_conversion_by_product(warehouse(spark, source_dir).sources.events)
+
+
+def report_stored_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard figures from the mart of a stored warehouse."""
+    stored, _ = _built(spark, source_dir)
+    return R.dashboard(stored.read("mart_sales_report"), RunFolder(spark, "dashboard"))
+
+
 def top_products(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k products with the highest USD revenue, unknown product left out."""
     return R.top_products(warehouse(spark, source_dir).mart_sales_report, k)
@@ -408,6 +437,17 @@ def mask_pii_columns(spark: SparkSession, source_dir: str, grants: frozenset[str
     return mask_table(fact, "fact_sales_order_detail", grants)
 
 
+def erase_customer_data(spark: SparkSession, source_dir: str, accounts: tuple[str, ...] = ("5000001",)) -> DataFrame:
+    """Erase accounts from a stored warehouse and return its sales fact, with the erased rows marked."""
+    stored, _ = _built(spark, source_dir)
+    B.erase_customers(stored, accounts)
+    erased = B.erased_orders(stored.read("stg_order_lines")).withColumn("erased", F.lit(True))
+    return stored.read(B.FACT).join(erased, ["order_id", "product_id"], "left").select(
+        "order_id", "product_id", "customer_key", "ip_address", "order_qty", "sales_amount",
+        F.coalesce("erased", F.lit(False)).alias("erased"),
+    )
+
+
 # approximate statistics -------------------------------------------------------
 
 

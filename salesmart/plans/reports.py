@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType
 from salesmart.functions.calendar import utc_date
 from salesmart.functions.text import url_host
 from salesmart.operators.dimensional import UNKNOWN_KEY
+from salesmart.operators.graph import Store
 
 LOCAL_TOTAL_TYPE = DecimalType(30, 2)
 
@@ -77,6 +78,67 @@ def revenue_by_weekday(mart: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_hour_of_day(mart: DataFrame) -> DataFrame:
+    """Revenue and orders per UTC hour, whatever the session's time zone."""
+    hour = F.floor(F.pmod(F.unix_seconds("order_timestamp"), F.lit(86400)) / 3600).cast("int")
+    return mart.groupBy(hour.alias("hour_of_day")).agg(_revenue(), _orders())
+
+
+def refund_report(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Sale and refund lines and amounts per currency and store; a refund has a negative quantity or price."""
+    refund = F.coalesce(F.col("order_qty") < 0, F.lit(False)) | F.coalesce(F.col("unit_price") < 0, F.lit(False))
+    amount = F.col("order_qty") * F.col("unit_price")
+    totals = (
+        lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("currency_code", "store_id")
+        .agg(
+            F.count_if(~refund).alias("sale_lines"),
+            F.count_if(refund).alias("refund_lines"),
+            F.sum(F.when(~refund, amount)).cast(LOCAL_TOTAL_TYPE).alias("sale_amount"),
+            F.sum(F.when(refund, amount)).cast(LOCAL_TOTAL_TYPE).alias("refund_amount"),
+        )
+    )
+    rate = F.broadcast(rates.select("currency_code", "rate_to_usd"))
+    usd = {f"{kind}_usd": F.col(f"{kind}_amount").cast("double") * F.col("rate_to_usd").cast("double") for kind in ("sale", "refund")}
+    return totals.join(rate, "currency_code", "left").withColumns(usd).drop("rate_to_usd")
+
+
+DASHBOARD_GROUPS = {
+    "revenue_by_currency": "currency_code",
+    "revenue_by_country": "country_name",
+    "revenue_by_day": "full_date",
+    "top_products": "product_id",
+    "total_orders": "order_id",
+}
+
+
+def dashboard(mart: DataFrame, store: Store, k: int = 10) -> DataFrame:
+    """All six dashboard figures, one row per figure and label, from one scan of the mart.
+
+    One aggregation over grouping sets sums the revenue in total and by each
+    label.  Grouping by order as well turns the distinct count of orders into a
+    count of rows.
+    """
+    labels = list(DASHBOARD_GROUPS.values())
+    grouped = mart.select(*labels, "sales_usd_price").groupingSets([[], *([c] for c in labels)], *labels)
+    # The grouping id has one bit for each label, which is 0 where the row is grouped by it.
+    every = (1 << len(labels)) - 1
+    figure = F.lit("total_revenue")
+    for place, name in enumerate(DASHBOARD_GROUPS):
+        figure = F.when(F.col("set") == every - (1 << (len(labels) - 1 - place)), name).otherwise(figure)
+    sums = store(
+        grouped.agg(F.grouping_id().alias("set"), F.sum("sales_usd_price").alias("value"))
+        .select(figure.alias("figure"), F.coalesce(*(F.col(c).cast("string") for c in labels)).alias("label"), "value"),
+        "dashboard_sums",
+    )
+    orders = sums.where("figure = 'total_orders'").agg(F.count("label").cast("double").alias("value"))
+    top = sums.where("figure = 'top_products' and label <> 'UNKNOWN'").orderBy(F.col("value").desc_nulls_last(), "label").limit(k)
+    return (
+        sums.where("figure not in ('total_orders', 'top_products')").unionByName(top)
+        .unionByName(orders.select(F.lit("total_orders").alias("figure"), F.lit(None).cast("string").alias("label"), "value"))
+    )
+
+
 def revenue_by_store(mart: DataFrame) -> DataFrame:
     return mart.groupBy("store_id").agg(_revenue(), _orders())
 

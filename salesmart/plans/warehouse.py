@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from salesmart.functions.money import DEFAULT_SHOP
 from salesmart.operators.dimensional import DEFAULT_ACTOR
 from salesmart.operators.history import DEFAULT_BUCKET_SECONDS
+from salesmart.operators.privacy import hide_accounts
 from salesmart.plans import dimensions as D
 from salesmart.plans import staging as S
 from salesmart.plans.facts import Dimensions, build_fact_sales
@@ -46,6 +47,8 @@ class Warehouse:
         self.bucket_seconds = bucket_seconds
         self._dimension_events = dimension_events
         self._materialize = materialize
+        self.erased: DataFrame | None = None
+        """Digests of accounts whose personal data stays out (see `operators.privacy`)."""
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return self._materialize(df, name) if self._materialize else df
@@ -54,20 +57,26 @@ class Warehouse:
 
     @cached_property
     def stg_order_lines(self) -> DataFrame:
-        return S.stage_order_lines(self.sources.events, self.sources.url_currency, self.shop)
+        return self._staged(self.sources.events)
+
+    def _staged(self, events: DataFrame) -> DataFrame:
+        lines = S.stage_order_lines(events, self.sources.url_currency, self.shop)
+        return lines if self.erased is None else hide_accounts(lines, self.erased)
+
+    def _core(self, lines: DataFrame) -> DataFrame:
+        return lines.select(*S.CORE_LINE_COLUMNS, *(["erased"] if "erased" in lines.columns else []))
 
     @cached_property
     def core_lines(self) -> DataFrame:
         """The staged-line columns the dimensions and the fact read, stored once when materializing."""
-        return self._keep(self.stg_order_lines.select(*S.CORE_LINE_COLUMNS), "core_lines")
+        return self._keep(self._core(self.stg_order_lines), "core_lines")
 
     @cached_property
     def dimension_lines(self) -> DataFrame:
         """Lines the dimensions are built from; all events unless told otherwise."""
         if self._dimension_events is None:
             return self.core_lines
-        lines = S.stage_order_lines(self._dimension_events, self.sources.url_currency, self.shop)
-        return self._keep(lines.select(*S.CORE_LINE_COLUMNS), "dimension_lines")
+        return self._keep(self._core(self._staged(self._dimension_events)), "dimension_lines")
 
     @cached_property
     def stg_products(self) -> DataFrame:

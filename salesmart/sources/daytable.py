@@ -133,6 +133,11 @@ class DayPartitionedTable:
         self._known = Snapshot(row.version, row.attempt, schema, days)
         return self._known
 
+    def published(self) -> DataFrame | None:
+        """`version` and `attempt` of every published version, or None without one."""
+        commits = self._read_meta("_commits", COMMITS)
+        return None if commits is None else commits.select("version", "attempt")
+
     def exists(self) -> bool:
         return self.snapshot() is not None
 
