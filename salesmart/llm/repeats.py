@@ -3,17 +3,20 @@
 A byte goes if any string of 100 bytes around it also starts earlier in the
 corpus.  Equal strings hold the same 32-byte stretch of least hash, so that
 hash brings all places of a string together: neighbouring strings with one
-least hash travel as one piece of text.  Where pieces share strings, a suffix
-array over the distinct shared parts puts equal strings next to each other and
-the earliest of them stays.
+least hash make a piece.  Pieces are compared by digest first, and all copies
+of a piece but the earliest go.  Text is only moved where different pieces have
+one least hash: a suffix array over the distinct shared parts then puts equal
+strings next to each other and the earliest of them stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,21 +29,25 @@ ANCHOR_BYTES = 32
 FILTER_BITS_LOG2 = 26
 """Size of the filter that keeps unrepeated pieces at home; 8 MB whatever the corpus."""
 CHUNK_BYTES = 1 << 20
+NO_ID = -(1 << 63)
+MOST_PIECES = 1000
+"""Different pieces with one least hash that are compared in one place; of more, the single strings are compared."""
 
 
 def pieces(text: pa.Array) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring 100-byte strings with one least hash.
 
-    Returns the hash, row, first start and last start of each run, and at how
-    many places its strings hold the hash; strings can only repeat within a
-    run that has several.
+    Returns the hash, row, first start and last start of each run, at how many
+    places its strings hold the hash (strings can only repeat within a run that
+    has several), and a digest of its text.
     """
     data, bounds = text_bytes(text)
     n, reach = len(data), REPEAT_BYTES - ANCHOR_BYTES + 1
     if n < REPEAT_BYTES:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64, np.int64, np.uint64))
     at = np.arange(n - ANCHOR_BYTES + 1)
-    least = stretch_hashes(hash_prefixes(data), at, at + ANCHOR_BYTES)
+    sums = hash_prefixes(data)
+    least = stretch_hashes(sums, at, at + ANCHOR_BYTES)
     at, width = at.astype(np.int32), 1
     while width < reach:
         step = min(width, reach - width)
@@ -63,7 +70,7 @@ def pieces(text: pa.Array) -> tuple[np.ndarray, ...]:
     moves = np.cumsum(np.append(0, place[1:] != place[:-1]))
     return (
         value[begin], rows[begin], starts[begin] - bounds[rows[begin]], starts[last] - bounds[rows[begin]],
-        moves[last] - moves[begin] + 1,
+        moves[last] - moves[begin] + 1, stretch_hashes(sums, starts[begin], starts[last] + REPEAT_BYTES),
     )
 
 
@@ -204,43 +211,91 @@ def remove_repeats(docs: DataFrame, store: RunFolder) -> DataFrame:
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
-            least, *_, places = pieces(block.column("text"))
+            least, _, _, _, places, _ = pieces(block.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(least, np.minimum(places, 2)).view(np.int64))], ["least"])
 
-    word = F.shiftrightunsigned("least", 64 - FILTER_BITS_LOG2 + 6)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(least, {64 - FILTER_BITS_LOG2}) & 63 as int))")
-    seen = (
-        rows.select("text").mapInArrow(hashes, "least bigint").groupBy("least").count().where("count > 1")
-        .groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    )
-    table = np.zeros(1 << (FILTER_BITS_LOG2 - 6), np.int64)
-    table[seen["word"].to_numpy()] = seen["bits"].to_numpy()
-    repeated = docs.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+    repeated = _filter(rows.select("text").mapInArrow(hashes, "least bigint").groupBy("least").count().where("count > 1"))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
-            data, bounds = text_bytes(block.column("text"))
-            least, row, first, last, _ = pieces(block.column("text"))
-            key = least >> np.uint64(64 - FILTER_BITS_LOG2)
-            hit = np.flatnonzero(repeated.value[(key >> np.uint64(6)).astype(np.int64)] >> (key & np.uint64(63)) & np.uint64(1))
-            begin, end = bounds[row[hit]] + first[hit], bounds[row[hit]] + last[hit] + REPEAT_BYTES
-            whole = data.tobytes()
+            least, row, first, last, places, digest = pieces(block.column("text"))
+            hit = np.flatnonzero(_holds(repeated.value, least))
             owner = pa.array(row[hit], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(least[hit].view(np.int64)), block.column("id").fill_null(-(1 << 63)).take(owner), block.column("row").take(owner),
-                    pa.array(first[hit]), pa.array([whole[a:b] for a, b in zip(begin, end)], pa.binary()),
-                ],
-                ["least", "id", "row", "start", "piece"],
+                [pa.array(least[hit].view(np.int64)), pa.array(digest[hit].view(np.int64)), block.column("id").fill_null(NO_ID).take(owner),
+                 block.column("row").take(owner), pa.array(first[hit], pa.int32()), pa.array(last[hit], pa.int32()), pa.array(places[hit] > 1)],
+                ["least", "digest", "id", "row", "start", "last", "several"],
+            )
+
+    place = F.struct("id", "row", "start")
+    schema = "least bigint, digest bigint, id bigint, row bigint, start int, last int, several boolean"
+    found = store(rows.mapInArrow(digests, schema), "pieces")
+    # Stored, so that Spark can split a piece that very many documents hold.
+    firsts = store(found.groupBy("least", "digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.bool_or("several").alias("several")), "firsts")
+    copies = found.join(firsts.where("copies > 1").select("least", "digest", "first"), ["least", "digest"]).where(place != F.col("first"))
+    cuts = [copies.select("row", F.col("start").cast("bigint").alias("start"), (F.col("last") + REPEAT_BYTES).cast("bigint").alias("end"))]
+
+    kinds = firsts.groupBy("least").agg(F.count(F.lit(1)).alias("kinds"), F.bool_or("several").alias("several"))
+    mixed, crowded = _filter(kinds.where("kinds > 1 or several")), _filter(kinds.where(F.col("kinds") > MOST_PIECES))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Text of the pieces to compare, once a block, and the hash of every string in crowded ones."""
+        for block in text_blocks(batches, "text"):
+            column = block.column("text")
+            data, bounds = text_bytes(column)
+            least, row, first, last, _, digest = pieces(column)
+            ids, numbers = (block.column(c).fill_null(NO_ID).to_numpy() for c in ("id", "row"))
+            hit, many = _holds(mixed.value, least), _holds(crowded.value, least)
+
+            alone = np.flatnonzero(hit & ~many)
+            alone = alone[np.lexsort((first[alone], numbers[row[alone]], ids[row[alone]], digest[alone]))]
+            alone = alone[np.append(True, digest[alone[1:]] != digest[alone[:-1]])[: len(alone)]]
+            whole, begin = data.tobytes(), bounds[row[alone]]
+            texts = [whole[a:b] for a, b in zip(begin + first[alone], begin + last[alone] + REPEAT_BYTES)]
+
+            many = np.flatnonzero(hit & many)
+            counts = last[many] - first[many] + 1
+            owner = np.repeat(many, counts)
+            start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + first[owner]
+            at = bounds[row[owner]] + start
+            strings = stretch_hashes(hash_prefixes(data), at, at + REPEAT_BYTES) if len(at) else np.zeros(0, np.uint64)
+
+            every = np.concatenate([alone, owner])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(least[every].view(np.int64)), pa.array(ids[row[every]]), pa.array(numbers[row[every]]),
+                 pa.array(np.concatenate([first[alone], start])), pa.array(texts + [None] * len(owner), pa.binary()),
+                 pa.array(np.concatenate([np.zeros(len(alone), np.int64), strings.view(np.int64)]))],
+                ["least", "id", "row", "start", "piece", "string"],
             )
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = store(
-        rows.mapInArrow(candidates, "least bigint, id bigint, row bigint, start bigint, piece binary")
-        .repartition(parts, "least").sortWithinPartitions("least").mapInArrow(_find, "row bigint, start bigint, end bigint")
-        .groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("cuts")),
-        "cuts",
+    texts = store(rows.mapInArrow(compared, "least bigint, id bigint, row bigint, start bigint, piece binary, string bigint"), "texts")
+    cuts.append(
+        texts.where("piece is not null").select("least", "id", "row", "start", "piece").repartition(parts, "least")
+        .sortWithinPartitions("least").mapInArrow(_find, "row bigint, start bigint, end bigint")
     )
-    return rows.join(cuts, "row", "left").select("id", "text", "cuts").mapInArrow(
+    strings = texts.where("piece is null").select("least", "string", "id", "row", "start")
+    earliest = store(strings.groupBy("least", "string").agg(F.min(place).alias("first")), "strings")
+    later = strings.join(earliest, ["least", "string"]).where(place != F.col("first"))
+    cuts.append(later.select("row", "start", (F.col("start") + REPEAT_BYTES).alias("end")))
+
+    by_row = store(reduce(DataFrame.unionByName, cuts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("cuts")), "cuts")
+    store.release("pieces", "firsts", "texts", "strings")
+    return rows.join(by_row, "row", "left").select("id", "text", "cuts").mapInArrow(
         _remove, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
+
+
+def _filter(least: DataFrame) -> Broadcast:
+    """A bitmap of the hashes in column `least`, for every worker; `_holds` can be true for others, too."""
+    word = F.shiftrightunsigned("least", 64 - FILTER_BITS_LOG2 + 6)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(least, {64 - FILTER_BITS_LOG2}) & 63 as int))")
+    seen = least.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << (FILTER_BITS_LOG2 - 6), np.int64)
+    table[seen["word"].to_numpy()] = seen["bits"].to_numpy()
+    return least.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+
+
+def _holds(table: np.ndarray, least: np.ndarray) -> np.ndarray:
+    key = least >> np.uint64(64 - FILTER_BITS_LOG2)
+    return (table[(key >> np.uint64(6)).astype(np.int64)] >> (key & np.uint64(63)) & np.uint64(1)).astype(bool)

@@ -78,7 +78,9 @@ def test_blocks_find_links_that_no_centre_has():
     assert near_duplicates.reaches(base, base[:85], 85) and not near_duplicates.reaches(base, base[:84], 85)
 
 
-def test_repeats(spark, docs, texts, nothing):
+@pytest.mark.parametrize("most", [repeats.MOST_PIECES, 1], ids=["few pieces", "crowded pieces"])
+def test_repeats(spark, docs, texts, nothing, monkeypatch, most):
+    monkeypatch.setattr(repeats, "MOST_PIECES", most)
     seen, expected = set(), []
     for i, text in sorted(texts, key=lambda r: (r[0] is not None, r[0] or 0)):
         data = (text or "").encode()
