@@ -57,9 +57,10 @@ class RunFolder:
     and a lost executor only costs the tasks of the stage it was running.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, compression: str = "snappy"):
         self.spark = spark
         self.path = new_run_dir(spark, name)
+        self.compression = compression
         self.written: set[str] = set()
 
     def table_path(self, name: str) -> str:
@@ -67,7 +68,7 @@ class RunFolder:
 
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
         path = self.table_path(name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=self.compression)
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
