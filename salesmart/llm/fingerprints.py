@@ -24,9 +24,11 @@ SUBSETS = 32
 """Lexicon subsets of each size."""
 ENOUGH = 8
 """Subsets of one size with words in either text that make a comparison."""
-SIZES = (32, 256, 2048)
-"""A subset of a size s holds one in s words."""
-TERM = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]]+"
+THINNED = (0, 3, 6)
+"""A subset holds one in 32 words of the lexicon, or of an eighth or a 64th of it: three sizes."""
+ALONE = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+"""Thai, Japanese and Chinese characters: scripts without spaces between words."""
+TERM = rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{ALONE}]]]+|[{ALONE}]"
 """A run of letters and digits, or one character of a script without spaces."""
 
 
@@ -56,25 +58,35 @@ def fingerprints(docs: DataFrame, words: DataFrame) -> DataFrame:
     """
     if words.count() <= MOST_BROADCAST:
         words = F.broadcast(words)
-    each = docs.select("id", F.xxhash64(F.array_sort("terms")).alias("whole"), F.explode_outer("terms").alias("term"))
+    # In a step of its own: beside the explode, Spark would hash all words again for each of them.
+    every = docs.select("id", F.xxhash64(F.sort_array("terms")).alias("whole"), "terms")
+    each = every.select("id", "whole", F.explode_outer("terms").alias("term"))
     marked = each.join(words.withColumn("known", F.lit(True)), "term", "left")
-    held = marked.groupBy("id", "whole").agg(F.array_sort(F.collect_set(F.when(F.col("known"), F.col("term")))).alias("held"))
+    held = marked.groupBy("id", "whole").agg(F.sort_array(F.collect_set(F.when(F.col("known"), F.col("term")))).alias("held"))
     return held.select("id", subset_hashes(F.col("held"), F.col("whole")).alias("fingerprint"))
 
 
+def divided(groups: Column, shift: int, bits: int) -> Column:
+    """Each of some arrays of hashes cut into 2**bits arrays, by the bits of the hashes from `shift` on."""
+    digit = lambda term: F.shiftrightunsigned(term, shift).bitwiseAND(F.lit((1 << bits) - 1))
+    digits = F.sequence(F.lit(0), F.lit((1 << bits) - 1))
+    return F.flatten(F.transform(groups, lambda group: F.transform(digits, lambda d: F.filter(group, lambda term: digit(term) == d))))
+
+
 def subset_hashes(held: Column, whole: Column) -> Column:
     """16-bit hashes of the sorted hashes `held`: of all, then of those in each subset, null where there are none.
 
-    Without any, `whole` stands for the text.
+    Without any, `whole` stands for the text.  The bits of a word's hash decide
+    to which subsets it belongs, anew for each size.
     """
     short = lambda value: F.shiftrightunsigned(value, 48).cast("int")
     slots = F.array(short(F.when(F.size(held) > 0, F.xxhash64(held)).otherwise(whole)))
-    for level, size in enumerate(SIZES):
-        place = lambda term, level=level, size=size: F.pmod(F.shiftrightunsigned(term, 12 * level), F.lit(size))
-        here = F.filter(held, lambda term: place(term) < SUBSETS)
-        members = lambda subset: F.filter(here, lambda term: place(term) == subset)
-        hashes = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda subset: F.when(F.size(members(subset)) > 0, short(F.xxhash64(members(subset)))))
-        slots = F.concat(slots, hashes)
+    for level, thinned in enumerate(THINNED):
+        here = F.filter(held, lambda term: F.shiftrightunsigned(term, 20 * level + 5).bitwiseAND(F.lit((1 << thinned) - 1)) == 0) if thinned else held
+        subsets = F.array(here)
+        for shift, bits in ((0, 2), (2, 2), (4, 1)):  # in steps, so that a word is not tested for all subsets
+            subsets = divided(subsets, 20 * level + shift, bits)
+        slots = F.concat(slots, F.transform(subsets, lambda subset: F.when(F.size(subset) > 0, short(F.xxhash64(subset)))))
     return slots
 
 
@@ -91,7 +103,7 @@ def likeness(one: Column, other: Column) -> Column:
     """
     pairs = F.arrays_zip(one.alias("a"), other.alias("b"))
     share = F.lit(None).cast("double")
-    for level in reversed(range(len(SIZES) + 1)):
+    for level in reversed(range(len(THINNED) + 1)):
         part = F.slice(pairs, 2 + (level - 1) * SUBSETS, SUBSETS) if level else pairs
         either = F.filter(part, lambda p: p["a"].isNotNull() | p["b"].isNotNull())
         equal = F.filter(part, lambda p: p["a"] == p["b"])
