@@ -112,7 +112,7 @@ def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes of each document that repeat earlier text, and a digest of the rest."""
-    cleaned = repeats.remove_repeats(documents(spark, source_dir), RunFolder(spark, "repeats"))
+    cleaned = repeats.remove_repeats(documents(spark, source_dir), RunFolder(spark, "repeats", compression="zstd"))
     return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

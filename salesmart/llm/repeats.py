@@ -231,12 +231,15 @@ def remove_repeats(docs: DataFrame, store: RunFolder) -> DataFrame:
     schema = "least bigint, digest bigint, id bigint, row bigint, start int, last int, several boolean"
     found = store(rows.mapInArrow(digests, schema), "pieces")
     # Stored, so that Spark can split a piece that very many documents hold.
-    firsts = store(found.groupBy("least", "digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.bool_or("several").alias("several")), "firsts")
+    each = found.groupBy("least", "digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.bool_or("several").alias("several"))
+    firsts = store(each.withColumn("first", F.when(F.col("copies") > 1, F.col("first"))), "firsts")
     copies = found.join(firsts.where("copies > 1").select("least", "digest", "first"), ["least", "digest"]).where(place != F.col("first"))
-    cuts = [copies.select("row", F.col("start").cast("bigint").alias("start"), (F.col("last") + REPEAT_BYTES).cast("bigint").alias("end"))]
+    whole = copies.select("row", F.col("start").cast("bigint").alias("start"), (F.col("last") + REPEAT_BYTES).cast("bigint").alias("end"))
+    cuts = [store(whole, "copies")]
 
     kinds = firsts.groupBy("least").agg(F.count(F.lit(1)).alias("kinds"), F.bool_or("several").alias("several"))
     mixed, crowded = _filter(kinds.where("kinds > 1 or several")), _filter(kinds.where(F.col("kinds") > MOST_PIECES))
+    store.release("pieces", "firsts")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Text of the pieces to compare, once a block, and the hash of every string in crowded ones."""
@@ -280,7 +283,7 @@ def remove_repeats(docs: DataFrame, store: RunFolder) -> DataFrame:
     cuts.append(later.select("row", "start", (F.col("start") + REPEAT_BYTES).alias("end")))
 
     by_row = store(reduce(DataFrame.unionByName, cuts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("cuts")), "cuts")
-    store.release("pieces", "firsts", "texts", "strings")
+    store.release("copies", "texts", "strings")
     return rows.join(by_row, "row", "left").select("id", "text", "cuts").mapInArrow(
         _remove, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
