@@ -4,6 +4,9 @@ Every stage takes the documents its predecessor kept, with the columns of the
 raw table, and the last one returns the pieces of the packed sequences.  `run`
 stores each stage's result in the shared folder and reads it back, so a lost
 executor never costs more than the stage at hand.
+
+A stage keeps working tables in the shared folder, on which its result is
+built.  The next stage deletes them when it starts: store the result first.
 """
 
 from __future__ import annotations
@@ -16,31 +19,49 @@ from salesmart.llm.jobs import tokenizer_path
 from salesmart.sources.storage import RunFolder
 
 
+_working: list[RunFolder] = []
+
+
+def working(spark: SparkSession, name: str) -> RunFolder:
+    """Folder for the working tables of the stage that runs now."""
+    _working.append(RunFolder(spark, name, compression="zstd"))
+    return _working[-1]
+
+
+def start_stage() -> None:
+    """Delete the working tables of the stages before."""
+    while _working:
+        _working.pop().release()
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """`docs` with `id`, a number of each row, so that rows which share a doc_id or have none stay apart.
 
     The rows are stored with their numbers: these depend on how Spark splits
     the input, so jobs that each made them anew could disagree.
     """
-    return RunFolder(docs.sparkSession, "pipeline-rows")(docs.withColumn("id", F.monotonically_increasing_id()), "numbered")
+    return working(docs.sparkSession, "pipeline-rows")(docs.withColumn("id", F.monotonically_increasing_id()), "numbered")
 
 
 def drop_rejected(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality rules judge sound."""
+    start_stage()
     rows = numbered(docs)
-    judged = quality.judge_quality(rows, RunFolder(spark, "pipeline-quality"))
+    judged = quality.judge_quality(rows, working(spark, "pipeline-quality"))
     return rows.join(judged.where("kept").select("id"), "id", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose word shingles are similar by 0.8 or more."""
+    start_stage()
     rows = numbered(docs)
-    groups = near_duplicates.similar_classes(rows, RunFolder(spark, "pipeline-near-duplicates"), percent=80)
+    groups = near_duplicates.similar_classes(rows, working(spark, "pipeline-near-duplicates"), percent=80)
     return rows.join(groups.where("id = component_id").select("id"), "id", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
+    start_stage()
     rows = numbered(docs)
     leaks = decontamination.find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return rows.join(leaks.select("id").distinct(), "id", "left_anti").select(docs.columns)
@@ -48,8 +69,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and count the characters anew."""
+    start_stage()
     rows = numbered(docs)
-    found = personal_data.find_personal_data(rows, RunFolder(spark, "pipeline-personal-data"))
+    found = personal_data.find_personal_data(rows, working(spark, "pipeline-personal-data"))
     found = found.where(F.size("spans") > 0).select("id", "spans")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(personal_data.masked(F.col("text"), F.col("spans")))
     masked = rows.join(found, "id", "left").withColumn("text", text)
@@ -60,6 +82,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces of training sequences."""
+    start_stage()
     return packing.pack_documents(docs.withColumn("id", F.col("doc_id")), tokenizer_path()).withColumnRenamed("id", "doc_id")
 
 
