@@ -62,7 +62,9 @@ def fingerprints(docs: DataFrame, words: DataFrame) -> DataFrame:
     every = docs.select("id", F.xxhash64(F.sort_array("terms")).alias("whole"), "terms")
     each = every.select("id", "whole", F.explode_outer("terms").alias("term"))
     marked = each.join(words.withColumn("known", F.lit(True)), "term", "left")
-    held = marked.groupBy("id", "whole").agg(F.sort_array(F.collect_set(F.when(F.col("known"), F.col("term")))).alias("held"))
+    # Half of a hash tells the words of one text apart, and half as much is shuffled.
+    half = F.shiftright("term", 32).cast("int")
+    held = marked.groupBy("id", "whole").agg(F.sort_array(F.collect_set(F.when(F.col("known"), half))).alias("held"))
     return held.select("id", subset_hashes(F.col("held"), F.col("whole")).alias("fingerprint"))
 
 
@@ -74,25 +76,27 @@ def divided(groups: Column, shift: int, bits: int) -> Column:
 
 
 def subset_hashes(held: Column, whole: Column) -> Column:
-    """16-bit hashes of the sorted hashes `held`: of all, then of those in each subset, null where there are none.
+    """16-bit hashes of the sorted 32-bit hashes `held`: of all, then of those in each subset, null where there are none.
 
     Without any, `whole` stands for the text.  The bits of a word's hash decide
-    to which subsets it belongs, anew for each size.
+    to which subsets it belongs, other ones for each size.
     """
-    short = lambda value: F.shiftrightunsigned(value, 48).cast("int")
+    short = lambda value: F.shiftright(value, 48).cast("short")
     slots = F.array(short(F.when(F.size(held) > 0, F.xxhash64(held)).otherwise(whole)))
-    for level, thinned in enumerate(THINNED):
-        here = F.filter(held, lambda term: F.shiftrightunsigned(term, 20 * level + 5).bitwiseAND(F.lit((1 << thinned) - 1)) == 0) if thinned else held
+    bit = 0
+    for thinned in THINNED:
+        here = F.filter(held, lambda term: F.shiftrightunsigned(term, bit + 5).bitwiseAND(F.lit((1 << thinned) - 1)) == 0) if thinned else held
         subsets = F.array(here)
         for shift, bits in ((0, 2), (2, 2), (4, 1)):  # in steps, so that a word is not tested for all subsets
-            subsets = divided(subsets, 20 * level + shift, bits)
+            subsets = divided(subsets, bit + shift, bits)
         slots = F.concat(slots, F.transform(subsets, lambda subset: F.when(F.size(subset) > 0, short(F.xxhash64(subset)))))
+        bit += 5 + thinned
     return slots
 
 
 def as_text(fingerprint: Column) -> Column:
     """Four hex digits for each hash of a fingerprint, dashes for none."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.coalesce(F.lower(F.lpad(F.hex(h), 4, "0")), F.lit("----"))), "")
+    return F.array_join(F.transform(fingerprint, lambda h: F.coalesce(F.lower(F.lpad(F.hex(h.cast("int").bitwiseAND(F.lit(0xFFFF))), 4, "0")), F.lit("----"))), "")
 
 
 def likeness(one: Column, other: Column) -> Column:
