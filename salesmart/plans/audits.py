@@ -312,3 +312,26 @@ def fact_load_drift(stored: DataFrame, full: DataFrame) -> DataFrame:
         F.col("stored.sales_amount").alias("stored_amount"),
         F.col("full.sales_amount").alias("full_amount"),
     )
+
+
+def prices_against_catalog(lines: DataFrame, products: DataFrame, rates: DataFrame, factor: float = 3.0) -> DataFrame:
+    """How far prices paid lie from catalog prices, per currency code and symbol.
+
+    A symbol or price format that is read wrongly shows as a ratio far from 1.
+    Lines are counted by product and price first, so the exact median looks at
+    the different prices in the shop, not at every sale.
+    """
+    price = F.col("price")
+    usable = price.isNotNull() & ~F.isnan(price) & (price > 0) & (price < float("inf"))
+    catalog = products.where(usable).groupBy("product_id").agg(F.min("price").alias("catalog_price"))
+    paid = lines.where("unit_price > 0").groupBy("currency_code", "product_currency", "product_id", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    known = rates.where("rate_to_usd > 0").select("currency_code", "rate_to_usd")
+    ratio = F.col("unit_price").cast("double") * F.col("rate_to_usd").cast("double") / F.col("catalog_price")
+    compared = paid.join(F.broadcast(known), "currency_code").join(catalog, "product_id").withColumn("ratio", ratio)
+    lines_where = lambda far: F.sum(F.when(far, F.col("n")).otherwise(0))
+    return compared.groupBy("currency_code", "product_currency").agg(
+        F.sum("n").alias("line_count"),
+        F.percentile("ratio", 0.5, F.col("n")).alias("median_ratio"),
+        lines_where(F.col("ratio") < 1 / factor).alias("low_lines"),
+        lines_where(F.col("ratio") > factor).alias("high_lines"),
+    )

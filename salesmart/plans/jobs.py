@@ -22,6 +22,7 @@ from salesmart.plans import insights as I
 from salesmart.plans import quality_suite as Q
 from salesmart.plans import reports as R
 from salesmart.plans import staging as S
+from salesmart.plans import visits as V
 from salesmart.operators.privacy import mask_table
 from salesmart.plans.facts import ip_lookup
 from salesmart.plans.warehouse import Warehouse
@@ -510,3 +511,22 @@ def forecast_daily_revenue(spark: SparkSession, source_dir: str, horizon: int =
 def detect_quantity_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose quantity is far above what is typical for the product and store."""
     return I.detect_quantity_outliers(warehouse(spark, source_dir).fact_sales_order_detail)
+
+
+def build_fact_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Storefront visits from all tracked events, written in full."""
+    prepare_session(spark)
+    visits = V.fact_visits(RawSources.from_dir(spark, source_dir).events, RunFolder(spark, "visits"))
+    return _written(spark, visits, "fact_visits")
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each week's new customers who order again in later weeks."""
+    prepare_session(spark)
+    return V.customer_cohort_retention(RawSources.from_dir(spark, source_dir).events)
+
+
+def audit_prices_against_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prices paid against catalog prices, per currency code and symbol."""
+    wh = warehouse(spark, source_dir)
+    return A.prices_against_catalog(wh.stg_order_lines, S.stage_products(wh.sources.products), wh.sources.exchange_rates)
