@@ -11,6 +11,7 @@ ones to a power of two, which is none.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -66,7 +67,8 @@ class PieceEncoder:
 
     Byte-level vocabularies never join letters, digits and signs with each
     other, nor any of them with white space after it, so a text may be cut
-    there and the parts encoded alone.
+    there and the parts encoded alone.  The vocabulary's own signs, such as
+    the end of a text, have one id each wherever they are written out.
     """
 
     def __init__(self, path: str):
@@ -74,7 +76,8 @@ class PieceEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        signs = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.signs = re.compile(b"|".join(re.escape(s.encode()) for s in sorted(signs, key=len, reverse=True))) if signs else None
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, parts: list[bytes]) -> list[bytes]:
@@ -87,10 +90,19 @@ class PieceEncoder:
             known[part] = np.array(encoding.ids, "<u4").tobytes()
         return [known[p] for p in parts]
 
+    def _sign_starts(self, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """`starts` with a stretch of its own for each sign of the vocabulary."""
+        found = [m.span() for m in self.signs.finditer(memoryview(data))] if self.signs and len(data) else []
+        for begin, end in found:
+            if np.searchsorted(bounds, begin, side="right") == np.searchsorted(bounds, end, side="left"):  # within one row
+                starts = starts[(starts <= begin) | (starts >= end)]
+                starts = np.union1d(starts, [begin, end] if end < len(data) else [begin])
+        return starts
+
     def __call__(self, text: pa.Array) -> list[np.ndarray]:
         """Ids of each row as little-endian unsigned 32-bit integers, with the end id; null counts as empty."""
         data, bounds = text_bytes(text)
-        starts = stretch_starts(data, bounds)
+        starts = self._sign_starts(data, bounds, stretch_starts(data, bounds))
         offsets = np.append(starts, len(data)).astype(np.int64)
         parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         distinct = parts.dictionary_encode()

@@ -27,6 +27,8 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+USUAL_WORDS = 2000
+"""Up to this length, a fifth of the words of a text should differ."""
 
 
 def _repeated(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,12 +110,14 @@ def votes() -> list[Column]:
     repeats, variety = share("n_repeat_words", "n_words"), share("n_distinct", "n_words")
     lines, length = share("n_dup_lines", "n_lines"), share("word_chars", "n_words")
     never = F.lit(False)
+    # Words come back the more, the longer a text is: the share that must be new falls with the root of the length.
+    least_variety = 0.2 * F.sqrt(F.least(F.lit(1.0), USUAL_WORDS / F.greatest(F.col("n_words"), F.lit(1))))
     return [
         vote(F.col("n_words") < MIN_WORDS, never),
         vote(symbols > 0.25, never),
         vote((capitals > 0.5) & (F.col("n_letters") > 40), never),
         vote(repeats > MAX_REPEAT_PERCENT / 100, never),
-        vote((variety < 0.2) & F.col("n_words").between(MIN_WORDS, 2000), never),
+        vote((variety < least_variety) & (F.col("n_words") >= MIN_WORDS), never),
         vote((lines > 0.5) & (F.col("n_lines") > 3), never),
         vote((length > 15) | (length < 2), never),
         vote(never, (symbols <= 0.25) & (capitals <= 0.5) & (repeats <= MAX_REPEAT_PERCENT / 100) & length.between(2, 15)),

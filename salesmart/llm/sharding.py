@@ -9,7 +9,7 @@ greatest values of any of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.sources.storage import RunFolder
@@ -44,12 +44,36 @@ def hilbert_index(point: tuple[int, ...], bits: int) -> int:
     return place
 
 
-def ordered_number(column: Column, kind: str) -> Column:
-    """A number that orders like the column; of strings, the first six bytes."""
-    if kind == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return column.cast("double")
+def numbered_in_order(rows: DataFrame, by: list[str], store: RunFolder, name: str) -> DataFrame:
+    """`rows` in the order of the columns `by`, stored with `part`, the number of their partition, and `row` in it."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(parts, *by).sortWithinPartitions(*by)
+    # The id counts the rows of each partition from 0, below 33 bits; storing it settles the order.
+    stored = store(ordered.withColumn("number", F.monotonically_increasing_id()), name)
+    number = F.col("number")
+    return stored.withColumns({"part": F.shiftright(number, 33), "row": number.bitwiseAND((1 << 33) - 1)}).drop("number")
+
+
+def rows_before(sizes: DataFrame) -> DataFrame:
+    """`part` and `before`, the sum of `n` over the parts in front of it; `sizes` has one row per partition."""
+    earlier = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    return sizes.select("part", F.coalesce(earlier, F.lit(0)).alias("before"))
+
+
+def string_cuts(docs: DataFrame, column: str, ranges: int, store: RunFolder) -> list[str]:
+    """Values that cut a string column into equally filled ranges.
+
+    The whole strings are compared, so values that start alike are told apart.
+    Each value is one row with its count, however many documents have it.
+    """
+    counts = docs.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    values = numbered_in_order(counts, ["value"], store, f"values-{column}")
+    before = rows_before(values.groupBy("part").agg(F.sum("n").alias("n")))
+    here = F.sum("n").over(Window.partitionBy("part").orderBy("row"))
+    total = values.agg(F.sum("n")).first()[0] or 0
+    reached = values.withColumn("here", here).join(F.broadcast(before), "part").select("value", (F.col("before") + F.col("here")).alias("reached"))
+    cuts = reached.agg(*(F.min(F.when(F.col("reached") * ranges >= k * total, F.col("value"))).alias(f"c{k}") for k in range(1, ranges))).first()
+    return [c for c in cuts if c is not None]
 
 
 def hilbert_shards(docs: DataFrame, dimensions: list[str], tie: str, shards: int, store: RunFolder, bits: int = BITS) -> DataFrame:
@@ -57,19 +81,23 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], tie: str, shards: int
 
     `dimensions` name numeric or string columns, `tie` the column that orders
     rows of one cell.  Returns the columns of `docs` with `shard` (from 0) and
-    `slot`, the place in the shard from 0.  Shards differ by one row at most.
+    `slot`, the place in the shard from 0; they replace columns of those names.
+    Shards differ by one row at most.
 
     Nulls count as the least value of their dimension.  Repeated rows take
     places next to each other.  With fewer rows than shards, some shards stay
     empty; an empty table gives an empty result.
     """
     kinds = dict(docs.dtypes)
-    numbers = [F.coalesce(ordered_number(F.col(d), kinds[d]), F.lit(float("-inf"))) for d in dimensions]
     sides = [k / 2**bits for k in range(1, 2**bits)]
-    cuts = docs.agg(*(F.percentile_approx(n, sides, 1000).alias(f"c{k}") for k, n in enumerate(numbers))).first()
+    numeric = [d for d in dimensions if kinds[d] != "string"]
+    found = docs.agg(F.count(F.lit(1)), *(F.percentile_approx(F.col(d).cast("double"), sides, 1000) for d in numeric)).first()
+    total, cuts = max(1, found[0]), dict(zip(numeric, found[1:]))
     cell = F.lit(0)
-    for k, number in enumerate(numbers):
-        step = sum(((number > cut).cast("int") for cut in sorted(set(cuts[k] or []))), F.lit(0))
+    for d in dimensions:
+        value = F.col(d).cast("double") if d in cuts else F.col(d)
+        edges = cuts[d] if d in cuts else string_cuts(docs, d, 2**bits, store)
+        step = sum((F.coalesce(value > edge, F.lit(False)).cast("int") for edge in sorted(set(edges or []))), F.lit(0))
         cell = cell * 2**bits + step
     side = range(2**bits)
     cells = [()]
@@ -77,22 +105,16 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], tie: str, shards: int
         cells = [(*c, v) for c in cells for v in side]
     # The curve has 2 ** (bits * dimensions) cells, whatever the data.
     curve = docs.sparkSession.createDataFrame(
-        [(number, hilbert_index(point, bits)) for number, point in enumerate(cells)], "_cell int, _place int"
+        [(number, hilbert_index(point, bits)) for number, point in enumerate(cells)], "cell int, place int"
     )
-    placed = docs.withColumn("_cell", cell).join(F.broadcast(curve), "_cell").drop("_cell")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = placed.repartitionByRange(parts, "_place", tie).sortWithinPartitions("_place", tie)
-    # The id counts the rows of each partition from 0, below 33 bits; storing it settles the order.
-    stored = store(ordered.withColumn("_row", F.monotonically_increasing_id()), "ordered")
-    part, row = F.shiftright("_row", 33), F.col("_row").bitwiseAND((1 << 33) - 1)
-    sizes = stored.groupBy(part.alias("_part")).count()
-    before = F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))  # one row per partition
-    total = max(1, stored.count())
+    # The row travels as one column, so that its names meet none of those used here.
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    placed = docs.select(F.struct(*kept).alias("doc"), F.col(tie).alias("tie"), cell.alias("cell")).join(F.broadcast(curve), "cell")
+    stored = numbered_in_order(placed.select("doc", "place", "tie"), ["place", "tie"], store, "ordered")
+    before = rows_before(stored.groupBy("part").agg(F.count(F.lit(1)).alias("n")))
     return (
-        stored.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-        .withColumn("_at", F.col("_before") + row)
-        .withColumn("shard", F.expr(f"cast((_at * {shards}) div {total} as int)"))
-        .withColumn("slot", F.expr(f"_at - cast((shard * {total} + {shards - 1}) div {shards} as bigint)"))
-        .drop("_part", "_before", "_at", "_row", "_place")
+        stored.join(F.broadcast(before), "part").withColumn("at", F.col("before") + F.col("row"))
+        .withColumn("shard", F.expr(f"cast((at * {shards}) div {total} as int)"))
+        .withColumn("slot", F.expr(f"at - cast((shard * {total} + {shards - 1}) div {shards} as bigint)"))
+        .select("doc.*", "shard", "slot")
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -24,10 +25,12 @@ from salesmart.sources.storage import RunFolder
 
 LEAST_REVISIT_BYTES = 1000
 CHUNK_BYTES = 1 << 18
+MOST_HTTP_HEADER = 1 << 20
+"""A longer HTTP header has no end; the whole record then counts as payload."""
 CAPTURED = "2020-01-01T00:00:00Z"
 
 RECORD_SCHEMA = (
-    "id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
+    "id bigint, record_id string, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
 )
 
 
@@ -39,9 +42,21 @@ def record_id(page: int | None) -> str:
     return f"<urn:page:{'' if page is None else page}>"
 
 
-def page_of(record: str) -> int | None:
-    number = record.removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+def page_of(record: str | None) -> int | None:
+    """The page that `record_id` named; null for the records of other writers."""
+    found = re.fullmatch(r"<urn:page:(-?[0-9]+)>", record or "")
+    return int(found[1]) if found else None
+
+
+def declared_sha1(value: str | None) -> str | None:
+    """A declared SHA-1 in lower-case hex; archives write it in base 32 or in hex.  Null for other digests."""
+    kind, _, digest = (value or "").partition(":")
+    if kind.lower() != "sha1" or len(digest) not in (32, 40):
+        return None
+    try:
+        return (base64.b32decode(digest.upper()) if len(digest) == 32 else bytes.fromhex(digest)).hex()
+    except ValueError:
+        return None
 
 
 def one_line(value: str | None) -> str:
@@ -91,13 +106,24 @@ class _Member:
                 return True
         return False
 
-    def header(self) -> tuple[dict[str, str], int]:
-        """Lines up to the next empty one by lower-case name, the first under an empty name, and their length."""
+    def header(self) -> dict[str, str]:
+        """Lines up to the next empty one by lower-case name, the first under an empty name."""
         while b"\r\n\r\n" not in self.ready:
             if not self.fill():
                 raise BadRecord("a header has no end")
+        return self._named_lines()[0]
+
+    def http_header(self, length: int) -> tuple[dict[str, str], int]:
+        """The HTTP header within the next `length` bytes and its size; without one, nothing is read."""
+        most = min(length, MOST_HTTP_HEADER)
+        while b"\r\n\r\n" not in self.ready[:most] and len(self.ready) < most:
+            if not self.fill():
+                raise BadRecord("a record is shorter than its declared length")
+        return self._named_lines() if b"\r\n\r\n" in self.ready[:most] else ({}, 0)
+
+    def _named_lines(self) -> tuple[dict[str, str], int]:
         head, self.ready = self.ready.split(b"\r\n\r\n", 1)
-        first, *lines = head.decode().split("\r\n")
+        first, *lines = head.decode(errors="replace").split("\r\n")
         named = {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
         return {"": first} | named, len(head) + 4
 
@@ -120,7 +146,12 @@ class _Member:
 
 
 def read_records(source: BinaryIO, with_payload: bool = True) -> Iterator[dict]:
-    """All records of an archive in order.
+    """All records of an archive in order, of whatever type.
+
+    The length that a record declares frames it.  The payload is what follows
+    the HTTP header, or the whole block where there is none.  A declared SHA-1
+    is checked, except under a transfer encoding, which writers treat
+    differently.  `id` and `refers_to` are the pages of records written here.
 
     Without `with_payload`, memory stays within a few chunks however long the
     records are.
@@ -128,28 +159,29 @@ def read_records(source: BinaryIO, with_payload: bool = True) -> Iterator[dict]:
     left = source.read(CHUNK_BYTES)
     while left:
         member = _Member(source, left)
-        head, _ = member.header()
+        head = member.header()
         if not head[""].startswith("WARC/"):
             raise BadRecord("not a WARC record")
-        length = int(head["content-length"])
-        http, taken = member.header()
-        size = int(http["content-length"])
-        revisit = head["warc-type"] == "revisit"
-        if length - taken != (0 if revisit else size):
-            raise BadRecord("the lengths of a record and its payload disagree")
+        if not head.get("content-length", "").isdigit():
+            raise BadRecord("a record declares no length")
+        length, kind = int(head["content-length"]), head.get("warc-type")
+        http, taken = member.http_header(length) if head.get("content-type", "").startswith("application/http") else ({}, 0)
+        revisit, size = kind == "revisit", length - taken
         digest, parts = hashlib.sha1(), []
         for part in member.take(length - taken):
             digest.update(part)
             if with_payload:
                 parts.append(part)
-        declared = base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:")).hex()
-        if not revisit and digest.hexdigest() != declared:
-            raise BadRecord(f"the payload of {head['warc-record-id']} does not match its digest")
+        declared = declared_sha1(head.get("warc-payload-digest"))
+        if not revisit and declared not in (None, digest.hexdigest()) and "transfer-encoding" not in http:
+            raise BadRecord(f"the payload of {head.get('warc-record-id')} does not match its digest")
+        if revisit and http.get("content-length", "").isdigit():
+            size = int(http["content-length"])
         left = member.finish() or source.read(CHUNK_BYTES)
         yield {
-            "id": page_of(head["warc-record-id"]), "url": head["warc-target-uri"], "record_type": head["warc-type"],
-            "refers_to": page_of(head["warc-refers-to"]) if revisit else None, "payload_bytes": size,
-            "payload_digest": declared, "payload": b"".join(parts) if with_payload and not revisit else None,
+            "id": page_of(head.get("warc-record-id")), "record_id": head.get("warc-record-id"), "url": head.get("warc-target-uri"),
+            "record_type": kind, "refers_to": page_of(head.get("warc-refers-to")), "payload_bytes": size,
+            "payload_digest": declared if revisit else digest.hexdigest(), "payload": b"".join(parts) if with_payload and not revisit else None,
         }
 
 
@@ -196,11 +228,15 @@ def write_archives(pages: DataFrame, store: RunFolder) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
-    """Records of the archives listed by `write_archives`, one archive at a time in each task."""
+    """Records of the archives listed by `write_archives`, one archive at a time in each task.
+
+    Archives of other writers can be listed likewise, by `path`, the `folder`
+    they lie in and `records`, null where the number is unknown.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([
-            ("id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+            ("id", pa.int64()), ("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
         ])
         for batch in batches:
@@ -216,7 +252,7 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
-                    if count != expected:
+                    if expected is not None and count != expected:
                         raise BadRecord(f"{path} holds {count} records instead of {expected}")
 
     tasks = archives.sparkSession.sparkContext.defaultParallelism

@@ -1,5 +1,7 @@
 """Corpus operators against brute force on small rows.  All texts are made up for the tests."""
 
+import base64
+import gzip
 import hashlib
 import io
 import os
@@ -98,7 +100,7 @@ def test_repeats(spark, docs, texts, nothing, monkeypatch, most):
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer vocabularies")
 def test_texts_encoded_in_stretches_equal_whole_texts(texts):
     encode = packing.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    odd = ["a\u00a0 b", "a\u3000 \t b", "don't  stop\r\n\r\n now ", "é \u2003 é", "“so” \x0b x\x1c y", " ", "\n\na", "1\u0085 2", "it's (we'll) a.b's 3rd x-1,2 'tis", "<|endoftext|>"]
+    odd = ["a\u00a0 b", "a\u3000 \t b", "don't  stop\r\n\r\n now ", "é \u2003 é", "“so” \x0b x\x1c y", " ", "\n\na", "1\u0085 2", "it's (we'll) a.b's 3rd x-1,2 'tis", "<|endoftext|>", "<|endof", "text|>", "a  <|endoftext|> b<|endoftext|><|endoftext|>\n\n1"]
     column = [t for _, t in texts] + odd
     for text, ids in zip(column, encode(pa.array(column)), strict=True):
         assert ids.tolist() == [*encode.tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
@@ -236,9 +238,9 @@ def resplit(spark, tmp_path):
 def test_row_numbers_outlast_another_split(resplit):
     docs, split = resplit
     rows = corpus_pipeline.numbered(docs.withColumnRenamed("id", "doc_id"))
-    before = {tuple(r) for r in rows.select("id", "doc_id").collect()}
+    before = {tuple(r) for r in rows.select("id", "doc.doc_id").collect()}
     split()
-    assert {tuple(r) for r in rows.select("id", "doc_id").collect()} == before
+    assert {tuple(r) for r in rows.select("id", "doc.doc_id").collect()} == before
 
 
 def test_repeats_are_cut_from_their_own_rows_after_another_split(spark, resplit):
@@ -306,3 +308,61 @@ def test_toxicity_learns_from_the_labelled_texts_only(spark):
     untaught = toxicity.fit_toxicity(docs, labels.limit(0))
     assert toxicity.score_toxicity(docs, untaught).where("score > 0.3").isEmpty()
     assert toxicity.score_toxicity(docs.limit(0), untaught).isEmpty()
+
+
+def foreign_record(kind, block, **headers):
+    """A made-up record as other programs write them."""
+    named = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:12345678-0000-4000-8000-000000000000>", "Content-Length": len(block)}
+    named |= {name.replace("_", "-"): value for name, value in headers.items()}
+    return gzip.compress(b"WARC/1.0\r\n" + "".join(f"{n}: {v}\r\n" for n, v in named.items()).encode() + b"\r\n" + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_programs():
+    http = {"Content_Type": "application/http; msgtype=response", "WARC_Target_URI": "http://a/"}
+    sha1 = hashlib.sha1(b"body")
+    records = [
+        foreign_record("warcinfo", b"software: some crawler\r\n", Content_Type="application/warc-fields"),
+        foreign_record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", Content_Type="application/http; msgtype=request"),
+        foreign_record("response", b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n\r\nbody", **http, WARC_Payload_Digest=f"sha1:{sha1.hexdigest()}"),
+        foreign_record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n4\r\nbody\r\n0\r\n\r\n", **http,
+                       WARC_Payload_Digest=f"sha1:{base64.b32encode(sha1.digest()).decode()}"),
+        foreign_record("response", b"no header at all", **http, WARC_Payload_Digest="md5:00"),
+        foreign_record("revisit", b"", **http),
+        foreign_record("metadata", b"x" * 600_000),
+    ]
+    found = list(warc.read_records(io.BytesIO(b"".join(records))))
+    assert [(r["record_type"], r["payload_bytes"]) for r in found] == [
+        ("warcinfo", 24), ("request", 0), ("response", 4), ("response", 14), ("response", 16), ("revisit", 0), ("metadata", 600_000)
+    ]
+    assert found[2]["payload"] == b"body" and found[2]["payload_digest"] == sha1.hexdigest() and found[2]["url"] == "http://a/"
+    assert all(r["id"] is None and r["record_id"].startswith("<urn:uuid:") for r in found)
+    for wrong in (foreign_record("response", b"HTTP/1.1 200 OK\r\n\r\nbody", **http, WARC_Payload_Digest=f"sha1:{'0' * 40}"), records[2][:-30],
+                  foreign_record("metadata", b"long", Content_Length=3), foreign_record("metadata", b"short", Content_Length=30)):
+        with pytest.raises(warc.BadRecord):
+            list(warc.read_records(io.BytesIO(wrong)))
+
+
+def test_shards_tell_strings_apart_that_start_alike(spark):
+    sources = [f"https://www.example.org/section-{k:02}" for k in range(16)]
+    rows = [(k, sources[k * 7 % 16], "a", k, None) for k in range(320)]
+    docs = spark.createDataFrame(rows, "id bigint, source string, cell string, row bigint, shard string")
+    found = sharding.hilbert_shards(docs, ["source"], "id", 16, RunFolder(spark, "test"))
+    assert found.columns == ["id", "source", "cell", "row", "shard", "slot"]
+    by_shard = {}
+    for r in found.collect():
+        by_shard.setdefault(r.shard, set()).add(r.source)
+        assert (r.cell, r.row) == ("a", r.id)
+    assert len(by_shard) == 16 and all(len(s) == 1 for s in by_shard.values())
+    missing = docs.withColumn("source", F.lit(None).cast("string"))
+    assert sharding.hilbert_shards(missing, ["source", "row"], "id", 4, RunFolder(spark, "test")).count() == 320
+    assert sharding.hilbert_shards(docs.limit(0), ["source", "row"], "id", 4, RunFolder(spark, "test")).isEmpty()
+
+
+def test_few_words_over_and_over_count_alike_at_any_length(spark):
+    rng = random.Random(17)
+    good = [(k, " ".join(words(rng, 80))) for k in range(60)]
+    few = words(rng, 12)
+    poor = [(100 + n, " ".join(rng.choices(few, k=n))) for n in (300, 1999, 2001, 6000)]
+    judged = quality.judge_quality(spark.createDataFrame(good + poor, "id bigint, text string"), RunFolder(spark, "test"))
+    rated = {r.id: r.quality for r in judged.collect()}
+    assert len({rated[k] for k, _ in poor}) == 1 and rated[poor[0][0]] < min(rated[k] for k, _ in good)

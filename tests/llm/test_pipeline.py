@@ -22,3 +22,12 @@ def test_pipeline_packs_what_the_stages_keep(spark, small_dir, tmp_path):
         given = left
     assert docs.groupBy("doc_id").agg((F.sum("length") == F.max("doc_tokens")).alias("whole")).where("not whole").isEmpty()
     assert not corpus_pipeline._working
+
+
+def test_stages_keep_columns_whose_names_they_use(spark, small_dir):
+    names = ["id", "spans", "doc", "clean", "masked", "kept", "component_id"]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, small_dir)
+        assert left.columns == docs.columns, name
+        assert left.where(" or ".join(f"{n} <> concat('{n}', doc_id)" for n in names)).isEmpty() and not left.isEmpty(), name
