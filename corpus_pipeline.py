@@ -35,49 +35,59 @@ def start_stage() -> None:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """`docs` with `id`, a number of each row, so that rows which share a doc_id or have none stay apart.
+    """`id`, a number of each row, and the row as `doc`.
+
+    Rows that share a doc_id or have none so stay apart, and no column of the
+    documents can be taken for one that a stage adds.
 
     The rows are stored with their numbers: these depend on how Spark splits
     the input, so jobs that each made them anew could disagree.
     """
-    return working(docs.sparkSession, "pipeline-rows")(docs.withColumn("id", F.monotonically_increasing_id()), "numbered")
+    return working(docs.sparkSession, "pipeline-rows")(
+        docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("doc")), "numbered"
+    )
+
+
+def texts(rows: DataFrame) -> DataFrame:
+    """What the operators read of numbered rows."""
+    return rows.select("id", F.col("doc.text").alias("text"))
 
 
 def drop_rejected(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality rules judge sound."""
     start_stage()
     rows = numbered(docs)
-    judged = quality.judge_quality(rows, working(spark, "pipeline-quality"))
-    return rows.join(judged.where("kept").select("id"), "id", "left_semi").select(docs.columns)
+    judged = quality.judge_quality(texts(rows), working(spark, "pipeline-quality"))
+    return rows.join(judged.where("kept").select("id"), "id", "left_semi").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose word shingles are similar by 0.8 or more."""
     start_stage()
     rows = numbered(docs)
-    groups = near_duplicates.similar_classes(rows, working(spark, "pipeline-near-duplicates"), percent=80)
-    return rows.join(groups.where("id = component_id").select("id"), "id", "left_semi").select(docs.columns)
+    groups = near_duplicates.similar_classes(texts(rows), working(spark, "pipeline-near-duplicates"), percent=80)
+    return rows.join(groups.where("id = component_id").select("id"), "id", "left_semi").select("doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
     start_stage()
     rows = numbered(docs)
-    leaks = decontamination.find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return rows.join(leaks.select("id").distinct(), "id", "left_anti").select(docs.columns)
+    leaks = decontamination.find_leaks(texts(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(leaks.select("id").distinct(), "id", "left_anti").select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and count the characters anew."""
     start_stage()
     rows = numbered(docs)
-    found = personal_data.find_personal_data(rows, working(spark, "pipeline-personal-data"))
+    found = personal_data.find_personal_data(texts(rows), working(spark, "pipeline-personal-data"))
     found = found.where(F.size("spans") > 0).select("id", "spans")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(personal_data.masked(F.col("text"), F.col("spans")))
-    masked = rows.join(found, "id", "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text")))
-    return masked.select(docs.columns)
+    clean = F.col("spans").isNull()
+    text = F.when(clean, F.col("doc.text")).otherwise(personal_data.masked(F.col("doc.text"), F.col("spans")))
+    masked = rows.join(found, "id", "left").select("doc", clean.alias("clean"), text.alias("masked"))
+    changed = {"text": F.col("masked"), "n_chars": F.when(F.col("clean"), F.col("doc.n_chars")).otherwise(F.char_length("masked"))}
+    return masked.select(*(changed[c].alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
