@@ -8,10 +8,12 @@ that needs the real values (the IP lookup joins on the address).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.text import utrim
+from salesmart.functions.text import is_blank, utrim
 
 PII = "pii"
 
@@ -48,6 +50,21 @@ def account_digest(account: Column | str) -> Column:
     return F.when(trimmed != "", F.sha2(trimmed.cast("binary"), 256))
 
 
+def pseudonym(value: Column | str, kind: str, secret: bytes) -> Column:
+    """Keyed digest (HMAC-SHA-256, in hex) of the exact text; NULL and blank text stay as they are.
+
+    Equal texts of one kind get equal pseudonyms.  Nobody can work out the
+    pseudonym of a known text without the secret, which query plans and
+    Spark's event log hold: keep these from readers of the pseudonyms.
+    """
+    text = F.col(value) if isinstance(value, str) else value
+    key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    message = F.encode(F.concat(F.lit(f"{kind}:"), text), "UTF-8")
+    digest = F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
+    return F.when(is_blank(text), text).otherwise(digest)
+
+
 def hide_accounts(lines: DataFrame, erased: DataFrame) -> DataFrame:
     """NULL the account id, email and IP address of staged lines by erased accounts.
 

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from salesmart.operators.dimensional import UNKNOWN_KEY
 from salesmart.operators.incremental import upsert_into
 from salesmart.operators.privacy import account_digest, hide_accounts
-from salesmart.plans.facts import FACT_KEY
+from salesmart.plans.facts import FACT_KEY, LOOKED_UP, look_up_again
 from salesmart.plans.loads import GRAIN, refresh_fact
 from salesmart.plans.quality_suite import run_quality_suite
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.daytable import DayPartitionedTable, Snapshot
+from salesmart.sources.readers import RawSources
 from salesmart.sources.schemas import DIM_LOCATION
-from salesmart.sources.storage import check_contract, publish_view
+from salesmart.sources.storage import RunFolder, check_contract, publish_view
 
 # Dimensions are written before the facts that key against them, the mart last.
 DIMENSION_ORDER = (
@@ -155,6 +156,40 @@ def build_warehouse(
     return reduce(DataFrame.unionByName, counts)
 
 
+def refresh_lookups(store: StoredWarehouse, lookups: RawSources, scratch: RunFolder) -> None:
+    """Bring a stored warehouse up to date after the catalog, the IP lookup or the exchange rates change.
+
+    The product and location dimensions, the exchange rates and the mart are
+    replaced.  Fact rows get what follows from the lookups anew, from their own
+    stored columns: events are never read, and days without a changed row keep
+    their files.  Readers switch to all new tables at once.
+    """
+    wh = Warehouse(store.spark, lookups, materialize=scratch)
+    wh.use(**{name: store.read(name) for name in ("dim_date", "dim_currency", "dim_store")})
+    check_contract(wh.dim_location, DIM_LOCATION)
+    for name in ("dim_product", "dim_location", "fact_exchange_rate"):
+        wh.use(**{name: store.write(getattr(wh, name), name)})
+
+    table = store.fact_table()
+
+    def renewed(days: list[dt.date | None] | None = None) -> DataFrame:
+        return look_up_again(table.read(days), wh.dim_product, wh.stg_dim_location, wh.ip_addresses, lookups.exchange_rates)
+
+    days = [r[0] for r in renewed().where("changed").select(table.day_col).distinct().collect()]
+    version = table.prepare(renewed(days).drop("changed"), days)
+    store.write(wh.mart_for(table.read(snapshot=version)), "mart_sales_report")
+    store.publish(version)
+
+
+def lookup_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of a refreshed fact; `changed` marks those whose looked-up columns differ from the fact before."""
+    old = before.select(*FACT_KEY, F.struct(*LOOKED_UP).alias("__before"))
+    return after.join(old, list(FACT_KEY), "left").select(
+        *GRAIN, "order_qty", "sales_amount", *LOOKED_UP,
+        (~F.struct(*LOOKED_UP).eqNullSafe(F.col("__before"))).alias("changed"),
+    )
+
+
 def erase_customers(store: StoredWarehouse, accounts: Iterable[str]) -> None:
     """Erase the personal data of some accounts from a stored warehouse; their sales stay in every total.
 

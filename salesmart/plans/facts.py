@@ -37,7 +37,7 @@ class Dimensions:
     product: DataFrame
     store: DataFrame
     location: DataFrame
-    ip_locations: DataFrame  # staged IP lookup: ip_address -> location_key
+    ip_addresses: DataFrame  # one row per IP address, see `ip_lookup`
 
 
 def collapse_to_grain(lines: DataFrame) -> DataFrame:
@@ -100,6 +100,48 @@ def attach_customer_version(
     )
 
 
+def attach_product(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Key of the catalog product sold; -1 when the catalog lacks it."""
+    products = product_dim.where(F.col("product_key") != UNKNOWN_KEY).select("product_id", "product_key").distinct()
+    return lookup_key(fact, products, "product_id", "product_key")
+
+
+def convert_to_usd(fact: DataFrame, rates: DataFrame) -> DataFrame:
+    """Exchange rate of the row's currency and the USD measures; NULL without a rate."""
+    rate = F.broadcast(rates.select(F.col("currency_code").alias("__rc"), "rate_to_usd"))
+    return fact.join(rate, fact["currency_code"] == rate["__rc"], "left").drop("__rc").withColumns(
+        {
+            "unit_price_usd": F.col("unit_price") * F.col("rate_to_usd").cast("double"),
+            "sales_usd_price": (F.col("sales_amount") * F.col("rate_to_usd")).cast("double"),
+        }
+    )
+
+
+LOOKED_UP = ["product_key", "location_key", "rate_to_usd", "unit_price_usd", "sales_usd_price"]
+"""Fact columns that follow from the catalog, the IP lookup and the exchange rates."""
+
+
+def look_up_again(
+    fact: DataFrame, product_dim: DataFrame, stg_dim_location: DataFrame, ip_addresses: DataFrame, rates: DataFrame
+) -> DataFrame:
+    """Stored fact rows with their `LOOKED_UP` columns taken from newer lookups; `changed` marks rows that differ.
+
+    A location stays while the lookup still gives it for the address.  A row
+    whose address was erased keeps its location as long as any address has it.
+    """
+    answers = stg_dim_location.select(F.col("ip_address").alias("__ip"), F.col("location_key").alias("__place"))
+    anywhere = answers.withColumn("__ip", F.lit(None).cast("string"))
+    valid = answers.unionByName(anywhere).distinct().withColumn("__valid", F.lit(True))
+    stays = F.col("ip_address").eqNullSafe(F.col("__ip")) & (F.col("location_key") == F.col("__place"))
+    rows = fact.withColumn("__before", F.struct(*LOOKED_UP)).drop("rate_to_usd")
+    rows = rows.join(valid, stays, "left").drop("__ip", "__place")
+    rows = lookup_key(rows, ip_addresses, "ip_address", "location_key", out="__found")
+    rows = rows.withColumn("location_key", F.when(F.col("__valid"), F.col("location_key")).otherwise(F.col("__found")))
+    rows = convert_to_usd(attach_product(rows, product_dim), rates)
+    changed = ~F.struct(*LOOKED_UP).eqNullSafe(F.col("__before"))
+    return rows.select(*fact.columns, changed.alias("changed"))
+
+
 def build_fact_sales(
     lines: DataFrame,
     dims: Dimensions,
@@ -119,24 +161,13 @@ def build_fact_sales(
     fact = collapse_to_grain(lines).withColumn("fact_pk", surrogate_key("product_id", "order_id"))
     fact = attach_customer_version(fact, dims.customer, bucket_seconds)
 
-    products = dims.product.where(F.col("product_key") != UNKNOWN_KEY).select("product_id", "product_key").distinct()
-    fact = lookup_key(fact, products, "product_id", "product_key")
-
+    fact = attach_product(fact, dims.product)
     days = F.broadcast(dims.date.select("full_date", "date_key"))
     fact = lookup_key(fact.withColumn("__day", utc_date("order_timestamp")), days, ("__day", "full_date"), "date_key")
     fact = lookup_key(fact, dims.store.select("store_id", "store_key"), "store_id", "store_key")
     fact = lookup_key(
         fact, F.broadcast(dims.currency.select("currency_code", "currency_key")), "currency_code", "currency_key"
     )
-    fact = lookup_key(fact, ip_lookup(dims.ip_locations), "ip_address", "location_key")
-
-    rate = F.broadcast(rates.select(F.col("currency_code").alias("__rc"), "rate_to_usd"))
-    fact = fact.join(rate, fact["currency_code"] == rate["__rc"], "left").drop("__rc")
-    fact = fact.withColumns(
-        {
-            "unit_price_usd": F.col("unit_price") * F.col("rate_to_usd").cast("double"),
-            "sales_usd_price": (F.col("sales_amount") * F.col("rate_to_usd")).cast("double"),
-        }
-    )
-    out = fact.select(*FACT_COLUMNS)
+    fact = lookup_key(fact, dims.ip_addresses, "ip_address", "location_key")
+    out = convert_to_usd(fact, rates).select(*FACT_COLUMNS)
     return add_audit_columns(out, run_ts, actor) if audit else out

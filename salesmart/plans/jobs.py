@@ -9,6 +9,7 @@ jobs that store tables write them below `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from salesmart.plans import reports as R
 from salesmart.plans import staging as S
 from salesmart.plans import visits as V
 from salesmart.operators.privacy import mask_table
-from salesmart.plans.facts import ip_lookup
+from salesmart.plans.pseudonyms import pseudonymize
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.daytable import DayPartitionedTable
 from salesmart.sources.readers import RawSources
@@ -276,7 +277,7 @@ def unlocated_sales_ips(spark: SparkSession, source_dir: str) -> DataFrame:
 def coverage_report(spark: SparkSession, source_dir: str, outlier_qty: int = 100) -> DataFrame:
     """Fact rows with missing measures, unknown members, empty geography or outlier quantities."""
     wh = warehouse(spark, source_dir)
-    return R.coverage_report(wh.fact_sales_order_detail, ip_lookup(wh.stg_dim_location), outlier_qty)
+    return R.coverage_report(wh.fact_sales_order_detail, wh.ip_addresses, outlier_qty)
 
 
 DEFAULT_PERIOD = (dt.datetime(2020, 4, 1, tzinfo=UTC), dt.datetime(2020, 5, 1, tzinfo=UTC))
@@ -449,6 +450,20 @@ def erase_customer_data(spark: SparkSession, source_dir: str, accounts: tuple[st
     )
 
 
+def pseudonymize_raw_data(spark: SparkSession, source_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Store a copy of all raw inputs with pseudonyms for personal data, and return its events.
+
+    Copies made with one secret share their pseudonyms.  Without a secret, a
+    random one is used and forgotten.
+    """
+    prepare_session(spark)
+    out = new_run_dir(spark, "pseudonymized")
+    pseudonymize(RawSources.from_dir(spark, source_dir), secret or secrets.token_bytes(32)).write(out)
+    return RawSources.from_dir(spark, out).events.select(
+        "_id", "collection", "order_id", "time_stamp", "user_id_db", "email_address", "ip", "device_id"
+    )
+
+
 # approximate statistics -------------------------------------------------------
 
 

@@ -35,19 +35,30 @@ MART_COLUMNS = [
 ]
 
 
+def product_labels(product_dim: DataFrame) -> DataFrame:
+    """What the mart shows of a product; a product crawled from two storefronts gives one row."""
+    columns = ["product_key", F.col("product_id").alias("__product_id"), "product_name", "category_name", "gender"]
+    return one_per_key(product_dim.select(*columns), "product_key")
+
+
+def place_labels(location_dim: DataFrame) -> DataFrame:
+    """What the mart shows of a location; a country under two spellings gives one row."""
+    return one_per_key(location_dim.select("location_key", "country_name", "city_name"), "location_key")
+
+
 def build_sales_mart(
     fact: DataFrame,
     date_dim: DataFrame,
-    product_dim: DataFrame,
-    location_dim: DataFrame,
+    products: DataFrame,
+    places: DataFrame,
     store_dim: DataFrame,
     currency_dim: DataFrame,
 ) -> DataFrame:
     """Denormalise the fact through five left joins; no email, IP, customer or audit column.
 
-    Product and location keys can repeat in their dimensions (a product crawled
-    from two storefronts, a country under two spellings); one row per key is
-    used so that the mart keeps exactly one row per fact row.
+    `products` and `places` are the labels of each key.  Many sales can share
+    the unknown product or location; Spark splits their join when the labels
+    are stored tables rather than aggregates of the same plan.
     """
     dates = F.broadcast(
         date_dim.select(
@@ -61,11 +72,6 @@ def build_sales_mart(
             "is_weekend",
         )
     )
-    products = one_per_key(
-        product_dim.select("product_key", F.col("product_id").alias("__product_id"), "product_name", "category_name", "gender"),
-        "product_key",
-    )
-    places = one_per_key(location_dim.select("location_key", "country_name", "city_name"), "location_key")
     stores = store_dim.select("store_key", "store_id")
     currencies = F.broadcast(currency_dim.select("currency_key", F.col("currency_code").alias("__cc"), "currency_name"))
     mart = (

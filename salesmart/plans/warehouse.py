@@ -13,8 +13,8 @@ from salesmart.operators.history import DEFAULT_BUCKET_SECONDS
 from salesmart.operators.privacy import hide_accounts
 from salesmart.plans import dimensions as D
 from salesmart.plans import staging as S
-from salesmart.plans.facts import Dimensions, build_fact_sales
-from salesmart.plans.mart import build_sales_mart
+from salesmart.plans.facts import Dimensions, build_fact_sales, ip_lookup
+from salesmart.plans.mart import build_sales_mart, place_labels, product_labels
 from salesmart.sources.readers import RawSources
 
 
@@ -25,7 +25,8 @@ class Warehouse:
     `materialize` set, the relations many others read (the staged lines and
     the customer history) are written once and read back, so later
     builds scan stored data instead of re-deriving it in every branch of
-    their plans.  Tables can also be overridden, for example by stored copies.
+    their plans.  So are the lookups with one row per key: Spark splits the join
+    of a hot key only when neither side is an aggregate of the same plan.  Tables can also be overridden, for example by stored copies.
     """
 
     def __init__(
@@ -86,6 +87,11 @@ class Warehouse:
     def stg_dim_location(self) -> DataFrame:
         return S.stage_ip_locations(self.sources.ip_locations)
 
+    @cached_property
+    def ip_addresses(self) -> DataFrame:
+        """The IP lookup with one row per address."""
+        return self._keep(ip_lookup(self.stg_dim_location), "ip_addresses")
+
     @cached_property
     def stg_store(self) -> DataFrame:
         return S.stage_store_domains(self.dimension_lines)
@@ -139,7 +145,7 @@ class Warehouse:
             product=self.dim_product,
             store=self.dim_store,
             location=self.dim_location,
-            ip_locations=self.stg_dim_location,
+            ip_addresses=self.ip_addresses,
         )
 
     def fact_for(self, lines: DataFrame, audit: bool = True) -> DataFrame:
@@ -158,9 +164,17 @@ class Warehouse:
     def fact_sales_order_detail(self) -> DataFrame:
         return self.fact_for(self.core_lines)
 
+    @cached_property
+    def product_labels(self) -> DataFrame:
+        return self._keep(product_labels(self.dim_product), "product_labels")
+
+    @cached_property
+    def place_labels(self) -> DataFrame:
+        return self._keep(place_labels(self.dim_location), "place_labels")
+
     def mart_for(self, fact: DataFrame) -> DataFrame:
         return build_sales_mart(
-            fact, self.dim_date, self.dim_product, self.dim_location, self.dim_store, self.dim_currency
+            fact, self.dim_date, self.product_labels, self.place_labels, self.dim_store, self.dim_currency
         )
 
     @cached_property

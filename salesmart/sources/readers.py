@@ -74,6 +74,18 @@ class RawSources:
             exchange_rates=read_seed(spark, f"{base}/exchange_rates.{format}", schemas.EXCHANGE_RATES, format),
         )
 
+    def write(self, out_dir: str, format: str = "parquet") -> None:
+        """Store the inputs where `from_dir` finds them; existing tables are never replaced."""
+        tables = {
+            "tracking_events": self.events,
+            "product_catalog": self.products,
+            "ip_locations": self.ip_locations,
+            "currency_url_map": self.url_currency,
+            "exchange_rates": self.exchange_rates,
+        }
+        for name, df in tables.items():
+            df.write.mode("errorifexists").format(format).save(f"{out_dir.rstrip('/')}/{name}.{format}")
+
     def with_events(self, events: DataFrame) -> "RawSources":
         """The same lookups with another slice of the event stream."""
         return RawSources(events, self.products, self.ip_locations, self.url_currency, self.exchange_rates)

@@ -1,6 +1,7 @@
 """A stored warehouse that is refreshed, reported on and relieved of personal data."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from salesmart.plans import build, jobs
 from salesmart.plans import reports as R
 from salesmart.plans.audits import fact_load_drift
+from salesmart.plans.facts import look_up_again
 from salesmart.plans.loads import refresh_fact
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.readers import RawSources
+from salesmart.sources.schemas import AUDIT_COLUMNS
 from salesmart.sources.storage import RunFolder, new_run_dir
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -130,3 +133,65 @@ def test_erased_customers_stay_away(spark, sources, out):
     build.build_warehouse(warehouse(spark, sources), out, run_checks=False)
     check(stored.read(build.FACT).collect(), exact=False)
     assert stored.read("dim_customer").where("trim(customer_id) = '5000001'").isEmpty()
+
+
+def test_new_lookups_reach_the_stored_fact(spark, sources, out):
+    partial = replace(
+        sources, exchange_rates=sources.exchange_rates.where("currency_code != 'EUR'"),
+        products=sources.products.where("candidate_product_id not like '%0'"),
+        ip_locations=sources.ip_locations.where("ip not like '%0'"),
+    )
+    build.build_warehouse(warehouse(spark, partial), out, run_checks=False)
+    stored = build.StoredWarehouse(spark, out)
+    no_events = sources.with_events(sources.events.select(F.raise_error(F.lit("events were read")).alias("_id")))
+    full = warehouse(spark, sources)
+    for first in (True, False):
+        before = stored.read(build.FACT)
+        build.refresh_lookups(build.StoredWarehouse(spark, out), no_events, RunFolder(spark, "test"))
+        changed = build.lookup_changes(before, stored.read(build.FACT)).where("changed")
+        assert changed.isEmpty() != first
+        columns = [c for c in full.fact_sales_order_detail.columns if c not in AUDIT_COLUMNS]
+        assert_same_rows(spark_rows(stored.read(build.FACT), columns), spark_rows(full.fact_sales_order_detail, columns))
+        assert_same_rows(spark_rows(stored.read("mart_sales_report")), spark_rows(full.mart_sales_report))
+    files = stored.fact_table().snapshot()
+    assert files.attempt not in files.days.values()
+
+
+def test_lookup_refresh_keeps_valid_and_erased_places(spark):
+    fact = spark.createDataFrame(
+        [("kept", "1.1.1.1", 20), ("moved", "1.1.1.1", 30), ("erased", None, 40), ("erased, gone", None, 50), ("guest", None, -1), ("new", "2.2.2.2", -1)],
+        "product_id string, ip_address string, location_key bigint",
+    ).selectExpr("*", "-1L as product_key", "'EUR' as currency_code", "2.0D as unit_price", "cast(3 as decimal(20,2)) as sales_amount",
+                 "cast(null as decimal(12,6)) as rate_to_usd", "cast(null as double) as unit_price_usd", "cast(null as double) as sales_usd_price")
+    answers = spark.createDataFrame([("1.1.1.1", 10), ("1.1.1.1", 20), ("2.2.2.2", 40), ("2.2.2.2", 40)], "ip_address string, location_key bigint")
+    one = answers.groupBy("ip_address").agg(F.min("location_key").alias("location_key"))
+    products = spark.createDataFrame([("new", 7), ("new", 7)], "product_id string, product_key bigint")
+    rates = spark.createDataFrame([("EUR", 2)], "currency_code string, rate_to_usd int").selectExpr("currency_code", "cast(rate_to_usd as decimal(12,6)) as rate_to_usd")
+    rows = look_up_again(fact, products, answers, one, rates).collect()
+    assert {r.product_id: r.location_key for r in rows} == {"kept": 20, "moved": 10, "erased": 40, "erased, gone": -1, "guest": -1, "new": 40}
+    assert len(rows) == 6 and all(r.changed and r.unit_price_usd == 4 and r.sales_usd_price == 6 for r in rows)
+    assert {r.product_id for r in rows if r.product_key == 7} == {"new"}
+
+
+def test_hot_keys_are_split_between_tasks(spark, sources):
+    """Unknown products and places, and one shared address, do not end in one task."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    }
+    before = {k: spark.conf.get(k, None) for k in limits}
+    wh = warehouse(spark, sources)
+    fact = RunFolder(spark, "test")(wh.fact_sales_order_detail, "fact")
+    hot = fact.withColumns({"product_key": F.lit(-1).cast("bigint"), "location_key": F.lit(-1).cast("bigint")})
+    assert not wh.place_labels.isEmpty() and not wh.product_labels.isEmpty()
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        mart = wh.mart_for(hot)
+        assert len(mart.collect()) == fact.count()
+        plan = mart._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan, plan
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
