@@ -520,7 +520,9 @@ def predict_unlocated_country(spark: SparkSession, source_dir: str) -> DataFrame
 def forecast_daily_revenue(spark: SparkSession, source_dir: str, horizon: int = 14) -> DataFrame:
     """Daily USD revenue forecast for the days after the data ends."""
     wh = warehouse(spark, source_dir)
-    return I.forecast_daily_revenue(spark, R.revenue_by_day(wh.mart_sales_report), horizon)
+    # Stored, because every fit reads the series again.
+    daily = RunFolder(spark, "forecast")(R.revenue_by_day(wh.mart_sales_report), "daily")
+    return I.forecast_daily_revenue(spark, daily, horizon)
 
 
 def detect_quantity_outliers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,8 +2,13 @@
 
 import datetime as dt
 
-from salesmart.plans import jobs
+import pytest
+from pyspark.sql import DataFrame
+
+from salesmart.plans import insights, jobs
 from salesmart.plans.staging import CORE_LINE_COLUMNS
+from salesmart.sources.readers import RawSources
+from salesmart.sources.schemas import EVENTS, EXCHANGE_RATES, IP_LOCATIONS, PRODUCTS, URL_CURRENCY
 
 
 def plan_text(df) -> str:
@@ -34,3 +39,16 @@ def test_period_read_prunes_day_partitions(spark, small_dir):
     assert "PartitionFilters: [order_date" in plan and "IN (2020-04-01,2020-04-02)" in plan
     days = {r.order_date for r in df.select("order_date").distinct().collect()}
     assert days <= {dt.date(2020, 4, 1), dt.date(2020, 4, 2)}
+
+
+@pytest.mark.parametrize("job, table", [
+    ("forecast_daily_revenue", "daily"),
+])
+def test_jobs_store_what_they_read_many_times(spark, tmp_path, monkeypatch, job, table):
+    none = [spark.createDataFrame([], s) for s in (EVENTS, PRODUCTS, IP_LOCATIONS, URL_CURRENCY, EXCHANGE_RATES)]
+    RawSources(*none).write(str(tmp_path))
+    given = []
+    learn = getattr(insights, job)
+    monkeypatch.setattr(insights, job, lambda *args: given.extend(a for a in args if isinstance(a, DataFrame)) or learn(*args))
+    getattr(jobs, job)(spark, str(tmp_path))
+    assert {f.split("/")[-2] for f in given[0].inputFiles()} == {table}
