@@ -527,7 +527,10 @@ def forecast_daily_revenue(spark: SparkSession, source_dir: str, horizon: int =
 
 def detect_quantity_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose quantity is far above what is typical for the product and store."""
-    return I.detect_quantity_outliers(warehouse(spark, source_dir).fact_sales_order_detail)
+    # Stored, because every baseline reads the sales again.
+    columns = ["fact_pk", "order_id", "product_id", "store_key", "order_qty"]
+    fact = RunFolder(spark, "outliers")(warehouse(spark, source_dir).fact_sales_order_detail.select(*columns), "fact")
+    return I.detect_quantity_outliers(fact)
 
 
 def build_fact_visits(spark: SparkSession, source_dir: str) -> DataFrame:
