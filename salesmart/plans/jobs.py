@@ -514,7 +514,10 @@ def infer_missing_currency(spark: SparkSession, source_dir: str) -> DataFrame:
 def predict_unlocated_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted country for sales the IP lookup cannot place."""
     wh = warehouse(spark, source_dir)
-    return I.predict_unlocated_country(wh.fact_sales_order_detail, wh.dim_store, wh.dim_location)
+    # Stored, because every level of the model reads the sales again.
+    columns = ["order_id", "product_id", "store_key", "location_key", "currency_code", "current_url"]
+    fact = RunFolder(spark, "countries")(wh.fact_sales_order_detail.select(*columns), "fact")
+    return I.predict_unlocated_country(fact, wh.dim_store, wh.dim_location)
 
 
 def forecast_daily_revenue(spark: SparkSession, source_dir: str, horizon: int = 14) -> DataFrame:

@@ -44,6 +44,7 @@ def test_period_read_prunes_day_partitions(spark, small_dir):
 @pytest.mark.parametrize("job, table", [
     ("forecast_daily_revenue", "daily"),
     ("detect_quantity_outliers", "fact"),
+    ("predict_unlocated_country", "fact"),
 ])
 def test_jobs_store_what_they_read_many_times(spark, tmp_path, monkeypatch, job, table):
     none = [spark.createDataFrame([], s) for s in (EVENTS, PRODUCTS, IP_LOCATIONS, URL_CURRENCY, EXCHANGE_RATES)]
