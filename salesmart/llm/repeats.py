@@ -4,30 +4,32 @@ A byte goes if any string of 100 bytes around it also starts earlier in the
 corpus.  Equal strings hold the same 32-byte stretch of least hash, so that
 hash brings all places of a string together: neighbouring strings with one
 least hash make a piece.  Pieces are compared by digest first, and all copies
-of a piece but the earliest go.  Text is only moved where different pieces have
-one least hash: a suffix array over the distinct shared parts then puts equal
-strings next to each other and the earliest of them stays.
+of a piece but the earliest go.  Only the places of these earliest copies are
+gathered; every document finds its other copies by itself.  Text is only moved
+for earliest copies, where different pieces have one least hash: a suffix array
+over the distinct shared parts then puts equal strings next to each other and
+the earliest of them stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.suffix_groups import suffix_array
-from salesmart.llm.words import hash_prefixes, stretch_hashes, text_blocks, text_bytes
+from salesmart.llm.words import hash_prefixes, mix, stretch_hashes, text_blocks, text_bytes
 from salesmart.sources.storage import RunFolder
 
 REPEAT_BYTES = 100
 ANCHOR_BYTES = 32
-FILTER_BITS_LOG2 = 26
-"""Size of the filter that keeps unrepeated pieces at home; 8 MB whatever the corpus."""
+FILTER_BITS_LOG2 = 28
+"""Greatest size of the filters that keep unrepeated pieces at home, 32 MB; they grow with the hashes they hold up to it."""
 CHUNK_BYTES = 1 << 20
 NO_ID = -(1 << 63)
 MOST_PIECES = 1000
@@ -151,21 +153,35 @@ def _first_places(earliest: dict[bytes, tuple[int, int, int]]) -> dict[bytes, np
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Removed strings of a partition sorted by `least`; pieces with one hash are looked at together."""
+    """Removed strings of a partition sorted by `least`, `string` and place.
+
+    Pieces with one hash are looked at together.  Of single strings (without a
+    `piece`), all but the first go, and those known to be `later`.
+    """
     held: list[tuple] = []
     size = 0
+    before = np.zeros((2, 0), np.int64)
+
+    def removed(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (row, start, end)], ["row", "start", "end"])
 
     def result() -> pa.RecordBatch:
         order = np.array([h[1:4] for h in held], np.int64).reshape(-1, 3)
-        found = list(repeated_strings([h[4] for h in held], order)) if held else []
-        return pa.RecordBatch.from_arrays(
-            [pa.array([int(order[p, 1]) for p, _, _ in found], pa.int64()), pa.array([int(order[p, 2]) + a for p, a, _ in found], pa.int64()),
-             pa.array([int(order[p, 2]) + b + REPEAT_BYTES for p, _, b in found], pa.int64())],
-            ["row", "start", "end"],
-        )
+        found = np.array(list(repeated_strings([h[4] for h in held], order)) if held else [], np.int64).reshape(-1, 3)
+        row, start = order[found[:, 0], 1], order[found[:, 0], 2]
+        return removed(row, start + found[:, 1], start + found[:, 2] + REPEAT_BYTES)
 
     for batch in batches:
-        for entry in zip(*(batch.column(c).to_pylist() for c in ("least", "id", "row", "start", "piece"))):
+        single = batch.filter(pc.is_null(batch.column("piece")))
+        if single.num_rows:
+            keys = np.stack([single.column(c).to_numpy() for c in ("least", "string")])
+            again = (np.diff(np.concatenate([before, keys], axis=1)) == 0).all(axis=0)
+            again = np.append(np.zeros(len(keys[0]) - len(again), bool), again) | single.column("later").to_numpy(zero_copy_only=False)
+            before = keys[:, -1:]
+            start = single.column("start").to_numpy()[again]
+            yield removed(single.column("row").to_numpy()[again], start, start + REPEAT_BYTES)
+        whole = batch.filter(pc.is_valid(batch.column("piece")))
+        for entry in zip(*(whole.column(c).to_pylist() for c in ("least", "id", "row", "start", "piece"))):
             if size > CHUNK_BYTES and entry[0] != held[-1][0]:
                 yield result()
                 held, size = [], 0
@@ -174,24 +190,21 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield result()
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(row: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """One hash for each place, for `_filter`."""
+    return mix(mix(row.astype(np.uint64)) + start.astype(np.uint64))
+
+
+def _place_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for doc_id, text, cuts in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
-            data, kept, at, spans = (text or "").encode(), [], 0, 0
-            end = -1
-            for cut in sorted((c["start"], c["end"]) for c in cuts or []):
-                if cut[0] > end:
-                    spans += 1
-                    kept.append(data[at : cut[0]])
-                end = max(end, cut[1])
-                at = end
-            kept.append(data[at:])
-            left = b"".join(kept)
-            rows.append({"id": doc_id, "n_bytes": len(data), "n_removed": len(data) - len(left), "n_spans": spans, "kept": left})
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([
-            ("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()),
-        ]))
+        hashes = _places(batch.column("row").to_numpy(), batch.column("start").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["least"])
+
+
+def _first_copies(digest: np.ndarray, *place: np.ndarray) -> np.ndarray:
+    """Index of the earliest entry of each digest; `place` gives document, row and start."""
+    order = np.lexsort((*place[::-1], digest))
+    return order[np.append(True, digest[order[1:]] != digest[order[:-1]])[: len(order)]]
 
 
 def remove_repeats(docs: DataFrame, store: RunFolder) -> DataFrame:
@@ -217,75 +230,99 @@ def remove_repeats(docs: DataFrame, store: RunFolder) -> DataFrame:
     repeated = _filter(rows.select("text").mapInArrow(hashes, "least bigint").groupBy("least").count().where("count > 1"))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pieces that may repeat, each once a block, so that one which all documents hold stays rare."""
         for block in text_blocks(batches, "text"):
-            least, row, first, last, places, digest = pieces(block.column("text"))
+            least, row, first, _, places, digest = pieces(block.column("text"))
+            ids, numbers = (block.column(c).fill_null(NO_ID).to_numpy() for c in ("id", "row"))
             hit = np.flatnonzero(_holds(repeated.value, least))
-            owner = pa.array(row[hit], pa.int64())
+            hit = hit[_first_copies(digest[hit], ids[row[hit]], numbers[row[hit]], first[hit])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(least[hit].view(np.int64)), pa.array(digest[hit].view(np.int64)), block.column("id").fill_null(NO_ID).take(owner),
-                 block.column("row").take(owner), pa.array(first[hit], pa.int32()), pa.array(last[hit], pa.int32()), pa.array(places[hit] > 1)],
-                ["least", "digest", "id", "row", "start", "last", "several"],
+                [pa.array(least[hit].view(np.int64)), pa.array(digest[hit].view(np.int64)), pa.array(ids[row[hit]]),
+                 pa.array(numbers[row[hit]]), pa.array(first[hit], pa.int32()), pa.array(places[hit] > 1)],
+                ["least", "digest", "id", "row", "start", "several"],
             )
 
-    place = F.struct("id", "row", "start")
-    schema = "least bigint, digest bigint, id bigint, row bigint, start int, last int, several boolean"
-    found = store(rows.mapInArrow(digests, schema), "pieces")
-    # Stored, so that Spark can split a piece that very many documents hold.
-    each = found.groupBy("least", "digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.bool_or("several").alias("several"))
-    firsts = store(each.withColumn("first", F.when(F.col("copies") > 1, F.col("first"))), "firsts")
-    copies = found.join(firsts.where("copies > 1").select("least", "digest", "first"), ["least", "digest"]).where(place != F.col("first"))
-    whole = copies.select("row", F.col("start").cast("bigint").alias("start"), (F.col("last") + REPEAT_BYTES).cast("bigint").alias("end"))
-    cuts = [store(whole, "copies")]
+    found = rows.mapInArrow(digests, "least bigint, digest bigint, id bigint, row bigint, start int, several boolean")
+    each = found.groupBy("least", "digest").agg(F.min(F.struct("id", "row", "start")).alias("first"), F.bool_or("several").alias("several"))
+    firsts = store(each.select("least", "first.row", "first.start", "several"), "firsts")
 
     kinds = firsts.groupBy("least").agg(F.count(F.lit(1)).alias("kinds"), F.bool_or("several").alias("several"))
     mixed, crowded = _filter(kinds.where("kinds > 1 or several")), _filter(kinds.where(F.col("kinds") > MOST_PIECES))
-    store.release("pieces", "firsts")
+    earliest = _filter(firsts.select("row", "start").mapInArrow(_place_hashes, "least bigint"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Text of the pieces to compare, once a block, and the hash of every string in crowded ones."""
+        """Text of the earliest copies to compare, and the hash of every string in crowded ones."""
         for block in text_blocks(batches, "text"):
             column = block.column("text")
             data, bounds = text_bytes(column)
             least, row, first, last, _, digest = pieces(column)
             ids, numbers = (block.column(c).fill_null(NO_ID).to_numpy() for c in ("id", "row"))
-            hit, many = _holds(mixed.value, least), _holds(crowded.value, least)
+            hit = np.flatnonzero(_holds(mixed.value, least))
+            hit = hit[_holds(earliest.value, _places(numbers[row[hit]], first[hit]))]
+            hit = hit[_first_copies(digest[hit], ids[row[hit]], numbers[row[hit]], first[hit])]
+            many = _holds(crowded.value, least[hit])
 
-            alone = np.flatnonzero(hit & ~many)
-            alone = alone[np.lexsort((first[alone], numbers[row[alone]], ids[row[alone]], digest[alone]))]
-            alone = alone[np.append(True, digest[alone[1:]] != digest[alone[:-1]])[: len(alone)]]
+            alone, many = hit[~many], hit[many]
             whole, begin = data.tobytes(), bounds[row[alone]]
             texts = [whole[a:b] for a, b in zip(begin + first[alone], begin + last[alone] + REPEAT_BYTES)]
 
-            many = np.flatnonzero(hit & many)
             counts = last[many] - first[many] + 1
             owner = np.repeat(many, counts)
             start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + first[owner]
             at = bounds[row[owner]] + start
             strings = stretch_hashes(hash_prefixes(data), at, at + REPEAT_BYTES) if len(at) else np.zeros(0, np.uint64)
+            # A string that the block holds before goes at once; its own key keeps it out of large groups.
+            later = np.ones(len(at), bool)
+            later[_first_copies(strings, ids[row[owner]], numbers[row[owner]], start)] = False
+            strings = np.where(later, _places(numbers[row[owner]], start), strings)
 
             every = np.concatenate([alone, owner])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(least[every].view(np.int64)), pa.array(ids[row[every]]), pa.array(numbers[row[every]]),
                  pa.array(np.concatenate([first[alone], start])), pa.array(texts + [None] * len(owner), pa.binary()),
-                 pa.array(np.concatenate([np.zeros(len(alone), np.int64), strings.view(np.int64)]))],
-                ["least", "id", "row", "start", "piece", "string"],
+                 pa.array(np.concatenate([np.zeros(len(alone), np.int64), strings.view(np.int64)])),
+                 pa.array(np.concatenate([np.zeros(len(alone), bool), later]))],
+                ["least", "id", "row", "start", "piece", "string", "later"],
             )
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = store(rows.mapInArrow(compared, "least bigint, id bigint, row bigint, start bigint, piece binary, string bigint"), "texts")
-    cuts.append(
-        texts.where("piece is not null").select("least", "id", "row", "start", "piece").repartition(parts, "least")
-        .sortWithinPartitions("least").mapInArrow(_find, "row bigint, start bigint, end bigint")
+    texts = rows.mapInArrow(compared, "least bigint, id bigint, row bigint, start bigint, piece binary, string bigint, later boolean")
+    cuts = (
+        texts.repartition(parts, "least", "string").sortWithinPartitions("least", "string", "id", "row", "start")
+        .mapInArrow(_find, "row bigint, start bigint, end bigint")
     )
-    strings = texts.where("piece is null").select("least", "string", "id", "row", "start")
-    earliest = store(strings.groupBy("least", "string").agg(F.min(place).alias("first")), "strings")
-    later = strings.join(earliest, ["least", "string"]).where(place != F.col("first"))
-    cuts.append(later.select("row", "start", (F.col("start") + REPEAT_BYTES).alias("end")))
+    stays = firsts.select("row", F.col("start").cast("bigint").alias("start"), F.lit(None).cast("bigint").alias("end"))
+    by_row = store(stays.unionByName(cuts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("cuts")), "cuts")
+    store.release("firsts")
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut what `cuts` lists, and all pieces that may repeat but for the earliest copies, listed without an end."""
+        for block in text_blocks(batches, "text"):
+            column, cuts = block.column("text"), block.column("cuts")
+            data, bounds = text_bytes(column)
+            least, row, first, last, _, _ = pieces(column)
+            listed = cuts.flatten()
+            start, end = pc.struct_field(listed, "start").to_numpy(), pc.struct_field(listed, "end")
+            shift, stays = bounds[pc.list_parent_indices(cuts).to_numpy()], end.is_null().to_numpy(zero_copy_only=False)
+            begin = bounds[row] + first
+            copy = _holds(repeated.value, least) & ~np.isin(begin, (shift + start)[stays])
+            opened = np.concatenate([begin[copy], (shift + start)[~stays]])
+            closed = np.concatenate([(bounds[row] + last + REPEAT_BYTES)[copy], shift[~stays] + end.drop_null().to_numpy()])
+            size = len(data) + 1
+            gone = np.cumsum(np.bincount(opened, minlength=size) - np.bincount(closed, minlength=size))[:-1] > 0
+            edge = gone & ~np.append(False, gone[:-1])[: len(gone)]
+            heads = bounds[:-1][bounds[:-1] < len(data)]
+            edge[heads] = gone[heads]
+            removed, spans = (np.append(0, np.cumsum(flags))[bounds] for flags in (gone, edge))
+            buffers = [None, pa.py_buffer(bounds - removed), pa.py_buffer(data[~gone])]
+            kept = pa.Array.from_buffers(pa.large_binary(), len(block), buffers).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [block.column("id"), *(pa.array(np.diff(c), pa.int64()) for c in (bounds, removed, spans)), kept],
+                ["id", "n_bytes", "n_removed", "n_spans", "kept"],
+            )
 
-    by_row = store(reduce(DataFrame.unionByName, cuts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("cuts")), "cuts")
-    store.release("copies", "texts", "strings")
     return rows.join(by_row, "row", "left").select("id", "text", "cuts").mapInArrow(
-        _remove, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
+        remove, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
 
 
@@ -294,11 +331,15 @@ def _filter(least: DataFrame) -> Broadcast:
     word = F.shiftrightunsigned("least", 64 - FILTER_BITS_LOG2 + 6)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(least, {64 - FILTER_BITS_LOG2}) & 63 as int))")
     seen = least.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    table = np.zeros(1 << (FILTER_BITS_LOG2 - 6), np.int64)
-    table[seen["word"].to_numpy()] = seen["bits"].to_numpy()
+    words, bits = seen["word"].to_numpy(), seen["bits"].to_numpy()
+    # 2 MB at least, and 16 bits or more for each hash as long as the greatest size allows it.
+    size = min(max((int(np.bitwise_count(bits.view(np.uint64)).sum()) // 4).bit_length(), 18), FILTER_BITS_LOG2 - 6)
+    table = np.zeros(1 << size, np.int64)
+    np.bitwise_or.at(table, words >> (FILTER_BITS_LOG2 - 6 - size), bits)
     return least.sparkSession.sparkContext.broadcast(table.view(np.uint64))
 
 
 def _holds(table: np.ndarray, least: np.ndarray) -> np.ndarray:
-    key = least >> np.uint64(64 - FILTER_BITS_LOG2)
-    return (table[(key >> np.uint64(6)).astype(np.int64)] >> (key & np.uint64(63)) & np.uint64(1)).astype(bool)
+    word = least >> np.uint64(65 - len(table).bit_length())
+    bit = least >> np.uint64(64 - FILTER_BITS_LOG2) & np.uint64(63)
+    return (table[word.astype(np.int64)] >> bit & np.uint64(1)).astype(bool)

@@ -256,6 +256,24 @@ def test_repeats_are_cut_from_their_own_rows_after_another_split(spark, resplit)
     assert {r.id for r in found} == set(range(5, 80, 5))
 
 
+def test_copies_of_a_passage_stay_where_they_are(spark):
+    """Working tables hold the first copy of a passage, however many documents repeat it."""
+    rng = random.Random(15)
+    text = " ".join(words(rng, 60))
+    sizes = {}
+
+    class Counting(RunFolder):
+        def __call__(self, df, name):
+            stored = super().__call__(df, name)
+            sizes[name] = stored.count()
+            return stored
+
+    docs = spark.createDataFrame([(k, text) for k in range(3000)], "id bigint, text string").coalesce(2)
+    found = repeats.remove_repeats(docs, Counting(spark, "test"))
+    assert [r.id for r in found.where("n_removed = 0").collect()] == [0]
+    assert sizes.pop("rows") == 3000 and sum(sizes.values()) < 300
+
+
 def test_words_that_give_an_address_away_go_from_every_text(spark):
     rng = random.Random(14)
     far = lambda: " ".join(words(rng, 40))
