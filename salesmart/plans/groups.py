@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import is_blank, utrim
-from salesmart.operators.graph import Store, attribute_components
+from salesmart.operators.graph import attribute_components
 from salesmart.plans.staging import CHECKOUT
+from salesmart.sources.storage import RunFolder
 
 
-def link_guest_checkouts(events: DataFrame, store: Store) -> DataFrame:
+def link_guest_checkouts(events: DataFrame, store: RunFolder) -> DataFrame:
     """Group checkout documents of one shopper: linked by account id, email or device, transitively.
 
     Emails match after trimming white space and lower-casing.  One row per
@@ -36,26 +37,26 @@ def link_guest_checkouts(events: DataFrame, store: Store) -> DataFrame:
         ],
     )
     groups = attribute_components(checkouts.select("node"), links, store)
+    # An account lies in one group whole, so any one of its documents tells which.
     accounts = (
         checkouts.where(~is_blank("user_id_db"))
+        .groupBy("user_id_db")
+        .agg(F.min("node").alias("node"))
         .join(groups, "node")
         .groupBy("label")
-        .agg(F.count_distinct("user_id_db").alias("accounts"))
+        .agg(F.count(F.lit(1)).alias("accounts"))
     )
     sizes = groups.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        groups.join(sizes, "label")
-        .join(accounts, "label", "left")
-        .select(
-            F.col("node").alias("_id"),
-            F.col("label").alias("group_id"),
-            "group_size",
-            F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts"),
-        )
+    totals = store(sizes.join(accounts, "label", "left"), "group-totals")
+    return groups.join(totals, "label").select(
+        F.col("node").alias("_id"),
+        F.col("label").alias("group_id"),
+        "group_size",
+        F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts"),
     )
 
 
-def store_domain_groups(stg_store: DataFrame, store: Store) -> DataFrame:
+def store_domain_groups(stg_store: DataFrame, store: RunFolder) -> DataFrame:
     """Group stores connected through the storefront hosts they share.
 
     One row per store with its group (the least store id in it) and the

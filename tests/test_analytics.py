@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators.graph import attribute_components
 from salesmart.plans import approx, insights, jobs
 from salesmart.plans import reports as R
 from salesmart.plans.audits import line_failures, quarantine_invalid_lines
 from salesmart.sources.schemas import FACT_COLUMNS
+from salesmart.sources.storage import RunFolder
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +114,28 @@ def test_checkout_groups_match_union_find(spark, small_dir, wh):
             assert got[n] == (least, len(group))
 
 
+class CountingFolder(RunFolder):
+    """Counts the rows it stores."""
+
+    rows = 0
+
+    def __call__(self, df, name):
+        stored = super().__call__(df, name)
+        self.rows += stored.count()
+        return stored
+
+
+def test_long_chains_do_not_store_every_record_in_every_round(spark):
+    chain = [(f"r{i:03}", f"v{i + j}") for i in range(64) for j in (0, 1)]
+    rest = [(f"s{i:04}", "v0") for i in range(1000)]
+    links = spark.createDataFrame(chain + rest + [("alone", "own")], "node string, value string")
+    store = CountingFolder(spark, "chains")
+    got = attribute_components(links.select("node"), links, store).collect()
+    assert {(r.node, r.label) for r in got} == {(n, "r000") for n, _ in chain + rest} | {("alone", "alone")}
+    assert len(got) == 1065
+    assert store.rows < 5 * len(got)
+
+
 def test_learned_currency_reaches_holdout_accuracy(wh):
     assert insights.currency_holdout_accuracy(wh.stg_order_lines) >= 0.95
 
