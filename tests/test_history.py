@@ -3,7 +3,10 @@
 import datetime as dt
 import random
 
-from salesmart.operators.history import asof_join, max_before, scd2_history
+from pyspark.sql import functions as F
+
+from salesmart.operators.history import asof_join, latest_value_per_instant, max_before, scd2_history
+from salesmart.streaming.jobs import CustomerHistory
 
 T0 = dt.datetime(2020, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -96,3 +99,22 @@ def test_max_before_strictly_earlier(spark):
     for i, e, _ in rows:
         earlier = [v for _, e2, v in rows if e2 < e]
         assert got[i] == (naive(max(earlier)) if earlier else None)
+
+
+def test_history_of_one_busy_account_is_shared_by_several_tasks(spark):
+    seen = spark.range(500).select(
+        F.lit("7").alias("customer_id"),
+        F.concat(F.lit("a"), F.col("id") % 3).alias("email_address"),
+        F.timestamp_seconds(F.col("id") * 60).alias("order_timestamp"),
+    )
+    touched = seen.join(seen.select("customer_id").distinct(), "customer_id", "left_semi")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        points = latest_value_per_instant(
+            CustomerHistory.spread(touched), "customer_id", "order_timestamp", "email_address"
+        )
+        sizes = [r["count"] for r in points.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 500
+    assert max(sizes) < 250
