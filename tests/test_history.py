@@ -6,7 +6,9 @@ import random
 from pyspark.sql import functions as F
 
 from salesmart.operators.history import asof_join, latest_value_per_instant, max_before, scd2_history
-from salesmart.streaming.jobs import CustomerHistory
+from salesmart.sources import schemas
+from salesmart.sources.readers import RawSources
+from salesmart.streaming.jobs import CustomerHistory, FactUpsert
 
 T0 = dt.datetime(2020, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -118,3 +120,23 @@ def test_history_of_one_busy_account_is_shared_by_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 500
     assert max(sizes) < 250
+
+
+def test_streamed_fact_builds_the_customer_history_once_per_batch(spark, tmp_path):
+    """The orders, addresses and accounts are made up."""
+    empty = lambda schema: spark.createDataFrame([], schema)
+    lookups = [schemas.PRODUCTS, schemas.IP_LOCATIONS, schemas.URL_CURRENCY, schemas.EXCHANGE_RATES]
+    sources = RawSources(empty(schemas.EVENTS), *map(empty, lookups))
+    handler = FactUpsert(spark, sources, str(tmp_path))
+    for n, email in enumerate(["a@mail.example", "b@mail.example"]):
+        order = {
+            "_id": f"e{n}", "collection": "checkout_success", "order_id": f"{n}", "time_stamp": 1_590_000_000 + n,
+            "user_id_db": "7", "email_address": email, "export_ts": at(n),
+            "cart_products": [{"product_id": "p", "amount": n + 1, "price": "2,00", "currency": "€"}],
+        }
+        row = tuple(order.get(f) for f in schemas.EVENTS.fieldNames())
+        handler(spark.createDataFrame([row], schemas.EVENTS), n)
+        assert spark.read.parquet(f"{tmp_path}/log/dim_customer/batch_id={n}").count() == n + 2
+    rows = handler.table.read().collect()
+    assert {(r.order_id, r.order_qty) for r in rows} == {("0", 1), ("1", 2)}
+    assert len({r.customer_key for r in rows} - {-1}) == 2
