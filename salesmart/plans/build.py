@@ -83,7 +83,7 @@ class StoredWarehouse:
     def write(self, df: DataFrame, table: str) -> DataFrame:
         """Store a new state of a table, which readers see after `publish`."""
         path = f"{self.root}/{self._run}/{table}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression="zstd")
         self._written.append(table)
         return self.spark.read.parquet(path)
 
@@ -171,20 +171,16 @@ def refresh_lookups(store: StoredWarehouse, lookups: RawSources, scratch: RunFol
         wh.use(**{name: store.write(getattr(wh, name), name)})
 
     table = store.fact_table()
-
-    def renewed(days: list[dt.date | None] | None = None) -> DataFrame:
-        return look_up_again(table.read(days), wh.dim_product, wh.stg_dim_location, wh.ip_addresses, lookups.exchange_rates)
-
-    days = [r[0] for r in renewed().where("changed").select(table.day_col).distinct().collect()]
-    version = table.prepare(renewed(days).drop("changed"), days)
+    renewed = look_up_again(table.read(), wh.dim_product, wh.stg_dim_location, wh.ip_addresses, lookups.exchange_rates)
+    version = table.prepare_changes(renewed)
     store.write(wh.mart_for(table.read(snapshot=version)), "mart_sales_report")
     store.publish(version)
 
 
 def lookup_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of a refreshed fact; `changed` marks those whose looked-up columns differ from the fact before."""
-    old = before.select(*FACT_KEY, F.struct(*LOOKED_UP).alias("__before"))
-    return after.join(old, list(FACT_KEY), "left").select(
+    old = before.select(*GRAIN, F.struct(*LOOKED_UP).alias("__before"))
+    return after.join(old, GRAIN, "left").select(
         *GRAIN, "order_qty", "sales_amount", *LOOKED_UP,
         (~F.struct(*LOOKED_UP).eqNullSafe(F.col("__before"))).alias("changed"),
     )

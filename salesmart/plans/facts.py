@@ -129,14 +129,18 @@ def look_up_again(
     A location stays while the lookup still gives it for the address.  A row
     whose address was erased keeps its location as long as any address has it.
     """
-    answers = stg_dim_location.select(F.col("ip_address").alias("__ip"), F.col("location_key").alias("__place"))
-    anywhere = answers.withColumn("__ip", F.lit(None).cast("string"))
-    valid = answers.unionByName(anywhere).distinct().withColumn("__valid", F.lit(True))
-    stays = F.col("ip_address").eqNullSafe(F.col("__ip")) & (F.col("location_key") == F.col("__place"))
+    # One answer per address, and one per place for rows without an address, so that a single join serves both.
+    given = stg_dim_location.groupBy(F.col("ip_address").alias("__ip")).agg(F.collect_set("location_key").alias("__places"))
+    found = ip_addresses.select(F.col("ip_address").alias("__ip"), F.col("location_key").alias("__found"))
+    known = given.join(found, "__ip", "left").withColumn("__place", F.lit(None).cast("bigint"))
+    anywhere = stg_dim_location.select(F.col("location_key").alias("__place")).distinct()
+    known = known.unionByName(anywhere.withColumn("__places", F.array("__place")), allowMissingColumns=True)
     rows = fact.withColumn("__before", F.struct(*LOOKED_UP)).drop("rate_to_usd")
-    rows = rows.join(valid, stays, "left").drop("__ip", "__place")
-    rows = lookup_key(rows, ip_addresses, "ip_address", "location_key", out="__found")
-    rows = rows.withColumn("location_key", F.when(F.col("__valid"), F.col("location_key")).otherwise(F.col("__found")))
+    erased_place = F.when(F.col("ip_address").isNull(), F.col("location_key"))
+    rows = rows.join(known, F.col("ip_address").eqNullSafe(F.col("__ip")) & erased_place.eqNullSafe(F.col("__place")), "left")
+    stays = F.array_contains("__places", F.col("location_key"))
+    place = F.when(stays, F.col("location_key")).otherwise(F.coalesce("__found", F.lit(UNKNOWN_KEY).cast("long")))
+    rows = rows.withColumn("location_key", place).drop("__ip", "__place", "__places", "__found")
     rows = convert_to_usd(attach_product(rows, product_dim), rates)
     changed = ~F.struct(*LOOKED_UP).eqNullSafe(F.col("__before"))
     return rows.select(*fact.columns, changed.alias("changed"))

@@ -208,24 +208,27 @@ class DayPartitionedTable:
 
     # writing ------------------------------------------------------------------
 
-    def _write_attempt(self, df: DataFrame, attempt: str) -> list[dt.date | None]:
+    def _write_attempt(self, df: DataFrame, attempt: str, cached: bool = False) -> list[dt.date | None]:
         """Write rows under a new attempt folder, clustered within each day; return the days written."""
         path = f"{self.root}/data/{attempt}"
         order = [self.day_col, *self.cluster_by]
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         # Range partitioning samples its input before the write reads it again;
         # keeping the input for the two passes computes it once.
-        rows = df.withColumn(self.day_col, utc_date(self.ts_col)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = df.withColumn(self.day_col, utc_date(self.ts_col))
+        if not cached:
+            rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (
                 rows.repartitionByRange(partitions, *order, *self.tiebreak)
                 .sortWithinPartitions(*order)
                 .write.mode("errorifexists")
                 .partitionBy(self.day_col)
-                .parquet(path)
+                .parquet(path, compression="zstd")
             )
         finally:
-            rows.unpersist()
+            if not cached:
+                rows.unpersist()
         stored = self._stored_schema(StructType([f for f in df.schema.fields if f.name != self.day_col]))
         try:
             written = self.spark.read.schema(stored).parquet(path).select(self.day_col).distinct().collect()
@@ -233,19 +236,20 @@ class DayPartitionedTable:
             return []
         return [r[0] for r in written]
 
-    def prepare(self, df: DataFrame, days: list[dt.date | None] | None) -> Snapshot:
+    def prepare(self, df: DataFrame, days: list[dt.date | None] | None, cached: bool = False) -> Snapshot:
         """Write the files and manifest of a new version without publishing it.
 
         The new version holds exactly the rows of `df` on the given days and the
         previous version's files on every other day.  `df` must hold the complete
         new content of those days and no row of any other day; days listed but
         absent from `df` become empty.  With `days` None, `df` is the whole table.
+        `cached` tells that `df` reads persisted rows, which need no second copy.
         """
         df = df.drop(self.day_col) if self.day_col in df.columns else df
         previous = self.snapshot()
         attempt = uuid.uuid4().hex[:16]
         version = (previous.version if previous else 0) + 1
-        written = self._write_attempt(df, attempt)
+        written = self._write_attempt(df, attempt, cached)
         if days is None or previous is None:
             day_map: dict = {}
         else:
@@ -259,6 +263,20 @@ class DayPartitionedTable:
             )
         return Snapshot(version, attempt, df.schema, day_map)
 
+    def prepare_changes(self, rows: DataFrame, changed: str = "changed") -> Snapshot:
+        """Prepare a version from the new state of all published rows.
+
+        The column `changed` marks rows that differ from the published ones; days
+        without such a row keep their files.  The partition day of a row must
+        stay the same.  `rows` is computed once for both steps.
+        """
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = [r[0] for r in rows.where(changed).select(self.day_col).distinct().collect()]
+            return self.prepare(rows.where(day_filter(F.col(self.day_col), days)).drop(changed), days, cached=True)
+        finally:
+            rows.unpersist()
+
     def publish(self, pending: Snapshot) -> Snapshot:
         """Make a prepared version the one readers see, in a single append."""
         commit = [(pending.version, pending.attempt, pending.schema.json(), dt.datetime.now(dt.timezone.utc))]

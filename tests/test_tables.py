@@ -54,6 +54,24 @@ def test_upsert_rewrites_touched_days_and_moves_keys(spark, table):
     assert v2.days[None] == v1.days[None]
 
 
+def test_changed_rows_are_computed_once_and_other_days_stay(spark, table):
+    table.overwrite(spark.createDataFrame([(1, ts(1), 1, 1, 10), (2, ts(1), 1, 1, 20), (3, ts(2), 1, 1, 30), (4, None, 1, 1, 40)], SCHEMA))
+    before, seen = table.snapshot(), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def grown(qty):
+        seen.add(1)
+        return qty + 1 if qty in (20, 40) else qty
+
+    new = table.read().withColumn("new", grown("qty"))
+    rows = new.withColumn("changed", F.col("new") != F.col("qty")).withColumn("qty", F.col("new")).drop("new")
+    table.publish(table.prepare_changes(rows))
+    assert seen.value == 4
+    day = dt.date(2020, 4, 1)
+    assert sorted((r.fact_pk, r.qty) for r in table.read().collect()) == [(1, 10), (2, 21), (3, 30), (4, 41)]
+    assert {d for d, a in table.snapshot().days.items() if a != before.days[d]} == {day, None}
+
+
 def test_compaction_keeps_rows_in_one_folder(spark, table):
     table.overwrite(spark.createDataFrame([(1, ts(1), 1, 1, 10), (2, ts(2), 1, 1, 20)], SCHEMA))
     upsert_into(table, spark.createDataFrame([(2, ts(2), 1, 1, 21), (3, ts(3), 1, 1, 30)], SCHEMA))
