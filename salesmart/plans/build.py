@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.dimensional import UNKNOWN_KEY
-from salesmart.operators.incremental import upsert_into
 from salesmart.operators.privacy import account_digest, hide_accounts
-from salesmart.plans.facts import FACT_KEY, LOOKED_UP, look_up_again
+from salesmart.plans.facts import LOOKED_UP, look_up_again
 from salesmart.plans.loads import GRAIN, refresh_fact
 from salesmart.plans.quality_suite import run_quality_suite
 from salesmart.plans.warehouse import Warehouse
@@ -210,10 +209,13 @@ def erase_customers(store: StoredWarehouse, accounts: Iterable[str]) -> None:
     store.write(customers.join(erased, account_digest("customer_id") == erased["account_digest"], "left_anti"), "dim_customer")
 
     table = store.fact_table()
+    fact = table.read()
     shown = (F.col("customer_key") != UNKNOWN_KEY) | F.col("ip_address").isNotNull()
-    rows = table.read().drop(table.day_col).where(shown).join(erased_orders(lines), GRAIN, "left_semi")
-    hidden = rows.withColumns({"customer_key": F.lit(UNKNOWN_KEY).cast("bigint"), "ip_address": F.lit(None).cast("string")})
-    store.publish(upsert_into(table, hidden.select(table.snapshot().schema.fieldNames()), FACT_KEY, publish=False))
+    rows = fact.join(erased_orders(lines).withColumn("__theirs", F.lit(True)), GRAIN, "left")
+    rows = rows.withColumn("changed", F.col("__theirs").isNotNull() & shown)
+    hidden = {"customer_key": F.lit(UNKNOWN_KEY).cast("bigint"), "ip_address": F.lit(None).cast("string")}
+    rows = rows.withColumns({c: F.when(F.col("changed"), v).otherwise(F.col(c)) for c, v in hidden.items()})
+    store.publish(table.prepare_changes(rows.select(*fact.columns, "changed")))
 
 
 def erased_orders(lines: DataFrame) -> DataFrame:
