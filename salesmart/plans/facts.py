@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -154,17 +155,22 @@ def build_fact_sales(
     actor: str = DEFAULT_ACTOR,
     audit: bool = True,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    keep: Callable[[DataFrame], DataFrame] = lambda merged: merged,
 ) -> DataFrame:
     """Order-product fact with six dimension keys (-1 when unmatched) and USD measures.
 
+    The customer lookup reads the merged lines in several branches of its plan,
+    each with other columns, so Spark would merge the lines once per branch.
+    `keep` can store them in between.
+
     The calendar, currency and rate tables are bounded by the calendar span and
     the currency rule list, so they are broadcast.  Product, store and IP
     lookups are left to adaptive execution, which broadcasts them when their
-    runtime size is small and otherwise shuffles and splits skewed keys.
+    runtime size is small and otherwise shuffles and splits skewed keys.  They
+    come first: keys are hashes, which do not compress in a shuffle.
     """
-    fact = collapse_to_grain(lines).withColumn("fact_pk", surrogate_key("product_id", "order_id"))
-    fact = attach_customer_version(fact, dims.customer, bucket_seconds)
-
+    fact = attach_customer_version(keep(collapse_to_grain(lines)), dims.customer, bucket_seconds)
+    fact = lookup_key(fact, dims.ip_addresses, "ip_address", "location_key")
     fact = attach_product(fact, dims.product)
     days = F.broadcast(dims.date.select("full_date", "date_key"))
     fact = lookup_key(fact.withColumn("__day", utc_date("order_timestamp")), days, ("__day", "full_date"), "date_key")
@@ -172,6 +178,6 @@ def build_fact_sales(
     fact = lookup_key(
         fact, F.broadcast(dims.currency.select("currency_code", "currency_key")), "currency_code", "currency_key"
     )
-    fact = lookup_key(fact, dims.ip_addresses, "ip_address", "location_key")
+    fact = fact.withColumn("fact_pk", surrogate_key("product_id", "order_id"))
     out = convert_to_usd(fact, rates).select(*FACT_COLUMNS)
     return add_audit_columns(out, run_ts, actor) if audit else out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -22,10 +23,10 @@ class Warehouse:
     """Lazily defined warehouse tables over a set of raw inputs.
 
     Each attribute is a DataFrame plan; nothing runs until an action.  With
-    `materialize` set, the relations many others read (the staged lines and
-    the customer history) are written once and read back, so later
-    builds scan stored data instead of re-deriving it in every branch of
-    their plans.  So are the lookups with one row per key: Spark splits the join
+    `materialize` set, the relations many others read (the staged lines, the
+    lines merged per fact row and the customer history) are written once and
+    read back, so later builds scan stored data instead of re-deriving it in
+    every branch of their plans.  So are the lookups with one row per key: Spark splits the join
     of a hot key only when neither side is an aggregate of the same plan.  Tables can also be overridden, for example by stored copies.
     """
 
@@ -48,6 +49,7 @@ class Warehouse:
         self.bucket_seconds = bucket_seconds
         self._dimension_events = dimension_events
         self._materialize = materialize
+        self._merges = count(1)
         self.erased: DataFrame | None = None
         """Digests of accounts whose personal data stays out (see `operators.privacy`)."""
 
@@ -158,6 +160,7 @@ class Warehouse:
             self.actor,
             audit=audit,
             bucket_seconds=self.bucket_seconds,
+            keep=lambda merged: self._keep(merged, f"merged_lines_{next(self._merges)}"),
         )
 
     @cached_property

@@ -173,6 +173,11 @@ def test_lookup_refresh_keeps_valid_and_erased_places(spark):
     assert {r.product_id for r in rows if r.product_key == 7} == {"new"}
 
 
+def test_fact_build_merges_lines_once(spark, sources):
+    fact = warehouse(spark, sources).fact_sales_order_detail
+    assert "min_by" not in fact._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_hot_keys_are_split_between_tasks(spark, sources):
     """Unknown products and places, and one shared address, do not end in one task."""
     limits = {
