@@ -43,7 +43,7 @@ def prepare_session(spark: SparkSession) -> None:
 def warehouse(spark: SparkSession, source_dir: str, materialize: bool = True) -> Warehouse:
     """The warehouse over the raw inputs in `source_dir`; shared relations are stored in a new run folder."""
     prepare_session(spark)
-    store = RunFolder(spark, "warehouse") if materialize else None
+    store = RunFolder(spark, "warehouse", compression="zstd") if materialize else None
     return Warehouse(spark, RawSources.from_dir(spark, source_dir), materialize=store)
 
 
@@ -368,8 +368,11 @@ def fact_conservation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_invalid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine failing lines to a side table and build the fact from the lines that pass."""
     wh = warehouse(spark, source_dir)
-    good, quarantined = A.quarantine_invalid_lines(wh.stg_order_lines)
-    store = RunFolder(spark, "quarantine")
+    store = RunFolder(spark, "quarantine", compression="zstd")
+    # Stored, because both tables and the dimensions read the staged lines.
+    lines = store(wh.stg_order_lines, "stg_order_lines")
+    wh.use(stg_order_lines=lines, core_lines=lines)
+    good, quarantined = A.quarantine_invalid_lines(lines)
     valid = store(good, "valid_order_lines")
     table = DayPartitionedTable(spark, store.table_path("fact_sales_order_detail"))
     table.overwrite(wh.fact_for(valid))

@@ -178,6 +178,19 @@ def test_fact_build_merges_lines_once(spark, sources):
     assert "min_by" not in fact._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_quarantine_stages_events_once(spark, small_dir, monkeypatch):
+    readers = []
+
+    class Watched(RunFolder):
+        def __call__(self, df, name):
+            readers.extend([name] if any("tracking_events" in f for f in df.inputFiles()) else [])
+            return super().__call__(df, name)
+
+    monkeypatch.setattr(jobs, "RunFolder", Watched)
+    jobs.quarantine_invalid_lines(spark, small_dir)
+    assert readers == ["stg_order_lines"]
+
+
 def test_hot_keys_are_split_between_tasks(spark, sources):
     """Unknown products and places, and one shared address, do not end in one task."""
     limits = {
