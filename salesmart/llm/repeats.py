@@ -30,6 +30,8 @@ REPEAT_BYTES = 100
 ANCHOR_BYTES = 32
 FILTER_BITS_LOG2 = 28
 """Greatest size of the filters that keep unrepeated pieces at home, 32 MB; they grow with the hashes they hold up to it."""
+BLOCK_BYTES = 1 << 18
+"""Text whose pieces are found at once; the hashes of larger blocks do not stay in a processor's cache."""
 CHUNK_BYTES = 1 << 20
 NO_ID = -(1 << 63)
 MOST_PIECES = 1000
@@ -41,7 +43,8 @@ def pieces(text: pa.Array) -> tuple[np.ndarray, ...]:
 
     Returns the hash, row, first start and last start of each run, at how many
     places its strings hold the hash (strings can only repeat within a run that
-    has several), and a digest of its text.
+    has several), and a digest of its text.  Least hashes are all small numbers,
+    so they are spread over the whole range again, as the filters need them.
     """
     data, bounds = text_bytes(text)
     n, reach = len(data), REPEAT_BYTES - ANCHOR_BYTES + 1
@@ -71,7 +74,7 @@ def pieces(text: pa.Array) -> tuple[np.ndarray, ...]:
     place = at[starts]
     moves = np.cumsum(np.append(0, place[1:] != place[:-1]))
     return (
-        value[begin], rows[begin], starts[begin] - bounds[rows[begin]], starts[last] - bounds[rows[begin]],
+        mix(value[begin]), rows[begin], starts[begin] - bounds[rows[begin]], starts[last] - bounds[rows[begin]],
         moves[last] - moves[begin] + 1, stretch_hashes(sums, starts[begin], starts[last] + REPEAT_BYTES),
     )
 
@@ -223,7 +226,7 @@ def remove_repeats(docs: DataFrame, store: RunFolder) -> DataFrame:
     rows = store(docs.select(F.col("id").cast("bigint").alias("id"), "text").withColumn("row", F.monotonically_increasing_id()), "rows")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             least, _, _, _, places, _ = pieces(block.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(least, np.minimum(places, 2)).view(np.int64))], ["least"])
 
@@ -231,7 +234,7 @@ def remove_repeats(docs: DataFrame, store: RunFolder) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces that may repeat, each once a block, so that one which all documents hold stays rare."""
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             least, row, first, _, places, digest = pieces(block.column("text"))
             ids, numbers = (block.column(c).fill_null(NO_ID).to_numpy() for c in ("id", "row"))
             hit = np.flatnonzero(_holds(repeated.value, least))
@@ -252,7 +255,7 @@ def remove_repeats(docs: DataFrame, store: RunFolder) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Text of the earliest copies to compare, and the hash of every string in crowded ones."""
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             column = block.column("text")
             data, bounds = text_bytes(column)
             least, row, first, last, _, digest = pieces(column)
@@ -297,7 +300,7 @@ def remove_repeats(docs: DataFrame, store: RunFolder) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut what `cuts` lists, and all pieces that may repeat but for the earliest copies, listed without an end."""
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             column, cuts = block.column("text"), block.column("cuts")
             data, bounds = text_bytes(column)
             least, row, first, last, _, _ = pieces(column)

@@ -256,6 +256,15 @@ def test_repeats_are_cut_from_their_own_rows_after_another_split(spark, resplit)
     assert {r.id for r in found} == set(range(5, 80, 5))
 
 
+def test_filters_tell_texts_apart(spark):
+    """Hashes of one text seldom pass for those of another, so text that repeats nothing is not moved."""
+    rng = random.Random(16)
+    one, other = (repeats.pieces(pa.array([" ".join(words(rng, 200_000))]))[0] for _ in range(2))
+    held = repeats._filter(spark.createDataFrame([(int(h),) for h in one.view(np.int64)], "least bigint"))
+    assert repeats._holds(held.value, one).all()
+    assert repeats._holds(held.value, other).mean() < 0.01
+
+
 def test_copies_of_a_passage_stay_where_they_are(spark):
     """Working tables hold the first copy of a passage, however many documents repeat it."""
     rng = random.Random(15)
